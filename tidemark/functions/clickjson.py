@@ -7,75 +7,95 @@ or "7").  Other fields are ignored.
 
 Values are parsed once into Spark's VARIANT type, whose per-field type tags
 tell a string from a number exactly (a plain ``from_json`` into string fields
-cannot), and every check runs inside the JVM.
+cannot), and every check runs inside the JVM.  Decoding is staged: the
+document is parsed in one projection, its four fields are extracted in the
+next, and types and values are derived from those, so no expression is
+evaluated twice per message.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import whole_number
 from tidemark.functions.text import utf8_text
 
 CLICK_FIELDS = ["uid", "event_time", "os_type", "click_count"]
+CLICK_STRUCT = "struct<uid:string,event_time:bigint,os_type:string,click_count:bigint>"
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_TYPES = ("DOUBLE", "FLOAT")
 _LONG_LIMIT = 9.2e18
 
 
-def _field(doc: Column, name: str) -> Column:
-    return F.try_variant_get(doc, f"$.{name}", "variant")
-
-
-def _type_of(doc: Column, name: str) -> Column:
-    return F.schema_of_variant(_field(doc, name))
-
-
-def _whole_field(doc: Column, name: str) -> Column:
-    """BIGINT value of a field holding a whole number as a JSON number or a numeric
+def _whole(field: Column, kind: Column) -> Column:
+    """BIGINT value of a variant holding a whole number as a JSON number or a numeric
     string; null for anything else (fractions, booleans, objects, overflow)."""
-    kind = _type_of(doc, name)
-    as_text = F.try_variant_get(doc, f"$.{name}", "string")
-    as_double = F.try_variant_get(doc, f"$.{name}", "double")
+    as_double = F.try_variant_get(field, "$", "double")
     from_float = F.when(
         (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(_LONG_LIMIT)),
         as_double.cast("bigint"),
     )
     return (
-        F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(doc, f"$.{name}", "bigint"))
-        .when(kind.startswith("DECIMAL") | (kind == F.lit("STRING")), whole_number(as_text))
+        F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(field, "$", "bigint"))
+        .when(
+            kind.startswith("DECIMAL") | (kind == F.lit("STRING")),
+            whole_number(F.try_variant_get(field, "$", "string")),
+        )
         .when(kind.isin(*_FLOAT_TYPES), from_float)
     )
 
 
-def _string_field(doc: Column, name: str) -> Column:
-    return F.when(_type_of(doc, name) == F.lit("STRING"), F.try_variant_get(doc, f"$.{name}", "string"))
+def _string(field: Column, kind: Column) -> Column:
+    return F.when(kind == F.lit("STRING"), F.try_variant_get(field, "$", "string"))
 
 
-def decoded_click(value: Column) -> Column:
-    """A struct (uid, event_time, os_type, click_count, ok) decoded from message bytes;
-    ``ok`` is false for null values, broken JSON, non-objects and bad or missing fields."""
-    doc = F.try_parse_json(utf8_text(value))
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-    uid = _string_field(doc, "uid")
-    event_time = _whole_field(doc, "event_time")
-    os_type = _string_field(doc, "os_type")
-    click_count = _whole_field(doc, "click_count")
+def with_decoded_click(df: DataFrame, value: str = "value", name: str = "_click") -> DataFrame:
+    """Add ``name``: a struct (uid, event_time, os_type, click_count, ok) decoded from
+    the message bytes in ``value``.  ``ok`` is false for null values, broken JSON,
+    non-objects and missing or mistyped fields."""
+    keep = [F.col(c) for c in df.columns]
+    parsed = df.select(*keep, F.try_parse_json(utf8_text(F.col(value))).alias("_doc"))
+    fields = parsed.select(
+        *keep,
+        F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False)).alias("_is_object"),
+        *[F.try_variant_get("_doc", f"$.{f}", "variant").alias(f"_v_{f}") for f in CLICK_FIELDS],
+    )
+    typed = fields.select(
+        *keep,
+        "_is_object",
+        *[F.col(f"_v_{f}") for f in CLICK_FIELDS],
+        *[F.schema_of_variant(f"_v_{f}").alias(f"_t_{f}") for f in CLICK_FIELDS],
+    )
+    uid = _string(F.col("_v_uid"), F.col("_t_uid"))
+    event_time = _whole(F.col("_v_event_time"), F.col("_t_event_time"))
+    os_type = _string(F.col("_v_os_type"), F.col("_t_os_type"))
+    click_count = _whole(F.col("_v_click_count"), F.col("_t_click_count"))
+    values = typed.select(
+        *keep,
+        "_is_object",
+        uid.alias("_uid"),
+        event_time.alias("_event_time"),
+        os_type.alias("_os_type"),
+        click_count.alias("_click_count"),
+    )
     ok = (
-        is_object
-        & F.coalesce(uid != F.lit(""), F.lit(False))
-        & event_time.isNotNull()
-        & os_type.isNotNull()
-        & click_count.isNotNull()
+        F.col("_is_object")
+        & F.coalesce(F.col("_uid") != F.lit(""), F.lit(False))
+        & F.col("_event_time").isNotNull()
+        & F.col("_os_type").isNotNull()
+        & F.col("_click_count").isNotNull()
     )
-    return F.struct(
-        uid.alias("uid"),
-        event_time.alias("event_time"),
-        os_type.alias("os_type"),
-        click_count.alias("click_count"),
-        ok.alias("ok"),
+    return values.select(
+        *keep,
+        F.struct(
+            F.col("_uid").alias("uid"),
+            F.col("_event_time").alias("event_time"),
+            F.col("_os_type").alias("os_type"),
+            F.col("_click_count").alias("click_count"),
+            ok.alias("ok"),
+        ).alias(name),
     )
 
 

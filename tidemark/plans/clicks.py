@@ -26,7 +26,7 @@ from math import gcd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.clickjson import decoded_click, encoded_click
+from tidemark.functions.clickjson import encoded_click, with_decoded_click
 from tidemark.functions.timeparts import MS_PER_HOUR, MS_PER_MINUTE, truncate_ms
 from tidemark.operators.quarantine import check_on_error, fail_on
 from tidemark.operators.ranking import top_k
@@ -43,11 +43,17 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def tag_messages(messages: DataFrame) -> DataFrame:
     """Messages with their decoded fields in a struct column ``_click``."""
-    return messages.withColumn("_click", decoded_click(F.col("value")))
+    return with_decoded_click(messages)
 
 
 def decode_clicks(messages: DataFrame, on_error: str = "reject") -> DataFrame:
-    """Typed events of the valid messages (no de-duplication; see ``valid_messages``)."""
+    """Typed events of the valid messages (no de-duplication; see ``valid_messages``).
+
+    Each message yields zero or one event through ``inline`` of a zero- or
+    one-element array rather than through a filter: Catalyst would push a filter
+    on the decoded flag below the decoding projections and evaluate the JSON
+    parsing twice per message.
+    """
     check_on_error(on_error)
     tagged = tag_messages(messages)
     if on_error == "fail":
@@ -55,22 +61,24 @@ def decode_clicks(messages: DataFrame, on_error: str = "reject") -> DataFrame:
             "bad click message at %s/%s/%s", F.col("topic"), F.col("partition"), F.col("offset")
         )
         tagged = fail_on(tagged, ~F.col("_click.ok"), message)
-    return tagged.where(F.col("_click.ok")).select(
+    event = F.struct(
         F.col("_click.uid").alias("uid"),
         F.col("_click.event_time").alias("event_time"),
         F.col("_click.os_type").alias("os_type"),
         F.col("_click.click_count").alias("click_count"),
-        "topic",
-        "partition",
-        "offset",
-        "timestamp",
+        F.col("topic").alias("topic"),
+        F.col("partition").alias("partition"),
+        F.col("offset").alias("offset"),
+        F.col("timestamp").alias("timestamp"),
     )
+    return tagged.select(F.inline(F.when(F.col("_click.ok"), F.array(event))))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Messages that fail decoding, with their position and raw value."""
     tagged = tag_messages(messages)
-    return tagged.where(~F.col("_click.ok")).select("topic", "partition", "offset", "value")
+    bad = F.struct("topic", "partition", "offset", "value")
+    return tagged.select(F.inline(F.when(~F.col("_click.ok"), F.array(bad))))
 
 
 def valid_messages(messages: DataFrame, on_error: str = "reject") -> DataFrame:
