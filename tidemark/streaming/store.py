@@ -1,0 +1,155 @@
+"""A folder of tables committed together as numbered versions.
+
+Each commit writes the DataFrames it changes into new folders
+(``<root>/data/<table>/version-<n>``) and then publishes a manifest
+(``<root>/_manifests/<version>.json``) listing, for every table, the folders
+that make it up.  Readers use the newest manifest only, so a commit is atomic:
+a crash before the manifest lands leaves the previous version in force, and a
+retried commit rewrites the same version folders.
+
+Tables are either *replaced* (the manifest lists only the new folder) or
+*appended* (the new folder joins the existing list).  Appended tables hold
+additive rows (deltas) that readers fold; ``compact`` folds them into a single
+folder so reads stay cheap as a stream runs for a long time.
+
+The store assumes one writer at a time (one streaming query per root).  File
+operations go through Hadoop's FileSystem API, so the root may be on any
+file system the cluster can reach.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MANIFESTS = "_manifests"
+
+
+class VersionedStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        sc = spark.sparkContext
+        self._jvm = sc._jvm
+        self._conf = sc._jsc.hadoopConfiguration()
+
+    # ----------------------------------------------------------- file system
+
+    def _path(self, text: str):
+        return self._jvm.org.apache.hadoop.fs.Path(text)
+
+    def _fs(self):
+        return self._path(self.root).getFileSystem(self._conf)
+
+    def _read_text(self, path: str) -> str:
+        stream = self._fs().open(self._path(path))
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def _write_atomically(self, path: str, text: str) -> None:
+        fs = self._fs()
+        final = self._path(path)
+        temporary = self._path(f"{path}.tmp")
+        out = fs.create(temporary, True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if fs.exists(final):
+            raise RuntimeError(f"manifest {path} already exists; is another writer using {self.root}?")
+        if not fs.rename(temporary, final):
+            raise RuntimeError(f"could not publish manifest {path}")
+
+    # -------------------------------------------------------------- manifests
+
+    def latest(self) -> dict | None:
+        """The newest published manifest, or None for an empty store."""
+        fs = self._fs()
+        folder = self._path(f"{self.root}/{_MANIFESTS}")
+        if not fs.exists(folder):
+            return None
+        versions = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.endswith(".json"):
+                versions.append(int(name[: -len(".json")]))
+        if not versions:
+            return None
+        return json.loads(self._read_text(f"{self.root}/{_MANIFESTS}/{max(versions):020d}.json"))
+
+    def version(self) -> int:
+        manifest = self.latest()
+        return -1 if manifest is None else manifest["version"]
+
+    def meta(self) -> dict:
+        manifest = self.latest()
+        return {} if manifest is None else manifest["meta"]
+
+    def parts(self, name: str) -> list[str]:
+        manifest = self.latest()
+        return [] if manifest is None else manifest["tables"].get(name, [])
+
+    # ------------------------------------------------------------------ reads
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """All rows of a table (an empty DataFrame of ``schema`` before its first commit)."""
+        parts = self.parts(name)
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*parts)
+
+    def read_partitioned(self, name: str) -> DataFrame | None:
+        """All rows of a table written with ``partition_by``, partition columns included."""
+        parts = self.parts(name)
+        if not parts:
+            return None
+        base = f"{self.root}/data/{name}"
+        return self.spark.read.option("basePath", base).parquet(*parts).drop("version")
+
+    # ----------------------------------------------------------------- writes
+
+    def commit(
+        self,
+        replace: dict[str, DataFrame] | None = None,
+        append: dict[str, DataFrame] | None = None,
+        meta: dict | None = None,
+        partition_by: dict[str, list[str]] | None = None,
+    ) -> int:
+        """Write the given tables as the next version and publish it; returns the version."""
+        previous = self.latest() or {"version": -1, "tables": {}, "meta": {}}
+        version = previous["version"] + 1
+        tables = {name: list(paths) for name, paths in previous["tables"].items()}
+        partition_by = partition_by or {}
+        for mode, frames in (("replace", replace or {}), ("append", append or {})):
+            for name, df in frames.items():
+                writer = df.write.mode("overwrite")
+                if name in partition_by:
+                    # A partition-style folder name lets readers share one basePath.
+                    path = f"{self.root}/data/{name}/version={version:012d}"
+                    writer = writer.partitionBy(*partition_by[name])
+                else:
+                    path = f"{self.root}/data/{name}/version-{version:012d}"
+                writer.parquet(path)
+                tables[name] = [path] if mode == "replace" else tables.get(name, []) + [path]
+        manifest = {
+            "version": version,
+            "tables": tables,
+            "meta": {**previous["meta"], **(meta or {})},
+        }
+        self._write_atomically(f"{self.root}/{_MANIFESTS}/{version:020d}.json", json.dumps(manifest))
+        return version
+
+    def compact(self, name: str, schema: str, fold: Callable[[DataFrame], DataFrame], max_parts: int) -> None:
+        """Fold an appended table into one folder once it has more than ``max_parts`` parts."""
+        if len(self.parts(name)) > max_parts:
+            self.commit(replace={name: fold(self.read(name, schema))})
