@@ -34,6 +34,15 @@ def write_routed(tagged: DataFrame, path: str, flag: str = "accepted") -> None:
     tagged.write.mode("overwrite").partitionBy(flag).parquet(path)
 
 
+def accepted_rows(written: DataFrame, flag: str = "accepted") -> DataFrame:
+    """Accepted rows of a routed table read back whole (the flag comes back as text)."""
+    return written.where(F.col(flag).cast("boolean")).drop(flag)
+
+
+def rejected_rows(written: DataFrame, flag: str = "accepted") -> DataFrame:
+    return written.where(~F.col(flag).cast("boolean")).drop(flag)
+
+
 def accepted_part(path: str) -> str:
     return f"{path.rstrip('/')}/accepted=true"
 

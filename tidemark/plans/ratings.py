@@ -26,8 +26,14 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timeparts import seconds_to_month
 from tidemark.operators.ranking import top_k, top_k_per_group
+from tidemark.sources.delimited import ingest_delimited
 from tidemark.sources.tables import Tables
 
+# File layouts of the '::'-delimited rating files, fields in file order.
+USER_FIELDS = [("user_id", "bigint"), ("gender", "string"), ("age", "int"), ("occupation", "int"), ("zip_code", "string")]
+MOVIE_FIELDS = [("movie_id", "bigint"), ("title", "string"), ("genres", "string")]
+RATING_FIELDS = [("user_id", "bigint"), ("movie_id", "bigint"), ("rating", "int"), ("rated_at", "bigint")]
+
 
 def _rated(ratings: DataFrame) -> DataFrame:
     """Rating lines that carry a star value."""
@@ -289,6 +295,31 @@ def rater_profiles(ratings: DataFrame, raters: DataFrame) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------------ ingest
+
+
+def ingest_ratings(
+    spark: SparkSession, users_path: str, movies_path: str, ratings_path: str, out_folder: str
+) -> DataFrame:
+    """Load the users, movies and ratings files into typed tables and return ratings.
+
+    Typed tables land in ``<out_folder>/<name>/accepted=true``; malformed lines
+    (wrong field count, or a missing or non-whole-number id or time) land in
+    ``<out_folder>/rejects/<name>`` with their file and line number.
+    """
+    inputs = [
+        ("users", users_path, USER_FIELDS, ["user_id"]),
+        ("movies", movies_path, MOVIE_FIELDS, ["movie_id"]),
+        ("ratings", ratings_path, RATING_FIELDS, ["user_id", "movie_id", "rated_at"]),
+    ]
+    loaded = {}
+    for name, path, fields, required in inputs:
+        loaded[name] = ingest_delimited(
+            spark, path, f"{out_folder}/{name}", f"{out_folder}/rejects/{name}", fields, required
+        )
+    return loaded["ratings"]
+
+
 # ----------------------------------------------------------------- table-level jobs
 
 
