@@ -41,6 +41,7 @@ COUNTERS_SCHEMA = "hash_key string, field string, value bigint"
 WINDOW_SUMS_SCHEMA = "end_ms bigint, os_type string, click_count bigint"
 PLATFORM_TOTALS_SCHEMA = "os_type string, click_count bigint"
 LIST_ROWS_SCHEMA = "os_type string, end_ms bigint, click_count bigint"
+FIRSTS_SCHEMA = "os_type string, first_end bigint"
 REJECTS_SCHEMA = "topic string, partition int, offset bigint, value binary"
 LEDGER_SCHEMA = "group_id string, topic string, partition int, until_offset bigint"
 ARCHIVE_SCHEMA = (
@@ -229,39 +230,51 @@ class PlatformWindowsSink(ClickSink):
         seen = [v for v in (meta.get("max_event_ms"), newest) if v is not None]
         max_event = max(seen) if seen else None
         horizon = meta.get("horizon_ms")
+        last_end = meta.get("last_end_ms")
         if max_event is not None:
-            candidate = ((max_event - self.lateness_ms) // self.slide_ms) * self.slide_ms
-            horizon = candidate if horizon is None else max(horizon, candidate)
-        append = self._close(batch_sums, meta.get("horizon_ms"), horizon)
+            closable = ((max_event - self.lateness_ms) // self.slide_ms) * self.slide_ms
+            horizon = closable if horizon is None else max(horizon, closable)
+            # The last window holding the newest event ends at the last slide multiple <= t + length.
+            last_end = ((max_event + self.length_ms) // self.slide_ms) * self.slide_ms
+        replace, append = self._close(batch_sums, meta.get("horizon_ms"), horizon)
         append["window_sums"] = batch_sums
-        return {}, append, {"max_event_ms": max_event, "horizon_ms": horizon}
+        meta = {"max_event_ms": max_event, "horizon_ms": horizon, "last_end_ms": last_end}
+        return replace, append, meta
 
     def drain(self) -> None:
         """Close every window still open (the stream has ended)."""
-        stored = self.store.read("window_sums", WINDOW_SUMS_SCHEMA)
-        last_end = stored.agg(F.max("end_ms")).first()[0]
         meta = self.store.meta()
-        old = meta.get("horizon_ms")
+        old, last_end = meta.get("horizon_ms"), meta.get("last_end_ms")
         if last_end is None or (old is not None and old >= last_end):
             return
         empty = self.store.spark.createDataFrame([], WINDOW_SUMS_SCHEMA)
-        append = self._close(empty, old, last_end)
-        self.store.commit({}, append, {"horizon_ms": last_end})
+        replace, append = self._close(empty, old, last_end)
+        self.store.commit(replace, append, {"horizon_ms": last_end})
+
+    def _close(self, batch_sums: DataFrame, old: int | None, new: int | None) -> tuple[dict, dict]:
+        """Target rows for windows closing in (old, new] plus late corrections.
 
-    def _close(self, batch_sums: DataFrame, old: int | None, new: int | None) -> dict:
-        """Target rows for windows closing in (old, new] plus late corrections."""
-        stored = fold_sum(self.store.read("window_sums", WINDOW_SUMS_SCHEMA), ["end_ms", "os_type"])
-        everything = fold_sum(stored.unionByName(batch_sums), ["end_ms", "os_type"])
+        Only stored sums of the closing windows are read (a range filter on
+        ``end_ms`` that parquet statistics prune), so the cost per batch follows
+        the windows that close, not the length of the stream's history.
+        """
         low = F.lit(old if old is not None else -(2**62)).cast("bigint")
         high = F.lit(new if new is not None else -(2**62)).cast("bigint")
+        closing_range = (F.col("end_ms") > low) & (F.col("end_ms") <= high)
+        stored = self.store.read("window_sums", WINDOW_SUMS_SCHEMA).where(closing_range)
+        closing = fold_sum(stored.unionByName(batch_sums.where(closing_range)), ["end_ms", "os_type"])
         late = batch_sums.where(F.col("end_ms") <= low)
+        firsts_before = self.store.read("firsts", FIRSTS_SCHEMA)
+        firsts_after = firsts_before.unionByName(
+            batch_sums.groupBy("os_type").agg(F.min("end_ms").alias("first_end"))
+        ).groupBy("os_type").agg(F.min("first_end").alias("first_end"))
+        replace = {"firsts": firsts_after}
         if self.target == "table":
-            closing = everything.where((F.col("end_ms") > low) & (F.col("end_ms") <= high))
             delta = fold_sum(late.unionByName(closing).select("os_type", "click_count"), ["os_type"])
-            return {"platform_totals": delta}
+            return replace, {"platform_totals": delta}
         step = F.lit(self.slide_ms).cast("bigint")
-        firsts = everything.groupBy("os_type").agg(F.min("end_ms").alias("first_after")).join(
-            stored.groupBy("os_type").agg(F.min("end_ms").alias("first_before")), "os_type", "left"
+        firsts = firsts_after.withColumnRenamed("first_end", "first_after").join(
+            firsts_before.withColumnRenamed("first_end", "first_before"), "os_type", "left"
         )
         # Windows closing now, from each os_type's first window on.
         lo_a = F.greatest(low + step, F.col("first_after"))
@@ -269,14 +282,14 @@ class PlatformWindowsSink(ClickSink):
         # Zero windows in front of an os_type whose first window arrived late.
         hi_b = F.least(F.coalesce(F.col("first_before") - step, low), low)
         grid_b = F.when(F.col("first_after") <= hi_b, F.sequence(F.col("first_after"), hi_b, step))
-        closing = firsts.select("os_type", F.explode(grid_a).alias("end_ms")).join(
-            everything, ["end_ms", "os_type"], "left"
+        closed = firsts.select("os_type", F.explode(grid_a).alias("end_ms")).join(
+            closing, ["end_ms", "os_type"], "left"
         ).select("os_type", "end_ms", F.coalesce("click_count", F.lit(0)).cast("bigint").alias("click_count"))
         zeros = firsts.select(
             "os_type", F.explode(grid_b).alias("end_ms"), F.lit(0).cast("bigint").alias("click_count")
         )
-        rows = closing.unionByName(zeros).unionByName(late.select("os_type", "end_ms", "click_count"))
-        return {"list_rows": rows}
+        rows = closed.unionByName(zeros).unionByName(late.select("os_type", "end_ms", "click_count"))
+        return replace, {"list_rows": rows}
 
 
 # ---------------------------------------------------------------------- archive
