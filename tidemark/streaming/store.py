@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -125,11 +126,16 @@ class VersionedStore:
         meta: dict | None = None,
         partition_by: dict[str, list[str]] | None = None,
     ) -> int:
-        """Write the given tables as the next version and publish it; returns the version."""
+        """Write the given tables as the next version and publish it; returns the version.
+
+        The version's tables are written by concurrent Spark jobs (they are
+        independent), and the manifest is published only after all succeed.
+        """
         previous = self.latest() or {"version": -1, "tables": {}, "meta": {}}
         version = previous["version"] + 1
         tables = {name: list(paths) for name, paths in previous["tables"].items()}
         partition_by = partition_by or {}
+        writes = []
         for mode, frames in (("replace", replace or {}), ("append", append or {})):
             for name, df in frames.items():
                 writer = df.write.mode("overwrite")
@@ -139,8 +145,12 @@ class VersionedStore:
                     writer = writer.partitionBy(*partition_by[name])
                 else:
                     path = f"{self.root}/data/{name}/version-{version:012d}"
-                writer.parquet(path)
+                writes.append((writer, path))
                 tables[name] = [path] if mode == "replace" else tables.get(name, []) + [path]
+        if writes:
+            with ThreadPoolExecutor(max_workers=min(len(writes), 8)) as pool:
+                for future in [pool.submit(writer.parquet, path) for writer, path in writes]:
+                    future.result()
         manifest = {
             "version": version,
             "tables": tables,
