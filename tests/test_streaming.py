@@ -201,3 +201,17 @@ def test_endpoint_counts_stream_equals_batch(spark, scratch_dir, tiny):
     batch = weblogs.parse_access_log(lines.select("value")).groupBy("endpoint").count()
     assert got == _as_dict(batch, "endpoint", "count")
     assert logjobs.read_line_rejects(store).count() == weblogs.rejected_lines(lines.select("value")).count()
+
+
+def test_kafka_starting_offsets_from_ledger(spark, scratch_dir):
+    import json
+
+    store = VersionedStore(spark, f"{scratch_dir}/store")
+    ledger = spark.createDataFrame(
+        [("click-totals", "user_events", 0, 150), ("click-totals", "user_events", 2, 40), ("other", "user_events", 1, 9)],
+        "group_id string, topic string, partition int, until_offset bigint",
+    )
+    sink = clickjobs.ResumableTotalsSink(store)
+    sink.initialize(ledger, spark.createDataFrame([], "uid string, click_count string"))
+    got = json.loads(clickjobs.kafka_starting_offsets(store, "user_events", 4))
+    assert got == {"user_events": {"0": 150, "1": -2, "2": 40, "3": -2}}

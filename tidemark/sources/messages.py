@@ -28,7 +28,8 @@ def read_kafka_stream(
 ) -> DataFrame:
     """Messages of a Kafka topic as a stream (needs the Kafka connector on the
     classpath).  ``starting_offsets`` takes "earliest", "latest" or Spark's JSON
-    form, e.g. one built from an offset ledger by ``starting_offsets_json``."""
+    form, e.g. one built from an offset ledger by
+    ``tidemark.streaming.clickjobs.kafka_starting_offsets``."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -39,14 +40,3 @@ def read_kafka_stream(
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
-
-
-def starting_offsets_json(positions: DataFrame) -> str:
-    """Spark's ``startingOffsets`` JSON from (topic, partition, until_offset) rows.
-    The ledger holds one row per topic partition, so collecting it is bounded."""
-    import json
-
-    offsets: dict[str, dict[str, int]] = {}
-    for row in positions.select("topic", "partition", "until_offset").collect():
-        offsets.setdefault(row.topic, {})[str(row.partition)] = int(row.until_offset)
-    return json.dumps(offsets)

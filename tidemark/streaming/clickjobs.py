@@ -19,6 +19,8 @@ streaming checkpoint only records source progress and may even be lost.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -355,6 +357,13 @@ def read_archive(store: VersionedStore) -> DataFrame:
 # ------------------------------------------------------------------- running
 
 
+def start_sink(source: DataFrame, sink: ClickSink, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a click job over any streaming message source with Kafka's columns,
+    e.g. ``tidemark.sources.messages.read_kafka_stream``."""
+    writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or EVERY_FIVE_SECONDS)).start()
+
+
 def start_click_job(
     spark: SparkSession,
     sink: ClickSink,
@@ -365,8 +374,21 @@ def start_click_job(
 ) -> StreamingQuery:
     """Start a click job over message files landing in ``messages_path``."""
     source = read_message_stream(spark, messages_path, max_files_per_trigger)
-    writer = source.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or EVERY_FIVE_SECONDS)).start()
+    return start_sink(source, sink, checkpoint, trigger)
+
+
+def kafka_starting_offsets(
+    store: VersionedStore, topic: str, partition_count: int, group: str = DEFAULT_GROUP
+) -> str:
+    """Kafka ``startingOffsets`` JSON for a resumable job: every partition of
+    ``topic`` starts at the group's committed position, or at the earliest offset
+    (-2) when the ledger has none.  The ledger holds one row per partition, so
+    reading it on the driver is bounded by the topic's partition count."""
+    positions = {
+        row.partition: int(row.start)
+        for row in saved_positions(read_ledger(store), group).where(F.col("topic") == topic).collect()
+    }
+    return json.dumps({topic: {str(p): positions.get(p, -2) for p in range(partition_count)}})
 
 
 def run_available(
