@@ -21,6 +21,7 @@ CASES = [
     ("user_platform_totals", clicks.user_platform_totals_job, clicks_sql.USER_PLATFORM_TOTALS_SQL),
     ("platform_minute_totals", clicks.platform_minute_totals_job, clicks_sql.PLATFORM_MINUTE_TOTALS_SQL),
     ("click_late_arrivals", clicks.click_late_arrivals_job, clicks_sql.CLICK_LATE_ARRIVALS_SQL),
+    ("click_reject_reasons", clicks.click_reject_reasons_job, clicks_sql.CLICK_REJECT_REASONS_SQL),
 ]
 
 
@@ -68,6 +69,11 @@ def test_decode_rules(spark):
     assert got[3].uid == "ä b" and got[3].os_type == ""
     rejected = clicks.rejected_messages(msgs).collect()
     assert sorted(r.offset for r in rejected) == list(range(len(good), len(good) + len(bad)))
+    reasons = [r.reason for r in sorted(rejected, key=lambda r: r.offset)]
+    assert reasons == [
+        "null value", "not a JSON object", "not a JSON object", "bad uid", "bad uid", "bad uid",
+        "bad click_count", "bad click_count", "bad click_count", "bad event_time", "bad os_type", "bad os_type",
+    ]
     with pytest.raises(Exception, match="bad click message"):
         clicks.decode_clicks(msgs, on_error="fail").collect()
 

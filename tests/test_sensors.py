@@ -17,6 +17,7 @@ CASES = [
     ("sensor_metric_summary", sensors.sensor_metric_summary_job, sensors_sql.SENSOR_METRIC_SUMMARY_SQL),
     ("sensor_daily_temperature", sensors.sensor_daily_temperature_job, sensors_sql.SENSOR_DAILY_TEMPERATURE_SQL),
     ("sensor_temperature_outliers", sensors.sensor_temperature_outliers_job, sensors_sql.SENSOR_TEMPERATURE_OUTLIERS_SQL),
+    ("sensor_cell_versions", sensors.sensor_cell_versions_job, sensors_sql.SENSOR_CELL_VERSIONS_SQL),
 ]
 
 

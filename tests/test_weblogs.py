@@ -19,6 +19,7 @@ CASES = [
     ("top_endpoints", weblogs.top_endpoints_job, weblogs_sql.TOP_ENDPOINTS_SQL),
     ("requests_per_hour", weblogs.requests_per_hour_job, weblogs_sql.REQUESTS_PER_HOUR_SQL),
     ("endpoint_error_rates", weblogs.endpoint_error_rates_job, weblogs_sql.ENDPOINT_ERROR_RATES_SQL),
+    ("log_reject_reasons", weblogs.log_reject_reasons_job, weblogs_sql.LOG_REJECT_REASONS_SQL),
 ]
 
 
@@ -75,6 +76,19 @@ def test_grammar_edge_cases(spark, name):
     assert weblogs.rejected_lines(df, "strict").count() == int(not strict_ok)
 
 
+REASONS = {
+    "base": None, "plus_zone": "zone offset", "dash_size": "dash size", "trailing_space": "trailing fields",
+    "referrer_agent": "trailing fields", "no_protocol": "malformed", "empty": "empty", "truncated": "malformed",
+}
+
+
+def test_reject_reasons(spark):
+    df = spark.createDataFrame([(VARIANTS[k][0], k) for k in REASONS], "value string, name string")
+    from tidemark.functions.logline import reject_reason
+    got = {r.name: r.reason for r in df.select("name", reject_reason(F.col("value")).alias("reason")).collect()}
+    assert got == REASONS
+
+
 def test_base_line_fields(spark):
     df = spark.createDataFrame([(BASE,)], "value string")
     row = weblogs.parse_access_log(df).first()

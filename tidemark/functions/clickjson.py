@@ -52,9 +52,10 @@ def _string(field: Column, kind: Column) -> Column:
 
 
 def with_decoded_click(df: DataFrame, value: str = "value", name: str = "_click") -> DataFrame:
-    """Add ``name``: a struct (uid, event_time, os_type, click_count, ok) decoded from
-    the message bytes in ``value``.  ``ok`` is false for null values, broken JSON,
-    non-objects and missing or mistyped fields."""
+    """Add ``name``: a struct (uid, event_time, os_type, click_count, ok, reason)
+    decoded from the message bytes in ``value``.  ``ok`` is false for null values,
+    broken JSON, non-objects and missing or mistyped fields; ``reason`` names the
+    first rule a rejected message breaks (null when it is valid)."""
     keep = [F.col(c) for c in df.columns]
     parsed = df.select(*keep, F.try_parse_json(utf8_text(F.col(value))).alias("_doc"))
     fields = parsed.select(
@@ -80,12 +81,13 @@ def with_decoded_click(df: DataFrame, value: str = "value", name: str = "_click"
         os_type.alias("_os_type"),
         click_count.alias("_click_count"),
     )
-    ok = (
-        F.col("_is_object")
-        & F.coalesce(F.col("_uid") != F.lit(""), F.lit(False))
-        & F.col("_event_time").isNotNull()
-        & F.col("_os_type").isNotNull()
-        & F.col("_click_count").isNotNull()
+    reason = (
+        F.when(F.col(value).isNull(), F.lit("null value"))
+        .when(~F.col("_is_object"), F.lit("not a JSON object"))
+        .when(~F.coalesce(F.col("_uid") != F.lit(""), F.lit(False)), F.lit("bad uid"))
+        .when(F.col("_event_time").isNull(), F.lit("bad event_time"))
+        .when(F.col("_os_type").isNull(), F.lit("bad os_type"))
+        .when(F.col("_click_count").isNull(), F.lit("bad click_count"))
     )
     return values.select(
         *keep,
@@ -94,7 +96,8 @@ def with_decoded_click(df: DataFrame, value: str = "value", name: str = "_click"
             F.col("_event_time").alias("event_time"),
             F.col("_os_type").alias("os_type"),
             F.col("_click_count").alias("click_count"),
-            ok.alias("ok"),
+            reason.isNull().alias("ok"),
+            reason.alias("reason"),
         ).alias(name),
     )
 

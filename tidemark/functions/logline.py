@@ -38,6 +38,8 @@ COMMON_LINE = (
     r'^(\S+) (\S+) (\S+) \[([\w:/]+\s+[+-]\d{4})\] "(\S+) (\S+) (\S+)" (\d{3}) (\d+|-)\z'
 )
 GRAMMARS = {"strict": STRICT_LINE, "common": COMMON_LINE}
+# A strict record at the start of a line that goes on after it.
+STRICT_PREFIX = STRICT_LINE[: -len(r"\z")] + r"\s"
 
 # Field order after the rewrite: the eight space-free fields, then the date-time.
 _REORDERED = "$1 $2 $3 $5 $6 $7 $8 $9 $4"
@@ -72,6 +74,21 @@ def parsed_fields(line: Column, grammar: str = "strict") -> list[Column]:
     ]
 
 
+def reject_reason(line: Column) -> Column:
+    """Why a line fails the strict grammar: 'empty', 'zone offset' (a '+hhmm' zone),
+    'dash size', 'trailing fields' (a valid record followed by more text) or
+    'malformed'; null when the line is accepted."""
+    common = F.regexp_extract(line, COMMON_LINE, 4)
+    return (
+        F.when(line_matches(line, "strict"), F.lit(None).cast("string"))
+        .when(line == F.lit(""), F.lit("empty"))
+        .when(line_matches(line, "common") & common.rlike(r"\+\d{4}$"), F.lit("zone offset"))
+        .when(line_matches(line, "common"), F.lit("dash size"))
+        .when(F.coalesce(line.rlike(STRICT_PREFIX), F.lit(False)), F.lit("trailing fields"))
+        .otherwise(F.lit("malformed"))
+    )
+
+
 def request_instant(date_time: Column) -> Column:
     """The instant of 'dd/Mon/yyyy:HH:mm:ss ±hhmm', shifted by its own offset; null
     when it is not a valid calendar time."""

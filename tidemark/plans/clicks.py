@@ -75,12 +75,22 @@ def decode_clicks(messages: DataFrame, on_error: str = "reject") -> DataFrame:
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Messages that fail decoding, with their position and raw value."""
+    """Messages that fail decoding, with their position, raw value and the reason."""
     tagged = tag_messages(messages)
-    bad = F.struct("topic", "partition", "offset", "value")
+    bad = F.struct("topic", "partition", "offset", "value", F.col("_click.reason").alias("reason"))
     return tagged.select(F.inline(F.when(~F.col("_click.ok"), F.array(bad))))
 
 
+def click_reject_reasons(messages: DataFrame) -> DataFrame:
+    """Data-quality report: distinct rejected messages per topic partition and
+    reason (the first decoding rule each breaks)."""
+    return (
+        rejected_messages(distinct_messages(messages))
+        .groupBy("topic", "partition", "reason")
+        .agg(F.count("*").alias("messages"))
+    )
+
+
 def valid_messages(messages: DataFrame, on_error: str = "reject") -> DataFrame:
     """Each distinct message once, decoded; bad messages are set aside or fail the job."""
     return decode_clicks(distinct_messages(messages), on_error)
@@ -331,3 +341,7 @@ def approx_distinct_users_per_platform_job(spark: SparkSession, folder: str) ->
 
 def click_late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
     return click_late_arrivals(_events(spark, folder))
+
+
+def click_reject_reasons_job(spark: SparkSession, folder: str) -> DataFrame:
+    return click_reject_reasons(Tables(spark, folder).click_messages)

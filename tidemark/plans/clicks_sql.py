@@ -30,7 +30,7 @@ docs AS (
               THEN TRY(decode(value)) END AS js
   FROM distinct_messages),
 fields AS (
-  SELECT topic, "partition", "offset", timestamp,
+  SELECT topic, "partition", "offset", timestamp, js,
          CASE WHEN json_type(js, '$.uid') = 'VARCHAR' THEN json_extract_string(js, '$.uid') END AS uid,
          {_whole('event_time')} AS event_time,
          CASE WHEN json_type(js, '$.os_type') = 'VARCHAR' THEN json_extract_string(js, '$.os_type') END AS os_type,
@@ -116,3 +116,19 @@ SELECT os_type, count(*)::BIGINT AS messages, count(*) FILTER (WHERE delay_ms >
        (count(*) FILTER (WHERE delay_ms > 10000))::DOUBLE / count(*) AS late_share
 FROM delays GROUP BY os_type
 """
+
+CLICK_REJECT_REASONS_SQL = f"""
+WITH {VALID_MESSAGES},
+reasons AS (
+  SELECT f.topic, f."partition",
+         CASE WHEN d.value IS NULL THEN 'null value'
+              WHEN f.js IS NULL THEN 'not a JSON object'
+              WHEN f.uid IS NULL OR f.uid = '' THEN 'bad uid'
+              WHEN f.event_time IS NULL THEN 'bad event_time'
+              WHEN f.os_type IS NULL THEN 'bad os_type'
+              WHEN f.click_count IS NULL THEN 'bad click_count' END AS reason
+  FROM fields f
+  JOIN distinct_messages d ON f.topic = d.topic AND f."partition" = d."partition" AND f."offset" = d."offset")
+SELECT topic, "partition", reason, count(*)::BIGINT AS messages
+FROM reasons WHERE reason IS NOT NULL GROUP BY ALL
+"""

@@ -163,6 +163,22 @@ def _temperature(rows: DataFrame) -> Column:
     return numeric_value(F.col("temperature"))
 
 
+def sensor_cell_versions(cells: DataFrame, family: str = SENSOR_FAMILY) -> DataFrame:
+    """Storage report per qualifier: cells, cells holding several versions, versions
+    and superseded versions.  Copies of one version count once."""
+    per_cell = (
+        cells.where(F.col("family") == F.lit(family))
+        .groupBy("row_key", "qualifier")
+        .agg(F.countDistinct("version").alias("versions"))
+    )
+    return per_cell.groupBy("qualifier").agg(
+        F.count("*").alias("cells"),
+        F.count(F.when(F.col("versions") > 1, 1)).alias("multi_version_cells"),
+        F.sum("versions").alias("versions"),
+        (F.sum("versions") - F.count("*")).alias("superseded"),
+    )
+
+
 # ----------------------------------------------------------------------- statistics
 
 
@@ -298,6 +314,10 @@ def sensor_cells_latest_job(spark: SparkSession, folder: str) -> DataFrame:
     return latest_cells(_cells(spark, folder))
 
 
+def sensor_cell_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sensor_cell_versions(_cells(spark, folder))
+
+
 def sensor_readings_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
     return readings(_cells(spark, folder))
 

@@ -98,3 +98,12 @@ SELECT t.row_key, t.time, t.temperature, (t.temperature - s.mu) / s.sigma AS z
 FROM temps t, stats s
 WHERE s.sigma > 0 AND abs(t.temperature - s.mu) > 3 * s.sigma
 """
+
+SENSOR_CELL_VERSIONS_SQL = """
+WITH per_cell AS (
+  SELECT row_key, qualifier, count(DISTINCT version) AS versions
+  FROM device_cells WHERE family = 'info' GROUP BY row_key, qualifier)
+SELECT qualifier, count(*)::BIGINT AS cells, count(*) FILTER (WHERE versions > 1)::BIGINT AS multi_version_cells,
+       sum(versions)::BIGINT AS versions, (sum(versions) - count(*))::BIGINT AS superseded
+FROM per_cell GROUP BY qualifier
+"""

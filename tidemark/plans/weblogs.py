@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.logline import line_matches, parsed_fields, request_instant
+from tidemark.functions.logline import line_matches, parsed_fields, reject_reason, request_instant
 from tidemark.operators.quarantine import (
     accepted_part,
     check_on_error,
@@ -96,6 +96,12 @@ def read_rejected_lines(spark: SparkSession, out_path: str) -> DataFrame:
 # ------------------------------------------------------------------------- reports
 
 
+def log_reject_reasons(lines: DataFrame) -> DataFrame:
+    """Data-quality report: lines the strict grammar rejects, per reason."""
+    reasons = lines.select(reject_reason(F.col("value")).alias("reason"))
+    return reasons.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count("*").alias("lines"))
+
+
 def content_size_stats(logs: DataFrame) -> DataFrame:
     """Total, count, smallest, largest and truncated integer mean of response sizes."""
     totals = logs.agg(
@@ -212,6 +218,10 @@ def _logs(spark: SparkSession, folder: str, grammar: str = "strict") -> DataFram
     return parse_access_log(Tables(spark, folder).access_lines, grammar)
 
 
+def log_reject_reasons_job(spark: SparkSession, folder: str) -> DataFrame:
+    return log_reject_reasons(Tables(spark, folder).access_lines)
+
+
 def access_log_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return _logs(spark, folder, "strict")
 

@@ -75,3 +75,16 @@ SELECT endpoint, count(*)::BIGINT AS requests,
        (count(*) FILTER (WHERE response_code BETWEEN 400 AND 599))::DOUBLE / count(*) AS error_share
 FROM logs GROUP BY endpoint
 """
+
+LOG_REJECT_REASONS_SQL = f"""
+WITH reasons AS (
+  SELECT CASE WHEN regexp_matches(value, '{STRICT_LINE_RE2}') THEN NULL
+              WHEN value = '' THEN 'empty'
+              WHEN regexp_matches(value, '{COMMON_LINE_RE2}')
+                   AND regexp_matches(regexp_extract(value, '{COMMON_LINE_RE2}', 4), '\\+\\d{{4}}$') THEN 'zone offset'
+              WHEN regexp_matches(value, '{COMMON_LINE_RE2}') THEN 'dash size'
+              WHEN regexp_matches(value, '{STRICT_LINE_RE2[:-1]}\\s') THEN 'trailing fields'
+              ELSE 'malformed' END AS reason
+  FROM access_lines)
+SELECT reason, count(*)::BIGINT AS lines FROM reasons WHERE reason IS NOT NULL GROUP BY reason
+"""

@@ -44,7 +44,7 @@ WINDOW_SUMS_SCHEMA = "end_ms bigint, os_type string, click_count bigint"
 PLATFORM_TOTALS_SCHEMA = "os_type string, click_count bigint"
 LIST_ROWS_SCHEMA = "os_type string, end_ms bigint, click_count bigint"
 FIRSTS_SCHEMA = "os_type string, first_end bigint"
-REJECTS_SCHEMA = "topic string, partition int, offset bigint, value binary"
+REJECTS_SCHEMA = "topic string, partition int, offset bigint, value binary, reason string"
 LEDGER_SCHEMA = "group_id string, topic string, partition int, until_offset bigint"
 ARCHIVE_SCHEMA = (
     "uid string, event_time bigint, os_type string, click_count bigint, topic string, "
