@@ -27,6 +27,7 @@ from tidemark.plans.clicks import (
     valid_messages,
 )
 from tidemark.sources.tables import Tables
+from tidemark.streaming.store import VersionedStore
 
 LEDGER_KEY = ["group_id", "topic", "partition"]
 LEDGER_COLUMNS = [*LEDGER_KEY, "until_offset"]
@@ -145,6 +146,22 @@ def additive_upsert_totals(messages: DataFrame, totals: DataFrame) -> DataFrame:
     return merge_totals(prior_totals(totals), deltas)
 
 
+def publish_merged_totals(spark: SparkSession, messages: DataFrame, store_root: str) -> DataFrame:
+    """Add the clicks of ``messages`` into the totals held in a store and publish
+    the merged table as one new version: readers see the old or the new totals,
+    never a half-written table.  Seed the store with ``seed_totals`` first."""
+    store = VersionedStore(spark, store_root)
+    prior = store.read("totals", "uid string, click_count bigint")
+    deltas = user_running_totals(valid_messages(messages)).select("uid", "click_count")
+    store.commit(replace={"totals": merge_totals(prior, deltas)})
+    return store.read("totals", "uid string, click_count bigint")
+
+
+def seed_totals(spark: SparkSession, totals: DataFrame, store_root: str) -> None:
+    """Publish a text totals table (see ``prior_totals``) as a store's first version."""
+    VersionedStore(spark, store_root).commit(replace={"totals": prior_totals(totals)})
+
+
 # ------------------------------------------------------------------ table-level jobs
 
 
