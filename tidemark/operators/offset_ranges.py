@@ -16,20 +16,33 @@ from pyspark.sql import functions as F
 RANGE_SCHEMA = "topic string, partition int, lo bigint, hi bigint"
 MESSAGE_ID = ["topic", "partition", "offset"]
 _PARTITION = ["topic", "partition"]
-LONG_MIN = -(2**63)
+
+# Offsets are grouped into buckets of this many consecutive offsets wherever work
+# is keyed by topic partition, so one very busy partition spreads over many tasks.
+BUCKET_OFFSETS = 1 << 20
+
+
+def _bucket(offset) -> F.Column:
+    return F.floor(offset / F.lit(BUCKET_OFFSETS)).cast("bigint")
 
 
 def ranges_of(messages: DataFrame) -> DataFrame:
-    """The offsets present in ``messages`` as maximal runs of consecutive offsets."""
-    offsets = messages.select(*MESSAGE_ID).distinct()
-    order = Window.partitionBy(*_PARTITION).orderBy("offset")
+    """The offsets present in ``messages`` as maximal runs of consecutive offsets.
+
+    Runs are first found inside each offset bucket (a window per topic partition
+    and bucket, so no task sorts a whole partition), then runs that touch across
+    bucket edges are joined by ``merge_ranges`` over the much smaller run table.
+    """
+    offsets = messages.select(*MESSAGE_ID).distinct().withColumn("_bucket", _bucket(F.col("offset")))
+    order = Window.partitionBy(*_PARTITION, "_bucket").orderBy("offset")
     run = F.col("offset") - F.row_number().over(order)
-    return (
+    runs = (
         offsets.withColumn("_run", run)
-        .groupBy(*_PARTITION, "_run")
+        .groupBy(*_PARTITION, "_bucket", "_run")
         .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
         .select(*_PARTITION, "lo", "hi")
     )
+    return merge_ranges(runs)
 
 
 def merge_ranges(*tables: DataFrame) -> DataFrame:
@@ -53,27 +66,31 @@ def merge_ranges(*tables: DataFrame) -> DataFrame:
 def unseen_messages(messages: DataFrame, done: DataFrame) -> DataFrame:
     """Distinct messages whose offset lies in no range of ``done``.
 
-    The range table is small (about one row per partition), so Spark's size
-    estimate broadcasts it and each message is checked against its own
-    partition's ranges only.
+    Each range is listed once per offset bucket it covers and the anti join is
+    keyed by (topic, partition, bucket), so each message meets only the ranges
+    of its own bucket.  The range table is small (about one row per partition
+    and bucket), so Spark's size estimate broadcasts it; when it is not, the
+    bucket in the key spreads a busy partition over many tasks.
     """
-    distinct = messages.dropDuplicates(MESSAGE_ID)
-    d = done.alias("_done")
+    distinct = messages.dropDuplicates(MESSAGE_ID).withColumn("_bucket", _bucket(F.col("offset")))
+    buckets = F.sequence(_bucket(F.col("lo")), _bucket(F.col("hi")))
+    d = done.select(*_PARTITION, "lo", "hi", F.explode(buckets).alias("_bucket")).alias("_done")
     inside = (
         (F.col("_m.topic") == F.col("_done.topic"))
         & (F.col("_m.partition") == F.col("_done.partition"))
+        & (F.col("_m._bucket") == F.col("_done._bucket"))
         & (F.col("_m.offset") >= F.col("_done.lo"))
         & (F.col("_m.offset") <= F.col("_done.hi"))
     )
-    return distinct.alias("_m").join(d, inside, "left_anti").select("_m.*")
+    return distinct.alias("_m").join(d, inside, "left_anti").select("_m.*").drop("_bucket")
 
 
 def ranges_before(positions: DataFrame) -> DataFrame:
     """Ranges covering every offset below a saved next position:
-    (topic, partition, until_offset) -> [LONG_MIN, until_offset - 1]."""
-    return positions.select(
+    (topic, partition, until_offset) -> [0, until_offset - 1] (offsets are never negative)."""
+    return positions.where(F.col("until_offset") > 0).select(
         "topic",
         "partition",
-        F.lit(LONG_MIN).cast("bigint").alias("lo"),
+        F.lit(0).cast("bigint").alias("lo"),
         (F.col("until_offset") - 1).cast("bigint").alias("hi"),
     )
