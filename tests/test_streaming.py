@@ -215,3 +215,28 @@ def test_kafka_starting_offsets_from_ledger(spark, scratch_dir):
     sink.initialize(ledger, spark.createDataFrame([], "uid string, click_count string"))
     got = json.loads(clickjobs.kafka_starting_offsets(store, "user_events", 4))
     assert got == {"user_events": {"0": 150, "1": -2, "2": 40, "3": -2}}
+
+
+def test_stateful_windows_emit_closed_windows_once(spark, scratch_dir):
+    from tidemark.sources.messages import read_message_stream
+    from tidemark.streaming import stateful
+
+    messages = _made_up_messages(spark, n=400)
+    source = land_in_pieces(messages, f"{scratch_dir}/in", 3)
+    # Two made-up messages an hour later, each in its own later file: the first
+    # moves the watermark past every real window, the second runs the batch that
+    # emits them.
+    for i, offset in enumerate((0, 1)):
+        flush_ms = 1_709_251_200_000 + 3_600_000 + offset
+        value = ('{"uid":"flush","event_time":"%d","os_type":"FLUSH","click_count":0}' % flush_ms).encode()
+        flush = spark.createDataFrame([(None, value, "user_events", 9, offset, T0)], MESSAGE_SCHEMA.replace("seq bigint, ", ""))
+        flush.coalesce(1).write.parquet(f"{scratch_dir}/in/piece-{100 + i:04d}")
+    store = VersionedStore(spark, f"{scratch_dir}/store")
+    query = stateful.start_stateful_windows(
+        read_message_stream(spark, source, 1), store, f"{scratch_dir}/ckpt", {"availableNow": True}
+    )
+    query.awaitTermination()
+    got = {(r.window_end, r.os_type): r.click_count for r in stateful.read_closed_windows(store).collect()}
+    expected = {(r.window_end, r.os_type): r.click_count
+                for r in clicks.platform_sliding_windows(_batch_events(messages)).collect()}
+    assert {k: v for k, v in got.items() if k[1] != "FLUSH"} == expected
