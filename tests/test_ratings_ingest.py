@@ -67,3 +67,14 @@ def test_line_numbers_across_many_splits(spark, scratch_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     got = sorted(r.line_number for r in spark.read.parquet(f"{scratch_dir}/r").collect())
     assert got == [i + 1 for i in range(30000) if i % 1000 == 3]
+
+
+def test_read_delimited_scan_and_fail_mode(spark, scratch_dir):
+    import pytest
+    from tidemark.sources.delimited import read_delimited
+
+    path = _write(scratch_dir, "ratings", RATINGS)
+    rows = read_delimited(spark, path, ratings.RATING_FIELDS, ["user_id", "movie_id", "rated_at"])
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, 10, 5, 1), (1, 10, 5, 1), (2, 10, None, 2)]
+    with pytest.raises(Exception, match="malformed line"):
+        read_delimited(spark, path, ratings.RATING_FIELDS, ["user_id"], on_error="fail").collect()

@@ -22,7 +22,6 @@ from tidemark.functions.numeric import whole_number
 from tidemark.functions.text import utf8_text
 
 CLICK_FIELDS = ["uid", "event_time", "os_type", "click_count"]
-CLICK_STRUCT = "struct<uid:string,event_time:bigint,os_type:string,click_count:bigint>"
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_TYPES = ("DOUBLE", "FLOAT")

@@ -25,10 +25,6 @@ def truncate_ms(epoch_ms: Column, step_ms: int) -> Column:
     return F.floor(epoch_ms / F.lit(step_ms)).cast("bigint") * F.lit(step_ms)
 
 
-def ms_to_timestamp(epoch_ms: Column) -> Column:
-    return F.timestamp_millis(epoch_ms)
-
-
 def local_date(epoch_ms: Column, offset_minutes: int) -> Column:
     """Calendar date of an instant at a fixed UTC offset."""
     days = F.floor((epoch_ms + F.lit(offset_minutes * MS_PER_MINUTE)) / F.lit(MS_PER_DAY))

@@ -4,7 +4,9 @@ Bad input is either set aside (a rejects output) or made to fail the job.
 Both outputs of an ingest are written in a single pass over the input: rows
 carry an ``accepted`` flag and the write is partitioned by it, so the accepted
 table lands under ``<path>/accepted=true`` and the rejects under
-``<path>/accepted=false`` without reading the source twice.
+``<path>/accepted=false`` without reading the source twice.  Read them back
+with ``accepted_rows`` and ``rejected_rows``, which also work when one side is
+empty and its folder was never written.
 """
 
 from __future__ import annotations
@@ -42,10 +44,3 @@ def accepted_rows(written: DataFrame, flag: str = "accepted") -> DataFrame:
 def rejected_rows(written: DataFrame, flag: str = "accepted") -> DataFrame:
     return written.where(~F.col(flag).cast("boolean")).drop(flag)
 
-
-def accepted_part(path: str) -> str:
-    return f"{path.rstrip('/')}/accepted=true"
-
-
-def rejected_part(path: str) -> str:
-    return f"{path.rstrip('/')}/accepted=false"

@@ -33,7 +33,6 @@ from tidemark.operators.ranking import top_k
 from tidemark.sources.tables import Tables
 
 MESSAGE_ID = ["topic", "partition", "offset"]
-EVENT_COLUMNS = ["uid", "event_time", "os_type", "click_count", "topic", "partition", "offset", "timestamp"]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.logline import line_matches, parsed_fields, reject_reason, request_instant
 from tidemark.operators.quarantine import (
-    accepted_part,
+    accepted_rows,
     check_on_error,
     fail_on,
-    rejected_part,
+    rejected_rows,
     write_routed,
 )
 from tidemark.operators.ranking import top_k
@@ -83,14 +83,14 @@ def ingest_access_log(
         ok.alias("accepted"),
     )
     write_routed(tagged, out_path)
-    parsed = spark.read.parquet(accepted_part(out_path)).select(*LOG_COLUMNS)
+    parsed = accepted_rows(spark.read.parquet(out_path)).select(*LOG_COLUMNS)
     if view_name:
         parsed.createOrReplaceTempView(view_name)
     return parsed
 
 
 def read_rejected_lines(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(rejected_part(out_path)).select("value")
+    return rejected_rows(spark.read.parquet(out_path)).select("value")
 
 
 # ------------------------------------------------------------------------- reports

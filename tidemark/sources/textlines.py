@@ -8,11 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files at ``path`` (a file, folder or glob)."""
     return spark.read.text(path)
-
-
-def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of text files as they arrive in ``folder``, as a streaming DataFrame."""
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
