@@ -78,3 +78,29 @@ def test_read_delimited_scan_and_fail_mode(spark, scratch_dir):
     assert sorted(tuple(r) for r in rows.collect()) == [(1, 10, 5, 1), (1, 10, 5, 1), (2, 10, None, 2)]
     with pytest.raises(Exception, match="malformed line"):
         read_delimited(spark, path, ratings.RATING_FIELDS, ["user_id"], on_error="fail").collect()
+
+
+# Made-up catalogue: two movies share a title, one title has quotes and an accent,
+# user 8 is unknown and movie 99 is not catalogued.
+C1_USERS = ["1::F::25::4::00501", "2::M::25::7::10001", "3::M::18::0::94110"]
+C1_MOVIES = ["10::Twin (1990)::Drama", "11::Twin (1990)::Comedy", '12::"Q": Café, Le (1984)::Drama|War']
+C1_RATINGS = ["1::10::5::1", "2::10::4::2", "3::10::2::3", "1::11::2::4", "3::12::5::5", "2::99::5::6", "8::10::3::7"]
+
+
+def test_small_catalogue_end_to_end(spark, scratch_dir):
+    out = f"{scratch_dir}/out"
+    rates = ratings.ingest_ratings(
+        spark,
+        _write(scratch_dir, "users", C1_USERS),
+        _write(scratch_dir, "movies", C1_MOVIES),
+        _write(scratch_dir, "ratings", C1_RATINGS),
+        out,
+    )
+    users = accepted_rows(spark.read.parquet(f"{out}/users")).select("user_id", "gender", "age", "occupation", "zip_code")
+    movies = accepted_rows(spark.read.parquet(f"{out}/movies")).select("movie_id", "title", "genres")
+    audience = {(r.gender, r.age): r.views for r in ratings.audience_by_demographic(rates, users, 10).collect()}
+    assert audience == {("F", 25): 1, ("M", 25): 1, ("M", 18): 1}
+    popular = [tuple(r) for r in ratings.popular_in_cohort(rates, users, movies).collect()]
+    assert popular == [("Twin (1990)", 2), ("Twin (1990)", 1)]
+    best = [(round(r.avg_rating, 4), r.title) for r in ratings.top_rated_titles(rates, movies).collect()]
+    assert best == [(5.0, '"Q": Café, Le (1984)'), (3.2, "Twin (1990)")]
