@@ -81,27 +81,26 @@ class ClickSink:
     def cached(self, df: DataFrame) -> DataFrame:
         """Persist a frame that a batch uses more than once, until its commit ends."""
         self._cached.append(df.persist())
+        df.count()
         return df
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        done = self.store.read("done", RANGE_SCHEMA)
+        # The fresh messages feed several concurrent writes; count() fills the
+        # cache completely first so none of them recomputes the guard.
+        fresh = unseen_messages(batch, done).persist()
         try:
-            done = self.store.read("done", RANGE_SCHEMA)
-            fresh = unseen_messages(batch, done).persist()
-            try:
-                if fresh.isEmpty():
-                    return
-                replace, append, meta = self.outputs(fresh)
-                replace["done"] = merge_ranges(done, ranges_of(fresh))
-                append["rejects"] = rejected_messages(fresh)
-                meta["last_batch_id"] = batch_id
-                self.store.commit(replace, append, meta, self.partition_by)
-            finally:
-                fresh.unpersist()
-                while self._cached:
-                    self._cached.pop().unpersist()
+            if fresh.count() == 0:
+                return
+            replace, append, meta = self.outputs(fresh)
+            replace["done"] = merge_ranges(done, ranges_of(fresh))
+            append["rejects"] = rejected_messages(fresh)
+            meta["last_batch_id"] = batch_id
+            self.store.commit(replace, append, meta, self.partition_by)
         finally:
-            batch.unpersist()
+            fresh.unpersist()
+            while self._cached:
+                self._cached.pop().unpersist()
         self.after_commit(batch_id)
         self.compact()
 

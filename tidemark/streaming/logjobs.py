@@ -33,29 +33,25 @@ class EndpointCountsSink:
         self.compact_after = compact_after
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        done = self.store.read("files", FILES_SCHEMA)
+        fresh = batch.join(done, "file", "left_anti").persist()
         try:
-            done = self.store.read("files", FILES_SCHEMA)
-            fresh = batch.join(done, "file", "left_anti").persist()
-            try:
-                if fresh.isEmpty():
-                    return
-                lines = fresh.select("value")
-                counts = parse_access_log(lines, self.grammar).groupBy("endpoint").agg(
-                    F.count("*").alias("total")
-                )
-                self.store.commit(
-                    append={
-                        "counts": counts,
-                        "rejects": rejected_lines(lines, self.grammar),
-                        "files": fresh.select("file").distinct(),
-                    },
-                    meta={"last_batch_id": batch_id},
-                )
-            finally:
-                fresh.unpersist()
+            if fresh.count() == 0:
+                return
+            lines = fresh.select("value")
+            counts = parse_access_log(lines, self.grammar).groupBy("endpoint").agg(
+                F.count("*").alias("total")
+            )
+            self.store.commit(
+                append={
+                    "counts": counts,
+                    "rejects": rejected_lines(lines, self.grammar),
+                    "files": fresh.select("file").distinct(),
+                },
+                meta={"last_batch_id": batch_id},
+            )
         finally:
-            batch.unpersist()
+            fresh.unpersist()
         self.after_commit(batch_id)
         self.store.compact("counts", COUNTS_SCHEMA, lambda df: fold_sum(df, ["endpoint"]), self.compact_after)
         self.store.compact("files", FILES_SCHEMA, lambda df: df.distinct(), self.compact_after)
