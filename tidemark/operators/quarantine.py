@@ -33,7 +33,7 @@ def fail_on(df: DataFrame, bad: Column, message: Column) -> DataFrame:
 
 def write_routed(tagged: DataFrame, path: str, flag: str = "accepted") -> None:
     """Write accepted and rejected rows in one pass, partitioned by ``flag``."""
-    tagged.write.mode("overwrite").partitionBy(flag).parquet(path)
+    tagged.write.mode("errorifexists").partitionBy(flag).parquet(path)
 
 
 def accepted_rows(written: DataFrame, flag: str = "accepted") -> DataFrame:

@@ -63,7 +63,7 @@ def update_ledger(ledger: DataFrame, processed: DataFrame, group: str = DEFAULT_
 
 def write_ledger(ledger: DataFrame, path: str) -> None:
     """Write a ledger table; one small file, since it holds one row per group and partition."""
-    ledger.coalesce(1).write.mode("overwrite").parquet(path)
+    ledger.coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def resume_from_ledger(messages: DataFrame, ledger: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:

@@ -238,7 +238,7 @@ def write_latest_ratings(ratings: DataFrame, path: str, partitions: int | None =
     deduped = latest_rating_per_pair(ratings)
     if partitions:
         deduped = deduped.repartition(partitions, "user_id")
-    deduped.write.mode("overwrite").parquet(path)
+    deduped.write.mode("errorifexists").parquet(path)
 
 
 def approx_distinct_raters_per_movie(ratings: DataFrame, lg_config_k: int = 14) -> DataFrame:

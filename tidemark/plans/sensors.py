@@ -140,7 +140,7 @@ def write_readings(
     as a SQL view.  Time-range queries over the stored table then prune whole
     date partitions (see ``in_time_range``)."""
     dated = readings(cells).withColumn("day", local_date(F.col("time"), parse_offset(offset)))
-    dated.write.mode("overwrite").partitionBy("day").parquet(path)
+    dated.write.mode("errorifexists").partitionBy("day").parquet(path)
     stored = spark.read.parquet(path)
     if view_name:
         stored.createOrReplaceTempView(view_name)

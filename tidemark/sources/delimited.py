@@ -127,5 +127,5 @@ def ingest_delimited(
     line = F.col("before") + (F.col("row_id") - F.col("first_id")) + 1
     rejected.join(starts, ["file", "block"]).select(
         "file", line.cast("bigint").alias("line_number"), "value"
-    ).write.mode("overwrite").parquet(rejects_path)
+    ).write.mode("errorifexists").parquet(rejects_path)
     return accepted_rows(written).select(*names)

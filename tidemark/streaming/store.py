@@ -1,11 +1,12 @@
 """A folder of tables committed together as numbered versions.
 
 Each commit writes the DataFrames it changes into new folders
-(``<root>/data/<table>/version-<n>``) and then publishes a manifest
+(``<root>/data/<table>/version-<n>-<attempt>``) and then publishes a manifest
 (``<root>/_manifests/<version>.json``) listing, for every table, the folders
 that make it up.  Readers use the newest manifest only, so a commit is atomic:
 a crash before the manifest lands leaves the previous version in force, and a
-retried commit rewrites the same version folders.
+retried commit writes fresh folders of its own.  Nothing is ever deleted;
+folders of failed attempts stay unreferenced.
 
 Tables are either *replaced* (the manifest lists only the new folder) or
 *appended* (the new folder joins the existing list).  Appended tables hold
@@ -20,6 +21,7 @@ file system the cluster can reach.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -60,8 +62,8 @@ class VersionedStore:
     def _write_atomically(self, path: str, text: str) -> None:
         fs = self._fs()
         final = self._path(path)
-        temporary = self._path(f"{path}.tmp")
-        out = fs.create(temporary, True)
+        temporary = self._path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
+        out = fs.create(temporary, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
@@ -136,15 +138,18 @@ class VersionedStore:
         tables = {name: list(paths) for name, paths in previous["tables"].items()}
         partition_by = partition_by or {}
         writes = []
+        # Each attempt writes into folders of its own, so a retried commit never
+        # touches what a failed one left behind; only the manifest decides.
+        attempt = uuid.uuid4().hex[:8]
         for mode, frames in (("replace", replace or {}), ("append", append or {})):
             for name, df in frames.items():
-                writer = df.write.mode("overwrite")
+                writer = df.write.mode("errorifexists")
                 if name in partition_by:
                     # A partition-style folder name lets readers share one basePath.
-                    path = f"{self.root}/data/{name}/version={version:012d}"
+                    path = f"{self.root}/data/{name}/version={version:012d}-{attempt}"
                     writer = writer.partitionBy(*partition_by[name])
                 else:
-                    path = f"{self.root}/data/{name}/version-{version:012d}"
+                    path = f"{self.root}/data/{name}/version-{version:012d}-{attempt}"
                 writes.append((writer, path))
                 tables[name] = [path] if mode == "replace" else tables.get(name, []) + [path]
         if writes:
