@@ -42,6 +42,7 @@ def _messages(spark, values):
 
 
 def test_decode_rules(spark):
+    # Made-up message values, valid and deliberately broken.
     good = [
         '{"uid":"a","event_time":"1000","os_type":"PC","click_count":7}',
         '{"uid":"a","event_time":1000,"os_type":"PC","click_count":7.0}',

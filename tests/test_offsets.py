@@ -30,6 +30,7 @@ T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def _msgs(spark, positions):
+    """Made-up messages at the given (partition, offset) positions."""
     return spark.createDataFrame([(None, b"{}", "t", p, o, T0) for p, o in positions], MESSAGE_SCHEMA)
 
 

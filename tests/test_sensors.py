@@ -66,6 +66,7 @@ def test_pivot_equals_brute_force(spark):
 
 
 def _cells(spark, readings, extra=()):
+    """Made-up sensor cells: one reading per (time, temperature) pair plus a humidity cell."""
     rows = []
     for i, (time, temp) in enumerate(readings):
         key = f"k{i:03d}"

@@ -54,6 +54,7 @@ def test_parse_equals_brute_force(spark, grammar, pattern):
     assert got == _brute_parse(lines, pattern)
 
 
+# A made-up log line (documentation address range) and variations of it.
 BASE = '192.0.2.1 - u1 [02/Jan/2024:01:02:03 -0800] "GET /a?x=1 HTTP/1.1" 200 10'
 VARIANTS = {
     "base": (BASE, True, True),
