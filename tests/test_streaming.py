@@ -240,3 +240,25 @@ def test_stateful_windows_emit_closed_windows_once(spark, scratch_dir):
     expected = {(r.window_end, r.os_type): r.click_count
                 for r in clicks.platform_sliding_windows(_batch_events(messages)).collect()}
     assert {k: v for k, v in got.items() if k[1] != "FLUSH"} == expected
+
+
+def test_store_finds_newest_version_without_listing(spark, scratch_dir):
+    root = f"{scratch_dir}/store"
+    writer = VersionedStore(spark, root)
+    rows = spark.createDataFrame([("a", 1)], "uid string, click_count bigint")
+    for i in range(11):
+        writer.commit(append={"totals": rows}, meta={"n": i})
+    reader = VersionedStore(spark, root)
+    assert reader.version() == 10 and reader.meta()["n"] == 10
+    assert clickjobs.read_user_totals(reader).first().click_count == 11
+
+
+def test_archive_compaction_keeps_rows(spark, scratch_dir):
+    messages = _made_up_messages(spark, n=300)
+    source = land_in_pieces(messages, f"{scratch_dir}/in", 5)
+    store = VersionedStore(spark, f"{scratch_dir}/store")
+    clickjobs.run_available(spark, clickjobs.ClickArchiveSink(store, compact_after=2), source, f"{scratch_dir}/ckpt")
+    assert len(store.parts("archive")) <= 3
+    archived = clickjobs.read_archive(store).drop("event_hour")
+    events = _batch_events(messages)
+    assert archived.exceptAll(events).count() == 0 and events.exceptAll(archived).count() == 0

@@ -113,6 +113,7 @@ class ClickSink:
     def compact(self) -> None:
         for name, (schema, keys) in self.additive_tables.items():
             self.store.compact(name, schema, lambda df, keys=keys: fold_sum(df, keys), self.compact_after)
+        self.store.compact("rejects", REJECTS_SCHEMA, lambda df: df, self.compact_after)
 
 
 def fold_sum(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -297,10 +298,21 @@ class PlatformWindowsSink(ClickSink):
 
 
 class ClickArchiveSink(ClickSink):
-    """Appends decoded events to a table partitioned by UTC date and hour of event time."""
+    """Appends decoded events to a table partitioned by UTC date and hour of event time.
+
+    Every ``compact_after`` micro-batches' worth of parts is rewritten into one
+    folder, which merges small files and keeps the manifest short.
+    """
 
     partition_by = {"archive": ["event_date", "hour_of_day"]}
 
+    def __init__(self, store: VersionedStore, compact_after: int = 256):
+        super().__init__(store, compact_after)
+
+    def compact(self) -> None:
+        self.store.compact_partitioned("archive", self.partition_by["archive"], self.compact_after)
+        self.store.compact("rejects", REJECTS_SCHEMA, lambda df: df, self.compact_after)
+
     def outputs(self, fresh: DataFrame) -> tuple[dict, dict, dict]:
         hour_ms = truncate_ms(F.col("event_time"), MS_PER_HOUR)
         events = decode_clicks(fresh).select(

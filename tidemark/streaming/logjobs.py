@@ -55,6 +55,7 @@ class EndpointCountsSink:
         self.after_commit(batch_id)
         self.store.compact("counts", COUNTS_SCHEMA, lambda df: fold_sum(df, ["endpoint"]), self.compact_after)
         self.store.compact("files", FILES_SCHEMA, lambda df: df.distinct(), self.compact_after)
+        self.store.compact("rejects", LINE_REJECTS_SCHEMA, lambda df: df, self.compact_after)
 
     def after_commit(self, batch_id: int) -> None:
         """Runs after a batch's version is published."""

@@ -37,6 +37,7 @@ class VersionedStore:
         sc = spark.sparkContext
         self._jvm = sc._jvm
         self._conf = sc._jsc.hadoopConfiguration()
+        self._known = -1
 
     # ----------------------------------------------------------- file system
 
@@ -75,20 +76,45 @@ class VersionedStore:
 
     # -------------------------------------------------------------- manifests
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/{_MANIFESTS}/{version:020d}.json"
+
+    def _latest_version(self) -> int:
+        """Number of the newest published manifest, -1 for an empty store.
+
+        Versions are published without gaps, so the newest one is found by
+        galloping existence checks from the last version this object saw
+        instead of listing a folder that grows with every commit.
+        """
+        fs = self._fs()
+
+        def exists(version: int) -> bool:
+            return fs.exists(self._path(self._manifest_path(version)))
+
+        low = self._known
+        if low >= 0 and not exists(low):
+            low = -1
+        step = 1
+        high = low + step
+        while exists(high):
+            low = high
+            step *= 2
+            high = low + step
+        while high - low > 1:
+            middle = (low + high) // 2
+            if exists(middle):
+                low = middle
+            else:
+                high = middle
+        self._known = low
+        return low
+
     def latest(self) -> dict | None:
         """The newest published manifest, or None for an empty store."""
-        fs = self._fs()
-        folder = self._path(f"{self.root}/{_MANIFESTS}")
-        if not fs.exists(folder):
-            return None
-        versions = []
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if name.endswith(".json"):
-                versions.append(int(name[: -len(".json")]))
-        if not versions:
+        version = self._latest_version()
+        if version < 0:
             return None
-        return json.loads(self._read_text(f"{self.root}/{_MANIFESTS}/{max(versions):020d}.json"))
+        return json.loads(self._read_text(self._manifest_path(version)))
 
     def version(self) -> int:
         manifest = self.latest()
@@ -161,10 +187,18 @@ class VersionedStore:
             "tables": tables,
             "meta": {**previous["meta"], **(meta or {})},
         }
-        self._write_atomically(f"{self.root}/{_MANIFESTS}/{version:020d}.json", json.dumps(manifest))
+        self._write_atomically(self._manifest_path(version), json.dumps(manifest))
+        self._known = version
         return version
 
     def compact(self, name: str, schema: str, fold: Callable[[DataFrame], DataFrame], max_parts: int) -> None:
         """Fold an appended table into one folder once it has more than ``max_parts`` parts."""
         if len(self.parts(name)) > max_parts:
             self.commit(replace={name: fold(self.read(name, schema))})
+
+    def compact_partitioned(self, name: str, partition_by: list[str], max_parts: int) -> None:
+        """Rewrite an append-only partitioned table into one folder once it has more
+        than ``max_parts`` parts (merging the small files of many micro-batches)."""
+        if len(self.parts(name)) > max_parts:
+            rows = self.read_partitioned(name)
+            self.commit(replace={name: rows}, partition_by={name: partition_by})
