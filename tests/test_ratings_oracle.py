@@ -23,6 +23,7 @@ CASES = [
     ("films_without_ratings", ratings.films_without_ratings_job, ratings_sql.FILMS_WITHOUT_RATINGS_SQL),
     ("title_collisions", ratings.title_collisions_job, ratings_sql.TITLE_COLLISIONS_SQL),
     ("rater_profiles", ratings.rater_profiles_job, ratings_sql.RATER_PROFILES_SQL),
+    ("occupation_rating_summary", ratings.occupation_rating_summary_job, ratings_sql.OCCUPATION_RATING_SUMMARY_SQL),
 ]
 
 

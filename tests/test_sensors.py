@@ -18,6 +18,7 @@ CASES = [
     ("sensor_daily_temperature", sensors.sensor_daily_temperature_job, sensors_sql.SENSOR_DAILY_TEMPERATURE_SQL),
     ("sensor_temperature_outliers", sensors.sensor_temperature_outliers_job, sensors_sql.SENSOR_TEMPERATURE_OUTLIERS_SQL),
     ("sensor_cell_versions", sensors.sensor_cell_versions_job, sensors_sql.SENSOR_CELL_VERSIONS_SQL),
+    ("sensor_state_shares", sensors.sensor_state_shares_job, sensors_sql.SENSOR_STATE_SHARES_SQL),
 ]
 
 

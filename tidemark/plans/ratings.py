@@ -153,6 +153,21 @@ def demographic_mean_rating(ratings: DataFrame, raters: DataFrame) -> DataFrame:
     )
 
 
+def occupation_rating_summary(ratings: DataFrame, raters: DataFrame) -> DataFrame:
+    """Per occupation code: raters, raters with at least one rating, rating lines
+    (non-null stars) and mean stars.  Ratings are summed per user before the join."""
+    per_user = _rated(ratings).groupBy("user_id").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("stars")
+    )
+    joined = raters.select("user_id", "occupation").join(per_user, "user_id", "left")
+    return joined.groupBy("occupation").agg(
+        F.count("*").alias("raters"),
+        F.count("n").alias("active_raters"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_ratings"),
+        (F.sum("stars") / F.sum("n")).alias("mean_rating"),
+    )
+
+
 def top_rated_per_genre(ratings: DataFrame, films: DataFrame, k: int = 3) -> DataFrame:
     """Per genre, the ``k`` movie ids with the highest mean stars, ranked by mean
     descending, then number of ratings descending, then id."""
@@ -363,6 +378,11 @@ def top_rated_per_genre_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_rated_per_genre(t.star_ratings, t.films)
 
 
+def occupation_rating_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return occupation_rating_summary(t.star_ratings, t.raters)
+
+
 def ratings_per_month_job(spark: SparkSession, folder: str) -> DataFrame:
     return ratings_per_month(Tables(spark, folder).star_ratings)
 

@@ -151,3 +151,13 @@ SELECT r.user_id, r.gender, r.age, r.occupation,
 FROM raters r LEFT JOIN star_ratings s ON s.user_id = r.user_id
 GROUP BY r.user_id, r.gender, r.age, r.occupation
 """
+
+OCCUPATION_RATING_SUMMARY_SQL = """
+WITH per_user AS (
+  SELECT user_id, count(*) AS n, sum(rating) AS stars FROM star_ratings
+  WHERE rating IS NOT NULL GROUP BY user_id)
+SELECT r.occupation, count(*)::BIGINT AS raters, count(p.n)::BIGINT AS active_raters,
+       coalesce(sum(p.n), 0)::BIGINT AS n_ratings, (sum(p.stars) / sum(p.n))::DOUBLE AS mean_rating
+FROM raters r LEFT JOIN per_user p ON r.user_id = p.user_id
+GROUP BY r.occupation
+"""

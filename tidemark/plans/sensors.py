@@ -258,6 +258,34 @@ def sensor_metric_summary(rows: DataFrame) -> DataFrame:
     return totals.select(F.inline(metrics))
 
 
+def sensor_state_shares(rows: DataFrame) -> DataFrame:
+    """Per state metric: readings whose state reads true, false (trimmed, any
+    case), other text, or is missing, all from one pass."""
+    aggs = []
+    for c in STATE_COLUMNS:
+        state = F.lower(F.trim(F.col(c)))
+        aggs += [
+            F.count(F.when(state == F.lit("true"), 1)).alias(f"{c}__true"),
+            F.count(F.when(state == F.lit("false"), 1)).alias(f"{c}__false"),
+            F.count(F.when(~state.isin("true", "false"), 1)).alias(f"{c}__other"),
+            F.count(F.when(F.col(c).isNull(), 1)).alias(f"{c}__missing"),
+        ]
+    totals = rows.agg(*aggs)
+    metrics = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("metric"),
+                F.col(f"{c}__true").alias("true_readings"),
+                F.col(f"{c}__false").alias("false_readings"),
+                F.col(f"{c}__other").alias("other_readings"),
+                F.col(f"{c}__missing").alias("missing_readings"),
+            )
+            for c in STATE_COLUMNS
+        ]
+    )
+    return totals.select(F.inline(metrics))
+
+
 def sensor_daily_temperature(rows: DataFrame, offset: str = "+08:00") -> DataFrame:
     """Readings and temperature mean/min/max per calendar day at ``offset``."""
     temp = _temperature(rows)
@@ -338,6 +366,10 @@ def sensor_metric_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_metric_summary(readings(_cells(spark, folder), NUMERIC_COLUMNS))
 
 
+def sensor_state_shares_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sensor_state_shares(readings(_cells(spark, folder), STATE_COLUMNS))
+
+
 def sensor_daily_temperature_job(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_daily_temperature(readings(_cells(spark, folder), ["temperature"]))
 

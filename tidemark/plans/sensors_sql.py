@@ -7,7 +7,7 @@ be numeric or a valid time, so these statements agree with the replacement
 decoding used by the queries.
 """
 
-from tidemark.plans.sensors import METRIC_QUALIFIERS, NUMERIC_COLUMNS
+from tidemark.plans.sensors import METRIC_QUALIFIERS, NUMERIC_COLUMNS, STATE_COLUMNS
 
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -107,3 +107,18 @@ SELECT qualifier, count(*)::BIGINT AS cells, count(*) FILTER (WHERE versions > 1
        sum(versions)::BIGINT AS versions, (sum(versions) - count(*))::BIGINT AS superseded
 FROM per_cell GROUP BY qualifier
 """
+
+_STATE_QUALIFIERS = {c: q for q, c in METRIC_QUALIFIERS if c in STATE_COLUMNS}
+
+# A state cell that exists but is not valid UTF-8 counts as "other" text, so
+# "missing" is decided by the cell's presence, not by its decoded value.
+SENSOR_STATE_SHARES_SQL = f"WITH {READINGS}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS metric, "
+    f"count(*) FILTER (WHERE lower(trim(r.{c})) = 'true')::BIGINT AS true_readings, "
+    f"count(*) FILTER (WHERE lower(trim(r.{c})) = 'false')::BIGINT AS false_readings, "
+    f"count(*) FILTER (WHERE p.row_key IS NOT NULL AND (r.{c} IS NULL OR lower(trim(r.{c})) NOT IN ('true', 'false')))::BIGINT"
+    f" AS other_readings, "
+    f"count(*) FILTER (WHERE p.row_key IS NULL)::BIGINT AS missing_readings "
+    f"FROM readings r LEFT JOIN newest p ON p.row_key = r.row_key AND p.qualifier = '{_STATE_QUALIFIERS[c]}'"
+    for c in STATE_COLUMNS
+)
