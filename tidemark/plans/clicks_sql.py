@@ -22,7 +22,8 @@ def _whole(field: str) -> str:
 
 VALID_MESSAGES = f"""
 distinct_messages AS (
-  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value, timestamp
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value,
+         timezone('UTC', timestamp) AS timestamp
   FROM click_messages),
 docs AS (
   SELECT topic, "partition", "offset", timestamp,

@@ -26,7 +26,8 @@ WITH starts AS (
   SELECT topic, "partition", max(until_offset) AS start
   FROM offset_ledger WHERE group_id = 'click-totals' GROUP BY topic, "partition"),
 distinct_messages AS (
-  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value, timestamp
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value,
+         timezone('UTC', timestamp) AS timestamp
   FROM click_messages)
 SELECT d.topic, d."partition", d."offset", d.value, d.timestamp
 FROM distinct_messages d LEFT JOIN starts s ON d.topic = s.topic AND d."partition" = s."partition"
@@ -41,7 +42,7 @@ SELECT m.topic, m."partition", count(*)::BIGINT AS rows, count(DISTINCT m."offse
        min(m."offset") AS first_offset, max(m."offset") AS last_offset,
        (max(m."offset") - min(m."offset") + 1 - count(DISTINCT m."offset"))::BIGINT AS missing,
        (count(DISTINCT m."offset") - coalesce(any_value(v.valid), 0))::BIGINT AS invalid,
-       min(m.timestamp) AS first_time, max(m.timestamp) AS last_time
+       timezone('UTC', min(m.timestamp)) AS first_time, timezone('UTC', max(m.timestamp)) AS last_time
 FROM click_messages m LEFT JOIN valid_counts v ON m.topic = v.topic AND m."partition" = v."partition"
 GROUP BY m.topic, m."partition"
 """

@@ -60,7 +60,7 @@ WITH {PARSED_LOGS},
 timed AS (
   SELECT *, try_strptime(regexp_replace(date_time, '\\s+', ' ', 'g'), '%d/%b/%Y:%H:%M:%S %z') AS ts
   FROM logs)
-SELECT date_trunc('hour', ts) AS hour, count(*)::BIGINT AS requests, sum(content_size)::BIGINT AS bytes,
+SELECT date_trunc('hour', timezone('UTC', ts)) AS hour, count(*)::BIGINT AS requests, sum(content_size)::BIGINT AS bytes,
        count(*) FILTER (WHERE response_code BETWEEN 500 AND 599)::BIGINT AS server_errors,
        count(DISTINCT ip_address)::BIGINT AS clients
 FROM timed WHERE ts IS NOT NULL
