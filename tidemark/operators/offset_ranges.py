@@ -26,14 +26,19 @@ def _bucket(offset) -> F.Column:
     return F.floor(offset / F.lit(BUCKET_OFFSETS)).cast("bigint")
 
 
-def ranges_of(messages: DataFrame) -> DataFrame:
-    """The offsets present in ``messages`` as maximal runs of consecutive offsets.
+def ranges_of(messages: DataFrame, existing: DataFrame | None = None, distinct: bool = False) -> DataFrame:
+    """The offsets present in ``messages`` as maximal runs of consecutive offsets,
+    merged with the ``existing`` ranges when given.
 
     Runs are first found inside each offset bucket (a window per topic partition
-    and bucket, so no task sorts a whole partition), then runs that touch across
-    bucket edges are joined by ``merge_ranges`` over the much smaller run table.
+    and bucket, so no task sorts a whole partition); one ``merge_ranges`` then
+    joins runs that touch across bucket edges together with ``existing``.  Pass
+    ``distinct=True`` when each offset occurs once, to skip de-duplication.
     """
-    offsets = messages.select(*MESSAGE_ID).distinct().withColumn("_bucket", _bucket(F.col("offset")))
+    offsets = messages.select(*MESSAGE_ID)
+    if not distinct:
+        offsets = offsets.distinct()
+    offsets = offsets.withColumn("_bucket", _bucket(F.col("offset")))
     order = Window.partitionBy(*_PARTITION, "_bucket").orderBy("offset")
     run = F.col("offset") - F.row_number().over(order)
     runs = (
@@ -42,7 +47,7 @@ def ranges_of(messages: DataFrame) -> DataFrame:
         .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
         .select(*_PARTITION, "lo", "hi")
     )
-    return merge_ranges(runs)
+    return merge_ranges(runs) if existing is None else merge_ranges(existing, runs)
 
 
 def merge_ranges(*tables: DataFrame) -> DataFrame:

@@ -26,13 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.timeparts import MS_PER_HOUR, local_date, truncate_ms
-from tidemark.operators.offset_ranges import (
-    RANGE_SCHEMA,
-    merge_ranges,
-    ranges_before,
-    ranges_of,
-    unseen_messages,
-)
+from tidemark.operators.offset_ranges import RANGE_SCHEMA, ranges_before, ranges_of, unseen_messages
 from tidemark.plans.clicks import decode_clicks, rejected_messages, sliding_window_sums
 from tidemark.plans.offsets import DEFAULT_GROUP, LEDGER_COLUMNS, prior_totals, saved_positions, update_ledger
 from tidemark.sources.messages import read_message_stream
@@ -93,7 +87,7 @@ class ClickSink:
             if fresh.count() == 0:
                 return
             replace, append, meta = self.outputs(fresh)
-            replace["done"] = merge_ranges(done, ranges_of(fresh))
+            replace["done"] = ranges_of(fresh, existing=done, distinct=True)
             append["rejects"] = rejected_messages(fresh)
             meta["last_batch_id"] = batch_id
             self.store.commit(replace, append, meta, self.partition_by)
