@@ -20,6 +20,7 @@ streaming checkpoint only records source progress and may even be lost.
 from __future__ import annotations
 
 import json
+from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.timeparts import MS_PER_HOUR, local_date, truncate_ms
 from tidemark.operators.offset_ranges import RANGE_SCHEMA, ranges_before, ranges_of, unseen_messages
-from tidemark.plans.clicks import decode_clicks, rejected_messages, sliding_window_sums
+from tidemark.plans.clicks import decode_clicks, rejected_messages, windows_from_buckets
 from tidemark.plans.offsets import DEFAULT_GROUP, LEDGER_COLUMNS, prior_totals, saved_positions, update_ledger
 from tidemark.sources.messages import read_message_stream
 from tidemark.streaming.store import VersionedStore
@@ -220,8 +221,19 @@ class PlatformWindowsSink(ClickSink):
 
     def outputs(self, fresh: DataFrame) -> tuple[dict, dict, dict]:
         events = decode_clicks(fresh)
-        batch_sums = self.cached(sliding_window_sums(events, "os_type", self.length_ms, self.slide_ms))
-        newest = events.agg(F.max("event_time")).first()[0]
+        bucket_ms = gcd(self.length_ms, self.slide_ms)
+        buckets = (
+            events.withColumn("bucket", truncate_ms(F.col("event_time"), bucket_ms))
+            .groupBy("bucket", "os_type")
+            .agg(F.sum("click_count").alias("clicks"), F.max("event_time").alias("newest"))
+            .persist()
+        )
+        self._cached.append(buckets)
+        # One pass fills the cache and yields the newest event time.
+        newest = buckets.agg(F.max("newest")).first()[0]
+        batch_sums = windows_from_buckets(
+            buckets.select("bucket", "os_type", "clicks"), "os_type", self.length_ms, self.slide_ms, bucket_ms
+        )
         meta = self.store.meta()
         seen = [v for v in (meta.get("max_event_ms"), newest) if v is not None]
         max_event = max(seen) if seen else None
