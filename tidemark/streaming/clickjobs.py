@@ -76,7 +76,6 @@ class ClickSink:
     def cached(self, df: DataFrame) -> DataFrame:
         """Persist a frame that a batch uses more than once, until its commit ends."""
         self._cached.append(df.persist())
-        df.count()
         return df
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -222,13 +221,11 @@ class PlatformWindowsSink(ClickSink):
     def outputs(self, fresh: DataFrame) -> tuple[dict, dict, dict]:
         events = decode_clicks(fresh)
         bucket_ms = gcd(self.length_ms, self.slide_ms)
-        buckets = (
+        buckets = self.cached(
             events.withColumn("bucket", truncate_ms(F.col("event_time"), bucket_ms))
             .groupBy("bucket", "os_type")
             .agg(F.sum("click_count").alias("clicks"), F.max("event_time").alias("newest"))
-            .persist()
         )
-        self._cached.append(buckets)
         # One pass fills the cache and yields the newest event time.
         newest = buckets.agg(F.max("newest")).first()[0]
         batch_sums = windows_from_buckets(
