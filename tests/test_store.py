@@ -1,0 +1,32 @@
+"""VersionedStore: a failed commit publishes nothing and a later one works."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from tidemark.streaming.store import VersionedStore
+
+SCHEMA = "uid string, click_count bigint"
+
+
+def test_failed_commit_leaves_previous_version(spark, scratch_dir):
+    store = VersionedStore(spark, f"{scratch_dir}/store")
+    good = spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA)
+    store.commit(replace={"totals": good}, meta={"step": 1})
+    failing = good.select("uid", F.when(F.col("uid") == "b", F.raise_error(F.lit("write failed"))).otherwise(
+        F.col("click_count")).cast("bigint").alias("click_count"))
+    with pytest.raises(Exception, match="write failed"):
+        store.commit(replace={"totals": failing, "other": good}, meta={"step": 2})
+    assert store.version() == 0 and store.meta() == {"step": 1}
+    assert sorted(tuple(r) for r in store.read("totals", SCHEMA).collect()) == [("a", 1), ("b", 2)]
+    store.commit(append={"totals": good}, meta={"step": 3})
+    fresh_reader = VersionedStore(spark, f"{scratch_dir}/store")
+    assert fresh_reader.version() == 1 and fresh_reader.meta()["step"] == 3
+    assert len(fresh_reader.parts("totals")) == 2 and fresh_reader.parts("other") == []
+
+
+def test_empty_store_reads_empty_tables(spark, scratch_dir):
+    store = VersionedStore(spark, f"{scratch_dir}/nothing-yet")
+    assert store.version() == -1 and store.meta() == {}
+    assert store.read("totals", SCHEMA).count() == 0
