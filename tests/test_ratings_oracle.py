@@ -24,6 +24,7 @@ CASES = [
     ("title_collisions", ratings.title_collisions_job, ratings_sql.TITLE_COLLISIONS_SQL),
     ("rater_profiles", ratings.rater_profiles_job, ratings_sql.RATER_PROFILES_SQL),
     ("occupation_rating_summary", ratings.occupation_rating_summary_job, ratings_sql.OCCUPATION_RATING_SUMMARY_SQL),
+    ("rating_recency", ratings.rating_recency_job, ratings_sql.RATING_RECENCY_SQL),
 ]
 
 

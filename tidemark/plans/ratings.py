@@ -168,6 +168,23 @@ def occupation_rating_summary(ratings: DataFrame, raters: DataFrame) -> DataFram
     )
 
 
+def rating_recency(ratings: DataFrame, films: DataFrame, days: int = 30) -> DataFrame:
+    """Per catalogued movie: rating lines in the last ``days`` days before the newest
+    rating in the data, lines before that, and the recent share, to spot rising titles.
+
+    The newest rating time is a scalar subquery, computed once and used as a value.
+    """
+    newest = ratings.select(F.max("rated_at")).scalar()
+    recent = F.col("rated_at") > newest - F.lit(days * 86_400)
+    per_movie = ratings.groupBy("movie_id").agg(
+        F.count(F.when(recent, 1)).alias("recent_ratings"),
+        F.count(F.when(~recent, 1)).alias("earlier_ratings"),
+    )
+    titled = per_movie.join(films.select("movie_id", "title"), "movie_id")
+    share = F.col("recent_ratings").cast("double") / (F.col("recent_ratings") + F.col("earlier_ratings"))
+    return titled.select("movie_id", "title", "recent_ratings", "earlier_ratings", share.alias("recent_share"))
+
+
 def top_rated_per_genre(ratings: DataFrame, films: DataFrame, k: int = 3) -> DataFrame:
     """Per genre, the ``k`` movie ids with the highest mean stars, ranked by mean
     descending, then number of ratings descending, then id."""
@@ -383,6 +400,11 @@ def occupation_rating_summary_job(spark: SparkSession, folder: str) -> DataFrame
     return occupation_rating_summary(t.star_ratings, t.raters)
 
 
+def rating_recency_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return rating_recency(t.star_ratings, t.films)
+
+
 def ratings_per_month_job(spark: SparkSession, folder: str) -> DataFrame:
     return ratings_per_month(Tables(spark, folder).star_ratings)
 

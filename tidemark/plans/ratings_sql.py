@@ -161,3 +161,15 @@ SELECT r.occupation, count(*)::BIGINT AS raters, count(p.n)::BIGINT AS active_ra
 FROM raters r LEFT JOIN per_user p ON r.user_id = p.user_id
 GROUP BY r.occupation
 """
+
+RATING_RECENCY_SQL = """
+WITH newest AS (SELECT max(rated_at) AS t FROM star_ratings),
+per_movie AS (
+  SELECT s.movie_id,
+         count(*) FILTER (WHERE s.rated_at > n.t - 30 * 86400)::BIGINT AS recent_ratings,
+         count(*) FILTER (WHERE s.rated_at <= n.t - 30 * 86400)::BIGINT AS earlier_ratings
+  FROM star_ratings s, newest n GROUP BY s.movie_id)
+SELECT p.movie_id, f.title, p.recent_ratings, p.earlier_ratings,
+       p.recent_ratings::DOUBLE / (p.recent_ratings + p.earlier_ratings) AS recent_share
+FROM per_movie p JOIN films f ON p.movie_id = f.movie_id
+"""
