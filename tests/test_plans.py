@@ -52,3 +52,13 @@ def test_ratings_aggregate_before_dimension_join(spark, tiny):
     plan = _plan(ratings.top_rated_titles_job(spark, tiny))
     join_at = plan.index("Join")
     assert "partial_sum(rating" in plan[join_at:], "ratings must be summed per movie below the join"
+
+
+def test_replay_guard_broadcasts_small_range_table(spark, tiny):
+    from tidemark.operators.offset_ranges import ranges_of, unseen_messages
+
+    messages = spark.read.parquet(f"{tiny}/click_messages.parquet")
+    done = ranges_of(messages.where("offset % 2 = 0"))
+    plan = _plan(unseen_messages(messages, done))
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    assert "_bucket" in plan.split("BroadcastHashJoin", 1)[1].split("\n", 1)[0]
