@@ -144,7 +144,8 @@ def test_stored_readings_prune_date_partitions(spark, scratch_dir):
     direct = sensors.sensor_mean_temperature(sensors.readings(cells)).first()
     query = sensors.sensor_mean_temperature(stored)
     plan = query._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "day" in plan
+    partition_filters = [line.split("PartitionFilters: ")[1] for line in plan.split("\n") if "PartitionFilters: [" in line]
+    assert any("day" in f and f != "[]" for f in partition_filters), plan
     got = query.first()
     assert got.n_values == direct.n_values
     assert got.mean_temperature == pytest.approx(direct.mean_temperature)
