@@ -37,3 +37,31 @@ def test_dates_do_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert row.before == dt.date(2019, 12, 31) and row.at == dt.date(2020, 1, 1)
     assert row.month == "2020-01"
+
+
+def test_reports_do_not_depend_on_session_zone(spark, tiny):
+    from pyspark.sql.types import TimestampType
+
+    from tidemark.plans import clicks, ratings, sensors, weblogs
+
+    jobs = [
+        weblogs.requests_per_hour_job, clicks.click_batch_sums_job, clicks.platform_minute_totals_job,
+        sensors.sensor_daily_temperature_job, ratings.ratings_per_month_job, clicks.platform_sliding_windows_job,
+    ]
+
+    def snapshot():
+        out = []
+        for job in jobs:
+            df = job(spark, tiny)
+            cols = [F.unix_micros(c.name).alias(c.name) if isinstance(c.dataType, TimestampType) else F.col(c.name)
+                    for c in df.schema.fields]
+            out.append(sorted(tuple(r) for r in df.select(*cols).collect()))
+        return out
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        expected = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert snapshot() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
