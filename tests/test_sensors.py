@@ -149,3 +149,12 @@ def test_stored_readings_prune_date_partitions(spark, scratch_dir):
     got = query.first()
     assert got.n_values == direct.n_values
     assert got.mean_temperature == pytest.approx(direct.mean_temperature)
+
+
+def test_quantiles_and_outliers_on_no_values(spark):
+    cells = _cells(spark, [(1000, "n/a"), (1001, None)])
+    rows = sensors.readings(cells, ["temperature"])
+    assert tuple(sensors.sensor_temperature_quantiles(rows).first()) == (0, None, None, None)
+    assert sensors.sensor_temperature_outliers(rows).count() == 0
+    same = sensors.readings(_cells(spark, [(1000, "20.0"), (1001, "20.0")]), ["temperature"])
+    assert sensors.sensor_temperature_outliers(same).count() == 0

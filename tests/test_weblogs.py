@@ -158,3 +158,8 @@ def test_sql_forms_agree_with_dataframe_forms(spark, scratch_dir):
         a = sorted(tuple(r) for r in spark.sql(weblogs.LOGS_VIEW_REPORTS[name]).collect())
         b = sorted(tuple(r) for r in fn(logs).collect())
         assert a == b, name
+
+
+def test_quantiles_on_no_lines(spark):
+    empty = weblogs.parse_access_log(spark.createDataFrame([("",)], "value string"))
+    assert tuple(weblogs.content_size_quantiles(empty).first()) == (None, None, None)
