@@ -1,0 +1 @@
+"""Relational building blocks: top k, accept/reject routing and offset-range sets."""

@@ -1,0 +1 @@
+"""Readers: parquet tables, text lines, '::'-delimited files and message topics."""

@@ -31,6 +31,9 @@ _MANIFESTS = "_manifests"
 
 
 class VersionedStore:
+    """Named tables under ``root``, changed together by ``commit`` and read as of the
+    newest published version."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
