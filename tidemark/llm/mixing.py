@@ -22,7 +22,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MAX_PASSES = 2
 #: Documents in one key range, on average.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 _SPACE = r"\x20\x09-\x0D"
 
