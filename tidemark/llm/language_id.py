@@ -100,7 +100,9 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = 400, landma
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     share = usable.groupBy("lang").agg((F.lit(float(rows_per_language)) / F.count("*")).alias("__share"))
-    drawn = usable.join(share, "lang").where(_unit_hash(F.col(key)) < F.col("__share"))
+    drawn = usable.select(key, "lang").join(share, "lang").where(_unit_hash(F.col(key)) < F.col("__share")).select(key).distinct()
+    # The drawn keys are few by construction; broadcasting them leaves all texts where they are.
+    drawn = usable.join(F.broadcast(drawn), key)
 
     def start() -> Callable[[pa.RecordBatch], list[pa.Array]]:
         def packed(batch: pa.RecordBatch) -> list[pa.Array]:
