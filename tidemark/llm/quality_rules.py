@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.textbatch import FIRST_BYTES, PRINTED, Hasher, mixed, runs, sums, text_blocks, windows, with_text_columns
@@ -146,29 +147,30 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, max_rows: int = 3
         return shares
 
     sample = labelled_sample(documents.select("doc_id", "text"), labels, "quality", max_rows)
-    rows = with_text_columns(sample, "slots array<int>, shares array<float>", start, carry=["doc_id", "__target"]).toPandas().sort_values("doc_id", kind="stable")
-    targets = rows["__target"].to_numpy(np.float64)
-    weights = np.zeros(WORD_SLOTS + CHAR_SLOTS)
+    rows = with_text_columns(sample, "slots array<int>, shares array<float>", start, carry=["doc_id", "__target"]).toArrow().sort_by("doc_id").combine_chunks()
+    targets = rows["__target"].to_numpy().astype(np.float64)
+    weights = np.zeros(WORD_SLOTS + CHAR_SLOTS, np.float32)
     if len(set(targets)) < 2:
         share = (targets.sum() + 1) / (len(targets) + 2)
-        return LinearModel(weights.astype(np.float32), 0.0, 1.0, float(np.log(share / (1 - share))))
-    slots, shares = np.concatenate(rows["slots"].to_list()).astype(np.int64), np.concatenate(rows["shares"].to_list()).astype(np.float64)
-    row = np.repeat(np.arange(len(rows)), rows["slots"].str.len())
-    fitted = np.arange(len(rows)) % 4 != 3
+        return LinearModel(weights, 0.0, 1.0, float(np.log(share / (1 - share))))
+    # Flat arrays of small numbers: the sample has millions of entries, and the driver holds them all.
+    slots, shares = (pc.list_flatten(rows[name]).to_numpy() for name in ("slots", "shares"))
+    row = np.repeat(np.arange(len(targets), dtype=np.int32), pc.list_value_length(rows["slots"]).to_numpy())
+    fitted = np.arange(len(targets)) % 4 != 3
     # Both labels weigh the same, since bad documents are rare.
     weight = np.where(targets > 0, 0.5 / max(1, targets[fitted].sum()), 0.5 / max(1, (1 - targets[fitted]).sum())) * fitted
-    offset, squares, offset_squares = 0.0, np.full_like(weights, 1e-12), 1e-12
+    offset, squares, offset_squares = 0.0, np.full(len(weights), 1e-12), 1e-12
     for _ in range(steps):
-        margin = np.bincount(row, shares * weights[slots], len(rows)) + offset
+        margin = np.bincount(row, shares * weights[slots], len(targets)) + offset
         error = (sigmoid(margin) - targets) * weight
         gradient = np.bincount(slots, shares * error[row], len(weights)) + penalty * weights
         squares += gradient**2
         offset_squares += error.sum() ** 2
-        weights -= gradient / np.sqrt(squares)
+        weights -= (gradient / np.sqrt(squares)).astype(np.float32)
         offset -= 0.3 * error.sum() / np.sqrt(offset_squares)
-    margin = np.bincount(row, shares * weights[slots], len(rows)) + offset
+    margin = np.bincount(row, shares * weights[slots], len(targets)) + offset
     slope, shift = calibration(margin[~fitted], targets[~fitted])
-    return LinearModel(weights.astype(np.float32), offset, slope, shift)
+    return LinearModel(weights, offset, slope, shift)
 
 
 def apply_quality_rules(documents: DataFrame, model: LinearModel, carry: list[str] | None = None, keep_probability: float = KEEP_PROBABILITY) -> DataFrame:
