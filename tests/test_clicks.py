@@ -149,3 +149,24 @@ def test_approx_users_within_five_percent(spark):
     for r in got:
         m, u = exact[(r.hour, r.os_type)]
         assert r.messages == m and abs(r.approx_users - u) <= 0.05 * u
+
+
+def test_only_one_json_object_with_a_usable_time_is_accepted(spark):
+    """Made-up messages: text after the object, numbers as strings, and times no timestamp can hold."""
+    from tidemark.functions.clickjson import with_decoded_click
+
+    good = '{"uid":"u","event_time":"1709251200123","os_type":"PC","click_count":%s}'
+    cases = {
+        good % 3: 3,
+        good % '"1e3"': 1000,
+        good % "1e3": 1000,
+        good % '"7\\n"': None,
+        good % 3 + " garbage": None,
+        good % 3 + "}": None,
+        good % 3 + '{"a":1}': None,
+        good % 3 + ',"end"': None,
+        (good % 3).replace("1709251200123", "1709251200123000000"): None,
+    }
+    rows = spark.createDataFrame([(bytearray(text.encode()),) for text in cases], "value binary")
+    got = {bytes(r.value).decode(): r["_click"] for r in with_decoded_click(rows).collect()}
+    assert {text: click.click_count if click.ok else None for text, click in got.items()} == cases

@@ -26,8 +26,12 @@ def python_numeric(text):
 
 
 def python_whole(text):
-    if text is None or not WHOLE.fullmatch(text):
+    if text is None:
         return None
+    if not WHOLE.fullmatch(text):
+        # Any other spelling, such as 1e3, counts if its value is whole and fits.
+        value = float(text) if DECIMAL.fullmatch(text) else math.nan
+        return int(value) if -(2.0**63) <= value < 2.0**63 and value.is_integer() else None
     value = int(text.split(".")[0])
     return value if -(2**63) <= value < 2**63 else None
 

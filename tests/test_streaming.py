@@ -262,3 +262,16 @@ def test_archive_compaction_keeps_rows(spark, scratch_dir):
     archived = clickjobs.read_archive(store).drop("event_hour")
     events = _batch_events(messages)
     assert archived.exceptAll(events).count() == 0 and events.exceptAll(archived).count() == 0
+
+
+def test_closed_windows_survive_a_new_checkpoint(spark, scratch_dir):
+    """Batch numbers start again with a new checkpoint; new windows must still be kept, and old ones not repeated."""
+    from tidemark.streaming import stateful
+    from tidemark.streaming.store import VersionedStore
+
+    store = VersionedStore(spark, f"{scratch_dir}/windows")
+    rows = [f"(timestamp'2024-03-01 00:00:{i:02d}', timestamp'2024-03-01 00:00:{i + 10:02d}', 'PC', {i}L)" for i in (0, 5, 10)]
+    batch = lambda *values: spark.sql("select * from values " + ", ".join(values) + " as t(window_start, window_end, os_type, click_count)")
+    stateful.ClosedWindowsSink(store)(batch(*rows[:2]), 5)
+    stateful.ClosedWindowsSink(store)(batch(*rows[1:]), 0)
+    assert sorted(r.click_count for r in stateful.read_closed_windows(store).collect()) == [0, 5, 10]

@@ -1,7 +1,8 @@
 """Click-event JSON: decoding message values and encoding events.
 
 A valid value is one JSON object holding ``uid`` (a non-empty string),
-``event_time`` (epoch ms as a whole number, written as a number or a string),
+``event_time`` (epoch ms as a whole number that fits a timestamp, written as a
+number or a string),
 ``os_type`` (a string) and ``click_count`` (a whole number written as 7, 7.0
 or "7").  Other fields are ignored.
 
@@ -18,31 +19,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import whole_number
+from tidemark.functions.numeric import whole_double, whole_number
 from tidemark.functions.text import utf8_text
 
 CLICK_FIELDS = ["uid", "event_time", "os_type", "click_count"]
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_TYPES = ("DOUBLE", "FLOAT")
-_LONG_LIMIT = 9.2e18
+#: Event times, in ms, that a timestamp in microseconds can hold.
+_LAST_EVENT_TIME = (2**63 - 1) // 1000
 
 
 def _whole(field: Column, kind: Column) -> Column:
     """BIGINT value of a variant holding a whole number as a JSON number or a numeric
     string; null for anything else (fractions, booleans, objects, overflow)."""
-    as_double = F.try_variant_get(field, "$", "double")
-    from_float = F.when(
-        (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(_LONG_LIMIT)),
-        as_double.cast("bigint"),
-    )
     return (
         F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(field, "$", "bigint"))
         .when(
             kind.startswith("DECIMAL") | (kind == F.lit("STRING")),
             whole_number(F.try_variant_get(field, "$", "string")),
         )
-        .when(kind.isin(*_FLOAT_TYPES), from_float)
+        .when(kind.isin(*_FLOAT_TYPES), whole_double(F.try_variant_get(field, "$", "double")))
     )
 
 
@@ -56,7 +53,10 @@ def with_decoded_click(df: DataFrame, value: str = "value", name: str = "_click"
     broken JSON, non-objects and missing or mistyped fields; ``reason`` names the
     first rule a rejected message breaks (null when it is valid)."""
     keep = [F.col(c) for c in df.columns]
-    parsed = df.select(*keep, F.try_parse_json(utf8_text(F.col(value))).alias("_doc"))
+    # The parser ignores what follows the first value, so the text is wrapped in a list with an end mark.
+    listed = df.select(*keep, F.try_parse_json(F.concat(F.lit("["), utf8_text(F.col(value)), F.lit(',"end"]'))).alias("_list"))
+    alone = (F.try_variant_get("_list", "$[1]", "string") == F.lit("end")) & F.try_variant_get("_list", "$[2]", "variant").isNull()
+    parsed = listed.select(*keep, F.when(alone, F.try_variant_get("_list", "$[0]", "variant")).alias("_doc"))
     fields = parsed.select(
         *keep,
         F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False)).alias("_is_object"),
@@ -84,7 +84,7 @@ def with_decoded_click(df: DataFrame, value: str = "value", name: str = "_click"
         F.when(F.col(value).isNull(), F.lit("null value"))
         .when(~F.col("_is_object"), F.lit("not a JSON object"))
         .when(~F.coalesce(F.col("_uid") != F.lit(""), F.lit(False)), F.lit("bad uid"))
-        .when(F.col("_event_time").isNull(), F.lit("bad event_time"))
+        .when(~F.coalesce(F.col("_event_time").between(-_LAST_EVENT_TIME, _LAST_EVENT_TIME), F.lit(False)), F.lit("bad event_time"))
         .when(F.col("_os_type").isNull(), F.lit("bad os_type"))
         .when(F.col("_click_count").isNull(), F.lit("bad click_count"))
     )

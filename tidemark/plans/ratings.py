@@ -105,7 +105,7 @@ def top_rated_titles(ratings: DataFrame, films: DataFrame, k: int = 3) -> DataFr
         .groupBy("title")
         .agg(F.sum("stars").alias("stars"), F.sum("n").alias("n"))
     )
-    avg = (F.col("stars").cast("float") / F.col("n").cast("float")).cast("float")
+    avg = (F.col("stars") / F.col("n")).cast("float")
     scored = per_title.select(avg.alias("avg_rating"), "title")
     return top_k(scored, [F.desc("avg_rating"), F.asc("title")], k)
 

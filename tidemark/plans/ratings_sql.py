@@ -30,7 +30,7 @@ WITH per_title AS (
   FROM star_ratings s JOIN films f ON s.movie_id = f.movie_id
   GROUP BY f.title
   HAVING count(s.rating) > 0)
-SELECT CAST(CAST(stars AS FLOAT) / CAST(n AS FLOAT) AS FLOAT) AS avg_rating, title
+SELECT CAST(stars / n AS FLOAT) AS avg_rating, title
 FROM per_title
 ORDER BY avg_rating DESC, title ASC
 LIMIT 3

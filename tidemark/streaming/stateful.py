@@ -47,15 +47,18 @@ def stateful_window_sums(
 
 
 class ClosedWindowsSink:
-    """Appends each micro-batch's closed windows to a store, once per batch id."""
+    """Appends each micro-batch's closed windows to a store, each (os_type, window) once.
+
+    Windows are told apart by what they are, not by batch number, since batch
+    numbers start again with every new checkpoint."""
 
     def __init__(self, store: VersionedStore):
         self.store = store
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.store.meta().get("last_batch_id", -1) >= batch_id:
-            return
-        self.store.commit(append={"windows": batch}, meta={"last_batch_id": batch_id})
+        key = ["os_type", "window_start", "window_end"]
+        fresh = batch.join(read_closed_windows(self.store).select(*key), key, "left_anti").select(*batch.columns)
+        self.store.commit(append={"windows": fresh}, meta={"last_batch_id": batch_id})
 
 
 def read_closed_windows(store: VersionedStore) -> DataFrame:
