@@ -74,9 +74,10 @@ def resume_from_ledger(messages: DataFrame, ledger: DataFrame, group: str = DEFA
     content.
     """
     starts = saved_positions(ledger, group)
-    pending = distinct_messages(messages).join(starts, ["topic", "partition"], "left")
     keep = F.col("start").isNull() | (F.col("offset") >= F.col("start"))
-    return pending.where(keep).select("topic", "partition", "offset", "value", "timestamp")
+    # Copies share their position, so what is already read can go before they are sought.
+    pending = messages.join(starts, ["topic", "partition"], "left").where(keep)
+    return distinct_messages(pending).select("topic", "partition", "offset", "value", "timestamp")
 
 
 def partition_offset_summary(messages: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ do we pick a fresh local folder ourselves.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -51,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tidemark-checkpoints-")
     sc.setCheckpointDir(configured)
     # setCheckpointDir adds a per-application subfolder; use what Spark chose.
