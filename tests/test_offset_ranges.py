@@ -54,3 +54,12 @@ def test_ranges_before_cover_saved_positions(spark):
     )
     got = sorted((r.partition, r.offset) for r in ranges.unseen_messages(msgs, done).collect())
     assert got == [(0, o) for o in range(5, 8)] + [(1, o) for o in range(8)]
+
+
+def test_guard_does_not_grow_with_range_length(spark):
+    far = 10**12
+    done = spark.createDataFrame([("t", 0, 5, far)], ranges.RANGE_SCHEMA)
+    offsets = [0, 4, 5, 6, ranges.BUCKET_OFFSETS, far // 2, far - 1, far, far + 1]
+    msgs = spark.createDataFrame([("t", p, o) for p in (0, 1) for o in offsets], "topic string, partition int, offset bigint")
+    fresh = ranges.unseen_messages(msgs, done)
+    assert sorted((r.partition, r.offset) for r in fresh.collect()) == [(0, 0), (0, 4), (0, far + 1)] + [(1, o) for o in offsets]

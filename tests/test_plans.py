@@ -60,5 +60,6 @@ def test_replay_guard_broadcasts_small_range_table(spark, tiny):
     messages = spark.read.parquet(f"{tiny}/click_messages.parquet")
     done = ranges_of(messages.where("offset % 2 = 0"))
     plan = _plan(unseen_messages(messages, done))
-    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
-    assert "_bucket" in plan.split("BroadcastHashJoin", 1)[1].split("\n", 1)[0]
+    joins = [line for line in plan.splitlines() if "LeftAnti" in line]
+    assert len(joins) == 2 and all("BroadcastHashJoin" in line for line in joins)
+    assert any("_bucket" in line for line in joins)

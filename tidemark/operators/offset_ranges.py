@@ -71,23 +71,21 @@ def merge_ranges(*tables: DataFrame) -> DataFrame:
 def unseen_messages(messages: DataFrame, done: DataFrame) -> DataFrame:
     """Distinct messages whose offset lies in no range of ``done``.
 
-    Each range is listed once per offset bucket it covers and the anti join is
-    keyed by (topic, partition, bucket), so each message meets only the ranges
-    of its own bucket.  The range table is small (about one row per partition
-    and bucket), so Spark's size estimate broadcasts it; when it is not, the
-    bucket in the key spreads a busy partition over many tasks.
+    A range is listed under the offset buckets of its two ends, and messages meet
+    the ranges of their own bucket.  Buckets that a range covers whole are tested by
+    their bounds.  So the range table never grows with the length of a range; Spark
+    broadcasts it while its size estimate allows.
     """
     distinct = messages.dropDuplicates(MESSAGE_ID).withColumn("_bucket", _bucket(F.col("offset")))
-    buckets = F.sequence(_bucket(F.col("lo")), _bucket(F.col("hi")))
-    d = done.select(*_PARTITION, "lo", "hi", F.explode(buckets).alias("_bucket")).alias("_done")
-    inside = (
-        (F.col("_m.topic") == F.col("_done.topic"))
-        & (F.col("_m.partition") == F.col("_done.partition"))
-        & (F.col("_m._bucket") == F.col("_done._bucket"))
-        & (F.col("_m.offset") >= F.col("_done.lo"))
-        & (F.col("_m.offset") <= F.col("_done.hi"))
-    )
-    return distinct.alias("_m").join(d, inside, "left_anti").select("_m.*").drop("_bucket")
+    ends = done.select(*_PARTITION, "lo", "hi", _bucket(F.col("lo")).alias("_first"), _bucket(F.col("hi")).alias("_last"))
+    edges = ends.withColumn("_bucket", F.explode(F.array_distinct(F.array("_first", "_last")))).alias("_done")
+    whole = ends.where(F.col("_last") - F.col("_first") > 1).alias("_done")
+    same_partition = (F.col("_m.topic") == F.col("_done.topic")) & (F.col("_m.partition") == F.col("_done.partition"))
+    inside = F.col("_m.offset").between(F.col("_done.lo"), F.col("_done.hi"))
+    within = (F.col("_m._bucket") > F.col("_done._first")) & (F.col("_m._bucket") < F.col("_done._last"))
+    at_edge = same_partition & (F.col("_m._bucket") == F.col("_done._bucket")) & inside
+    fresh = distinct.alias("_m").join(edges, at_edge, "left_anti")
+    return fresh.alias("_m").join(whole, same_partition & within, "left_anti").select("_m.*").drop("_bucket")
 
 
 def ranges_before(positions: DataFrame) -> DataFrame:
