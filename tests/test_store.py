@@ -30,3 +30,20 @@ def test_empty_store_reads_empty_tables(spark, scratch_dir):
     store = VersionedStore(spark, f"{scratch_dir}/nothing-yet")
     assert store.version() == -1 and store.meta() == {}
     assert store.read("totals", SCHEMA).count() == 0
+
+
+def test_merging_rewrites_rows_once_per_level(spark, scratch_dir):
+    store = VersionedStore(spark, f"{scratch_dir}/store")
+    rewritten = []
+
+    def fold(rows):
+        rewritten.append(rows.count())
+        return rows
+
+    for step in range(13):
+        store.commit(append={"totals": spark.createDataFrame([(str(step), step)], SCHEMA)})
+        store.merge_parts("totals", 2, fold, SCHEMA)
+    # Three parts make one of the next level; merged parts are read again only with their equals.
+    assert rewritten == [3, 3, 3, 9, 3]
+    assert len(store.parts("totals")) == 3
+    assert sorted(r.click_count for r in store.read("totals", SCHEMA).collect()) == list(range(13))

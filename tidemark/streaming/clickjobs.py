@@ -106,8 +106,8 @@ class ClickSink:
 
     def compact(self) -> None:
         for name, (schema, keys) in self.additive_tables.items():
-            self.store.compact(name, schema, lambda df, keys=keys: fold_sum(df, keys), self.compact_after)
-        self.store.compact("rejects", REJECTS_SCHEMA, lambda df: df, self.compact_after)
+            self.store.merge_parts(name, self.compact_after, lambda df, keys=keys: fold_sum(df, keys), schema)
+        self.store.merge_parts("rejects", self.compact_after, schema=REJECTS_SCHEMA)
 
 
 def fold_sum(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -196,7 +196,6 @@ class PlatformWindowsSink(ClickSink):
     """
 
     additive_tables = {
-        "window_sums": (WINDOW_SUMS_SCHEMA, ["end_ms", "os_type"]),
         "platform_totals": (PLATFORM_TOTALS_SCHEMA, ["os_type"]),
         "list_rows": (LIST_ROWS_SCHEMA, ["os_type", "end_ms"]),
     }
@@ -246,6 +245,15 @@ class PlatformWindowsSink(ClickSink):
         meta = {"max_event_ms": max_event, "horizon_ms": horizon, "last_end_ms": last_end}
         return replace, append, meta
 
+    def compact(self) -> None:
+        super().compact()
+        if len(self.store.parts("window_sums")) > self.compact_after:
+            # Sums of closed windows are never read again; only open ones stay.
+            horizon = self.store.meta().get("horizon_ms")
+            sums = self.store.read("window_sums", WINDOW_SUMS_SCHEMA)
+            still_open = sums if horizon is None else sums.where(F.col("end_ms") > horizon)
+            self.store.commit(replace={"window_sums": fold_sum(still_open, ["end_ms", "os_type"])})
+
     def drain(self) -> None:
         """Close every window still open (the stream has ended)."""
         meta = self.store.meta()
@@ -303,8 +311,8 @@ class PlatformWindowsSink(ClickSink):
 class ClickArchiveSink(ClickSink):
     """Appends decoded events to a table partitioned by UTC date and hour of event time.
 
-    Every ``compact_after`` micro-batches' worth of parts is rewritten into one
-    folder, which merges small files and keeps the manifest short.
+    The parts of every ``compact_after`` micro-batches are merged into one, grouped
+    by date and hour, which merges small files and keeps the manifest short.
     """
 
     partition_by = {"archive": ["event_date", "hour_of_day"]}
@@ -313,8 +321,8 @@ class ClickArchiveSink(ClickSink):
         super().__init__(store, compact_after)
 
     def compact(self) -> None:
-        self.store.compact_partitioned("archive", self.partition_by["archive"], self.compact_after)
-        self.store.compact("rejects", REJECTS_SCHEMA, lambda df: df, self.compact_after)
+        self.store.merge_parts("archive", self.compact_after, partition_by=self.partition_by["archive"])
+        self.store.merge_parts("rejects", self.compact_after, schema=REJECTS_SCHEMA)
 
     def outputs(self, fresh: DataFrame) -> tuple[dict, dict, dict]:
         hour_ms = truncate_ms(F.col("event_time"), MS_PER_HOUR)

@@ -53,9 +53,9 @@ class EndpointCountsSink:
         finally:
             fresh.unpersist()
         self.after_commit(batch_id)
-        self.store.compact("counts", COUNTS_SCHEMA, lambda df: fold_sum(df, ["endpoint"]), self.compact_after)
-        self.store.compact("files", FILES_SCHEMA, lambda df: df.distinct(), self.compact_after)
-        self.store.compact("rejects", LINE_REJECTS_SCHEMA, lambda df: df, self.compact_after)
+        self.store.merge_parts("counts", self.compact_after, lambda df: fold_sum(df, ["endpoint"]), COUNTS_SCHEMA)
+        self.store.merge_parts("files", self.compact_after, lambda df: df.distinct(), FILES_SCHEMA)
+        self.store.merge_parts("rejects", self.compact_after, schema=LINE_REJECTS_SCHEMA)
 
     def after_commit(self, batch_id: int) -> None:
         """Runs after a batch's version is published."""

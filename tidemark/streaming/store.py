@@ -10,8 +10,8 @@ folders of failed attempts stay unreferenced.
 
 Tables are either *replaced* (the manifest lists only the new folder) or
 *appended* (the new folder joins the existing list).  Appended tables hold
-additive rows (deltas) that readers fold; ``compact`` folds them into a single
-folder so reads stay cheap as a stream runs for a long time.
+additive rows (deltas) that readers fold; ``merge_parts`` folds the newest of them
+into one folder, so reads stay cheap as a stream runs for a long time.
 
 The store assumes one writer at a time (one streaming query per root).  File
 operations go through Hadoop's FileSystem API, so the root may be on any
@@ -143,10 +143,10 @@ class VersionedStore:
     def read_partitioned(self, name: str) -> DataFrame | None:
         """All rows of a table written with ``partition_by``, partition columns included."""
         parts = self.parts(name)
-        if not parts:
-            return None
-        base = f"{self.root}/data/{name}"
-        return self.spark.read.option("basePath", base).parquet(*parts).drop("version")
+        return self._partitioned(name, parts) if parts else None
+
+    def _partitioned(self, name: str, parts: list[str]) -> DataFrame:
+        return self.spark.read.option("basePath", f"{self.root}/data/{name}").parquet(*parts).drop("version")
 
     # ----------------------------------------------------------------- writes
 
@@ -156,16 +156,20 @@ class VersionedStore:
         append: dict[str, DataFrame] | None = None,
         meta: dict | None = None,
         partition_by: dict[str, list[str]] | None = None,
+        merged: dict[str, list[str]] | None = None,
     ) -> int:
         """Write the given tables as the next version and publish it; returns the version.
 
+        ``merged`` names, per appended table, older parts that the new one stands in for.
+
         The version's tables are written by concurrent Spark jobs (they are
         independent), and the manifest is published only after all succeed.
         """
         previous = self.latest() or {"version": -1, "tables": {}, "meta": {}}
         version = previous["version"] + 1
         tables = {name: list(paths) for name, paths in previous["tables"].items()}
-        partition_by = partition_by or {}
+        levels = dict(previous.get("levels", {}))
+        partition_by, merged = partition_by or {}, merged or {}
         writes = []
         # Each attempt writes into folders of its own, so a retried commit never
         # touches what a failed one left behind; only the manifest decides.
@@ -180,7 +184,11 @@ class VersionedStore:
                 else:
                     path = f"{self.root}/data/{name}/version-{version:012d}-{attempt}"
                 writes.append((writer, path))
-                tables[name] = [path] if mode == "replace" else tables.get(name, []) + [path]
+                gone = tables.get(name, []) if mode == "replace" else merged.get(name, [])
+                if name in merged:
+                    levels[path] = 1 + levels.get(gone[-1], 0)
+                levels = {part: level for part, level in levels.items() if part not in gone}
+                tables[name] = [part for part in tables.get(name, []) if part not in gone] + [path]
         if writes:
             with ThreadPoolExecutor(max_workers=min(len(writes), 8)) as pool:
                 for future in [pool.submit(writer.parquet, path) for writer, path in writes]:
@@ -188,20 +196,38 @@ class VersionedStore:
         manifest = {
             "version": version,
             "tables": tables,
+            "levels": levels,
             "meta": {**previous["meta"], **(meta or {})},
         }
         self._write_atomically(self._manifest_path(version), json.dumps(manifest))
         self._known = version
         return version
 
-    def compact(self, name: str, schema: str, fold: Callable[[DataFrame], DataFrame], max_parts: int) -> None:
-        """Fold an appended table into one folder once it has more than ``max_parts`` parts."""
-        if len(self.parts(name)) > max_parts:
-            self.commit(replace={name: fold(self.read(name, schema))})
-
-    def compact_partitioned(self, name: str, partition_by: list[str], max_parts: int) -> None:
-        """Rewrite an append-only partitioned table into one folder once it has more
-        than ``max_parts`` parts (merging the small files of many micro-batches)."""
-        if len(self.parts(name)) > max_parts:
-            rows = self.read_partitioned(name)
-            self.commit(replace={name: rows}, partition_by={name: partition_by})
+    def merge_parts(
+        self,
+        name: str,
+        max_parts: int,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        schema: str | None = None,
+        partition_by: list[str] | None = None,
+    ) -> None:
+        """Merge the newest parts of an appended table once there are more than ``max_parts``.
+
+        Parts form levels: what commits append is level 0, and merging parts of one
+        level gives a part of the next.  Only parts of the same level are merged, so a
+        row is rewritten once per level however long the stream runs.
+        """
+        while True:
+            manifest = self.latest() or {"tables": {}}
+            levels = manifest.get("levels", {})
+            parts = manifest["tables"].get(name, [])
+            level = levels.get(parts[-1], 0) if parts else 0
+            newest = [part for part in parts if levels.get(part, 0) == level]
+            if len(newest) <= max_parts:
+                return
+            if partition_by:
+                rows = self._partitioned(name, newest).hint("rebalance", *partition_by)
+            else:
+                rows = self.spark.read.schema(schema).parquet(*newest)
+            by = {name: partition_by} if partition_by else None
+            self.commit(append={name: fold(rows)}, partition_by=by, merged={name: newest})
