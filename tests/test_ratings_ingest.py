@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tidemark.operators.quarantine import accepted_rows
 from tidemark.plans import ratings
 
 # Made-up lines: one well-formed row per file plus malformed ones.
@@ -31,7 +30,7 @@ def test_ingest_routes_malformed_lines(spark, scratch_dir):
     assert rejects == {3: "3::10::2", 4: "4::x::3::3", 5: "5::11::3::", 7: "6::12::4::7::9"}
     user_rejects = sorted(r.line_number for r in spark.read.parquet(f"{out}/rejects/users").collect())
     assert user_rejects == [3, 4]
-    movies_rows = accepted_rows(spark.read.parquet(f"{out}/movies")).select("movie_id", "title", "genres")
+    movies_rows = spark.read.parquet(f"{out}/movies")
     assert sorted(tuple(r) for r in movies_rows.collect()) == [(10, "Twin (1990)", "Drama"), (12, '"Q": Café, Le (1984)', None)]
 
 
@@ -49,7 +48,7 @@ def test_round_trip_of_sample_tables(spark, scratch_dir, tiny):
     got = ratings.ingest_ratings(spark, paths["raters"], paths["films"], paths["star_ratings"], out)
     original = spark.read.parquet(f"{tiny}/star_ratings.parquet")
     assert got.exceptAll(original).count() == 0 and original.exceptAll(got).count() == 0
-    users = accepted_rows(spark.read.parquet(f"{out}/users")).drop("value", "file", "block", "row_id")
+    users = spark.read.parquet(f"{out}/users")
     raters = spark.read.parquet(f"{tiny}/raters.parquet")
     assert users.exceptAll(raters).count() == 0 and raters.exceptAll(users).count() == 0
     assert spark.read.parquet(f"{out}/rejects/ratings").count() == 0
@@ -96,8 +95,8 @@ def test_small_catalogue_end_to_end(spark, scratch_dir):
         _write(scratch_dir, "ratings", C1_RATINGS),
         out,
     )
-    users = accepted_rows(spark.read.parquet(f"{out}/users")).select("user_id", "gender", "age", "occupation", "zip_code")
-    movies = accepted_rows(spark.read.parquet(f"{out}/movies")).select("movie_id", "title", "genres")
+    users = spark.read.parquet(f"{out}/users")
+    movies = spark.read.parquet(f"{out}/movies")
     audience = {(r.gender, r.age): r.views for r in ratings.audience_by_demographic(rates, users, 10).collect()}
     assert audience == {("F", 25): 1, ("M", 25): 1, ("M", 18): 1}
     popular = [tuple(r) for r in ratings.popular_in_cohort(rates, users, movies).collect()]

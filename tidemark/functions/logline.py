@@ -57,9 +57,18 @@ def line_matches(line: Column, grammar: str = "strict") -> Column:
     return F.coalesce(line.rlike(grammar_pattern(grammar)), F.lit(False))
 
 
+def line_parts(line: Column, grammar: str = "strict") -> Column:
+    """The nine texts of a line that ``line_matches``, the date-time last; meaningless otherwise."""
+    return F.split(F.regexp_replace(line, grammar_pattern(grammar), _REORDERED), " ", 9)
+
+
 def parsed_fields(line: Column, grammar: str = "strict") -> list[Column]:
     """The nine typed fields of a line that ``line_matches``; meaningless otherwise."""
-    parts = F.split(F.regexp_replace(line, grammar_pattern(grammar), _REORDERED), " ", 9)
+    return typed_fields(line_parts(line, grammar))
+
+
+def typed_fields(parts: Column) -> list[Column]:
+    """The nine typed fields of ``line_parts``; all null where that is null."""
     size = parts.getItem(7)
     return [
         parts.getItem(0).alias("ip_address"),

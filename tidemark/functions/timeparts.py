@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
+#: Days from 1970-01-01 to 0001-01-01 and to 9999-12-31.
+_FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
 
 
 def _epoch_date() -> Column:
@@ -26,9 +28,10 @@ def truncate_ms(epoch_ms: Column, step_ms: int) -> Column:
 
 
 def local_date(epoch_ms: Column, offset_minutes: int) -> Column:
-    """Calendar date of an instant at a fixed UTC offset."""
-    days = F.floor((epoch_ms + F.lit(offset_minutes * MS_PER_MINUTE)) / F.lit(MS_PER_DAY))
-    return F.date_add(_epoch_date(), days.cast("int"))
+    """Calendar date of an instant at a fixed UTC offset; null outside the years 1 to 9999."""
+    near = F.when(epoch_ms.between(-(10**15), 10**15), epoch_ms)
+    days = F.floor((near + F.lit(offset_minutes * MS_PER_MINUTE)) / F.lit(MS_PER_DAY))
+    return F.when(days.between(_FIRST_DAY, _LAST_DAY), F.date_add(_epoch_date(), days.cast("int")))
 
 
 def seconds_to_month(epoch_seconds: Column) -> Column:

@@ -26,10 +26,11 @@ from math import gcd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.clickjson import encoded_click, with_decoded_click
+from tidemark.functions.clickjson import CLICK_FIELDS, encoded_click, with_decoded_click
 from tidemark.functions.timeparts import MS_PER_HOUR, MS_PER_MINUTE, truncate_ms
-from tidemark.operators.quarantine import check_on_error, fail_on
+from tidemark.operators.quarantine import check_on_error, fail_on, kept
 from tidemark.operators.ranking import top_k
+from tidemark.session import scratch_path
 from tidemark.sources.tables import Tables
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -95,6 +96,22 @@ def valid_messages(messages: DataFrame, on_error: str = "reject") -> DataFrame:
     return decode_clicks(distinct_messages(messages), on_error)
 
 
+def load_click_messages(messages: DataFrame, events_path: str, rejects_path: str) -> tuple[DataFrame, DataFrame]:
+    """Fill the events table and the rejects table from one pass over the messages.
+
+    Every distinct message lands in one of them: decoded as by ``decode_clicks``, or
+    as (topic, partition, offset, value, timestamp, reason).  Returns both tables.
+    """
+    spark = messages.sparkSession
+    with kept(tag_messages(distinct_messages(messages))) as tagged:
+        fields = [F.col(f"_click.{name}").alias(name) for name in CLICK_FIELDS]
+        events = tagged.where("_click.ok").select(*fields, *MESSAGE_ID, "timestamp")
+        events.write.mode("errorifexists").parquet(events_path)
+        rejects = tagged.where("not _click.ok").select(*MESSAGE_ID, "value", "timestamp", F.col("_click.reason").alias("reason"))
+        rejects.write.mode("errorifexists").parquet(rejects_path)
+    return spark.read.schema(events.schema).parquet(events_path), spark.read.schema(rejects.schema).parquet(rejects_path)
+
+
 def publish_clicks(events: DataFrame) -> DataFrame:
     """Keyless JSON messages (key, value) for a topic or a folder, one per event."""
     value = encoded_click(F.col("uid"), F.col("event_time"), F.col("os_type"), F.col("click_count"))
@@ -294,12 +311,26 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return valid_messages(Tables(spark, folder).click_messages)
 
 
+def _loaded(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    tables = scratch_path(spark, "click-messages")
+    return load_click_messages(Tables(spark, folder).click_messages, f"{tables}/events", f"{tables}/rejects")
+
+
 def click_message_decode_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _events(spark, folder)
+    """The events table, after loading it and the rejects."""
+    return _loaded(spark, folder)[0]
+
+
+def click_messages_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejects table, after loading it and the events."""
+    return _loaded(spark, folder)[1]
 
 
 def click_publish_job(spark: SparkSession, folder: str) -> DataFrame:
-    return publish_clicks(_events(spark, folder))
+    """The messages as they landed in a folder."""
+    path = scratch_path(spark, "published-clicks")
+    write_published(_events(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 def click_batch_sums_job(spark: SparkSession, folder: str) -> DataFrame:

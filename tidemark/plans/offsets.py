@@ -26,6 +26,7 @@ from tidemark.plans.clicks import (
     user_running_totals,
     valid_messages,
 )
+from tidemark.session import scratch_path
 from tidemark.sources.tables import Tables
 from tidemark.streaming.store import VersionedStore
 
@@ -147,6 +148,18 @@ def additive_upsert_totals(messages: DataFrame, totals: DataFrame) -> DataFrame:
     return merge_totals(prior_totals(totals), deltas)
 
 
+def lost_click_audit(messages: DataFrame, ledger: DataFrame, totals: DataFrame, group: str = DEFAULT_GROUP) -> DataFrame:
+    """Users whose stored total is below their clicks in what ``group`` has read, a
+    sign of lost updates.  Higher totals are fine: a topic drops old messages."""
+    read = messages.join(saved_positions(ledger, group), ["topic", "partition"]).where(F.col("offset") < F.col("start"))
+    processed = user_running_totals(valid_messages(read.select(*messages.columns))).select(
+        "uid", F.col("click_count").alias("processed")
+    )
+    stored = prior_totals(totals).withColumnRenamed("click_count", "stored")
+    both = processed.join(stored, "uid", "left").select("uid", F.coalesce("stored", F.lit(0)).cast("bigint").alias("stored"), "processed")
+    return both.where(F.col("processed") > F.col("stored")).withColumn("lost", F.col("processed") - F.col("stored"))
+
+
 def publish_merged_totals(spark: SparkSession, messages: DataFrame, store_root: str) -> DataFrame:
     """Add the clicks of ``messages`` into the totals held in a store and publish
     the merged table as one new version: readers see the old or the new totals,
@@ -167,8 +180,11 @@ def seed_totals(spark: SparkSession, totals: DataFrame, store_root: str) -> None
 
 
 def offset_ledger_update_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The advanced ledger, after writing it."""
     t = Tables(spark, folder)
-    return update_ledger(t.offset_ledger, t.click_messages)
+    path = scratch_path(spark, "offset-ledger")
+    write_ledger(update_ledger(t.offset_ledger, t.click_messages), path)
+    return spark.read.parquet(path)
 
 
 def resume_from_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,5 +197,13 @@ def partition_offset_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def additive_upsert_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged totals, after publishing them in one commit."""
+    t = Tables(spark, folder)
+    store = scratch_path(spark, "click-totals")
+    seed_totals(spark, t.click_totals, store)
+    return publish_merged_totals(spark, t.click_messages, store)
+
+
+def lost_click_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return additive_upsert_totals(t.click_messages, t.click_totals)
+    return lost_click_audit(t.click_messages, t.offset_ledger, t.click_totals)

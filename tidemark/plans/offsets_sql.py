@@ -58,3 +58,21 @@ prior AS (
 SELECT coalesce(p.uid, d.uid) AS uid, (coalesce(p.total, 0) + coalesce(d.delta, 0))::BIGINT AS click_count
 FROM prior p FULL OUTER JOIN deltas d ON p.uid = d.uid
 """
+
+LOST_CLICK_AUDIT_SQL = f"""
+WITH {VALID_MESSAGES},
+starts AS (
+  SELECT topic, "partition", max(until_offset) AS start
+  FROM offset_ledger WHERE group_id = 'click-totals' GROUP BY topic, "partition"),
+sums AS (
+  SELECT uid, sum(click_count)::BIGINT AS processed
+  FROM events e JOIN starts s ON e.topic = s.topic AND e."partition" = s."partition" AND e."offset" < s.start
+  GROUP BY uid),
+prior AS (
+  SELECT uid, max(CASE WHEN regexp_matches(click_count, '^[+-]?[0-9]+(\\.0*)?$')
+                       THEN TRY_CAST(regexp_extract(click_count, '^([+-]?[0-9]+)', 1) AS BIGINT) END) AS total
+  FROM click_totals WHERE uid IS NOT NULL GROUP BY uid)
+SELECT s.uid, coalesce(p.total, 0)::BIGINT AS stored, processed, (processed - coalesce(p.total, 0))::BIGINT AS lost
+FROM sums s LEFT JOIN prior p ON s.uid = p.uid
+WHERE processed > coalesce(p.total, 0)
+"""

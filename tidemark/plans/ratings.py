@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timeparts import seconds_to_month
 from tidemark.operators.ranking import top_k, top_k_per_group
+from tidemark.session import scratch_path
 from tidemark.sources.delimited import ingest_delimited
 from tidemark.sources.tables import Tables
 
@@ -335,7 +336,7 @@ def ingest_ratings(
 ) -> DataFrame:
     """Load the users, movies and ratings files into typed tables and return ratings.
 
-    Typed tables land in ``<out_folder>/<name>/accepted=true``; malformed lines
+    Typed tables land in ``<out_folder>/<name>``; malformed lines
     (wrong field count, or a missing or non-whole-number id or time) land in
     ``<out_folder>/rejects/<name>`` with their file and line number.
     """
@@ -419,7 +420,10 @@ def orphan_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_rating_per_pair_job(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_rating_per_pair(Tables(spark, folder).star_ratings)
+    """The deduplicated table, after writing it."""
+    path = scratch_path(spark, "latest-ratings")
+    write_latest_ratings(Tables(spark, folder).star_ratings, path)
+    return spark.read.parquet(path)
 
 
 def approx_distinct_raters_per_movie_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.numeric import numeric_value, signed_digits
 from tidemark.functions.text import utf8_text
 from tidemark.functions.timeparts import local_date, parse_offset, trailing_bounds
-from tidemark.operators.quarantine import check_on_error, fail_on
+from tidemark.operators.quarantine import check_on_error, fail_on, kept
+from tidemark.session import scratch_path
 from tidemark.sources.tables import Tables
 
 SENSOR_FAMILY = "info"
@@ -147,6 +148,40 @@ def write_readings(
     return stored
 
 
+def load_readings(
+    cells: DataFrame,
+    readings_path: str,
+    quarantine_path: str,
+    view_name: str | None = "sensors",
+    offset: str = STORAGE_OFFSET,
+    family: str = SENSOR_FAMILY,
+) -> tuple[DataFrame, DataFrame]:
+    """Fill the readings table and the quarantine from one pass over the cells.
+
+    Readings are stored as by ``write_readings``.  The quarantine holds every
+    newest cell (row_key, qualifier, value, version) of the row keys whose Time is
+    missing or bad, so that they can be repaired and loaded again.  Returns both
+    stored tables.
+    """
+    spark = cells.sparkSession
+    pick = lambda qualifier: utf8_text(F.max(F.when(F.col("qualifier") == F.lit(qualifier), F.col("value"))))
+    per_key = latest_cells(cells, family).groupBy("row_key").agg(
+        *[pick(q).alias(c) for q, c in METRIC_QUALIFIERS],
+        signed_digits(pick(TIME_QUALIFIER)).alias("time"),
+        F.collect_list(F.struct("qualifier", "value", "version")).alias("_cells"),
+    )
+    with kept(per_key.withColumn("_cells", F.when(F.col("time").isNull(), F.col("_cells")))) as rows:
+        good = rows.where(F.col("time").isNotNull()).select(*READING_COLUMNS)
+        dated = good.withColumn("day", local_date(F.col("time"), parse_offset(offset)))
+        dated.write.mode("errorifexists").partitionBy("day").parquet(readings_path)
+        bad = rows.where(F.col("time").isNull()).select("row_key", F.inline("_cells"))
+        bad.write.mode("errorifexists").parquet(quarantine_path)
+    stored = spark.read.schema(dated.schema).parquet(readings_path)
+    if view_name:
+        stored.createOrReplaceTempView(view_name)
+    return stored, spark.read.schema(bad.schema).parquet(quarantine_path)
+
+
 def in_time_range(rows: DataFrame, start_ms: int, end_ms: int, offset: str = STORAGE_OFFSET) -> DataFrame:
     """Rows with ``start_ms < time < end_ms``; on a stored, date-partitioned table
     the matching ``day`` bound prunes partitions before any file is opened."""
@@ -331,6 +366,39 @@ def sensor_temperature_outliers(rows: DataFrame, sigmas: float = 3.0) -> DataFra
     )
 
 
+# -------------------------------------------------------------------------- devices
+
+
+def device_of(row_key: Column, prefix_length: int) -> Column:
+    """The device that a row key begins with, as text."""
+    return F.substring(row_key, 1, prefix_length)
+
+
+def sensor_device_activity(rows: DataFrame, prefix_length: int = 7, offset: str = STORAGE_OFFSET) -> DataFrame:
+    """Readings per device and day, and how many times the mean device of that day they are."""
+    day = local_date(F.col("time"), parse_offset(offset))
+    counts = rows.groupBy(device_of(F.col("row_key"), prefix_length).alias("device"), day.alias("day")).agg(
+        F.count("*").alias("readings")
+    )
+    means = counts.groupBy(F.col("day").alias("_day")).agg(F.avg("readings").alias("_mean"))
+    return counts.join(means, F.col("day").eqNullSafe(F.col("_day"))).select(
+        "device", "day", "readings", (F.col("readings") / F.col("_mean")).alias("times_day_mean")
+    )
+
+
+def sensor_device_status(rows: DataFrame, prefix_length: int = 7) -> DataFrame:
+    """Per device, the time of its last reading and the last known text of each metric.
+
+    The newest reading that has the metric counts; of readings at the same time,
+    the one with the smallest row key."""
+    # Inverted bits order times from newest to oldest, the smallest BIGINT included.
+    order = F.struct(F.bitwise_not(F.col("time")), F.col("row_key"))
+    newest = [F.min_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in METRIC_COLUMNS]
+    return rows.groupBy(device_of(F.col("row_key"), prefix_length).alias("device")).agg(
+        F.max("time").alias("last_time"), *newest
+    )
+
+
 # ------------------------------------------------------------------ table-level jobs
 
 
@@ -346,8 +414,27 @@ def sensor_cell_versions_job(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_cell_versions(_cells(spark, folder))
 
 
+def _loaded(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    store = scratch_path(spark, "sensor-store")
+    return load_readings(_cells(spark, folder), f"{store}/readings", f"{store}/quarantine")
+
+
 def sensor_readings_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
-    return readings(_cells(spark, folder))
+    """The readings table, after loading it and the quarantine."""
+    return _loaded(spark, folder)[0].select(*READING_COLUMNS)
+
+
+def sensor_store_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine, after loading it and the readings table."""
+    return _loaded(spark, folder)[1]
+
+
+def sensor_device_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sensor_device_activity(readings(_cells(spark, folder), []))
+
+
+def sensor_device_status_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sensor_device_status(readings(_cells(spark, folder)))
 
 
 def sensor_mean_temperature_job(spark: SparkSession, folder: str) -> DataFrame:

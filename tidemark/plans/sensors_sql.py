@@ -122,3 +122,19 @@ SENSOR_STATE_SHARES_SQL = f"WITH {READINGS}\n" + "\nUNION ALL\n".join(
     f"FROM readings r LEFT JOIN newest p ON p.row_key = r.row_key AND p.qualifier = '{_STATE_QUALIFIERS[c]}'"
     for c in STATE_COLUMNS
 )
+
+SENSOR_STORE_LOAD_SQL = f"""
+WITH {READINGS}
+SELECT row_key, qualifier, arg_max(value, version) AS value, max(version) AS version
+FROM device_cells WHERE family = 'info' AND row_key NOT IN (SELECT row_key FROM readings)
+GROUP BY row_key, qualifier
+"""
+
+SENSOR_DEVICE_ACTIVITY_SQL = f"""
+WITH {READINGS},
+counts AS (
+  SELECT substr(row_key, 1, 7) AS device,
+         (DATE '1970-01-01' + floor((time + 28800000) / 86400000)::INTEGER)::DATE AS day, count(*)::BIGINT AS readings
+  FROM readings GROUP BY ALL)
+SELECT device, day, readings, readings / avg(readings) OVER (PARTITION BY day) AS times_day_mean FROM counts
+"""

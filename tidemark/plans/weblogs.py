@@ -11,10 +11,10 @@ traffic) is collapsed map-side and never concentrates raw lines in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.logline import line_matches, parsed_fields, reject_reason, request_instant
+from tidemark.functions.logline import line_matches, line_parts, parsed_fields, reject_reason, request_instant, typed_fields
 from tidemark.operators.quarantine import (
     accepted_rows,
     check_on_error,
@@ -23,6 +23,7 @@ from tidemark.operators.quarantine import (
     write_routed,
 )
 from tidemark.operators.ranking import top_k
+from tidemark.session import scratch_path
 from tidemark.sources.tables import Tables
 from tidemark.sources.textlines import read_lines
 
@@ -65,25 +66,37 @@ def ingest_access_log(
     on_error: str = "reject",
     view_name: str | None = "logs",
 ) -> DataFrame:
-    """Read a text log, write parsed rows and rejected lines in one pass, and
-    register the parsed table as a SQL view.
+    """``ingest_log_lines`` for a text log: one file, or a folder of files."""
+    return ingest_log_lines(read_lines(spark, lines_path), out_path, grammar, on_error, view_name)
+
+
+def ingest_log_lines(
+    lines: DataFrame,
+    out_path: str,
+    grammar: str = "strict",
+    on_error: str = "reject",
+    view_name: str | None = "logs",
+) -> DataFrame:
+    """Write parsed rows and rejected lines in one pass, and register the parsed
+    table as a SQL view.
 
     Parsed rows land in ``<out_path>/accepted=true`` and rejected lines (column
     ``value``) in ``<out_path>/accepted=false``.  Returns the parsed table.
     """
     check_on_error(on_error)
-    lines = read_lines(spark, lines_path)
     ok = line_matches(F.col("value"), grammar)
     if on_error == "fail":
         lines = fail_on(lines, ~ok, F.concat(F.lit("access-log line does not parse: "), F.col("value")))
-    fields = parsed_fields(F.col("value"), grammar)
-    tagged = lines.select(
-        *[F.when(ok, field).alias(name) for field, name in zip(fields, LOG_COLUMNS)],
-        F.when(~ok, F.col("value")).alias("value"),
-        ok.alias("accepted"),
+    # The line is matched and split in a step of its own, so that no field repeats it.
+    split = lines.select("value", ok.alias("accepted")).select(
+        "value", "accepted", F.when(F.col("accepted"), line_parts(F.col("value"), grammar)).alias("_parts")
+    )
+    tagged = split.select(
+        *typed_fields(F.col("_parts")), F.when(~F.col("accepted"), F.col("value")).alias("value"), "accepted"
     )
     write_routed(tagged, out_path)
-    parsed = accepted_rows(spark.read.parquet(out_path)).select(*LOG_COLUMNS)
+    written = lines.sparkSession.read.schema(tagged.schema).parquet(out_path)
+    parsed = accepted_rows(written).select(*LOG_COLUMNS)
     if view_name:
         parsed.createOrReplaceTempView(view_name)
     return parsed
@@ -182,6 +195,49 @@ def content_size_quantiles(logs: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
+def _joined_visits(parts: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Join parts of visits, in order of time within ``keys``, unless more than the gap lies between them."""
+    order = Window.partitionBy(*keys).orderBy("first")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(order) > gap_seconds, F.lit(True))
+    numbered = parts.withColumn("_opens", opens.cast("int")).withColumn("_visit", F.sum("_opens").over(order))
+    return numbered.groupBy(*keys, "_visit").agg(
+        F.min_by("landing_endpoint", "first").alias("landing_endpoint"),
+        F.max_by("exit_endpoint", "last").alias("exit_endpoint"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("requests").alias("requests"),
+        F.sum("bytes").alias("bytes"),
+    )
+
+
+def client_visits(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits per client address: a visit ends when no request follows within the gap.
+
+    Requests are summed per address and second, joined to visits within each day,
+    and only the visits of a day are joined across days.  So an address with much
+    of the traffic is spread over its days, and its last step sees visits only.
+    """
+    at = F.unix_seconds(request_instant(F.col("date_time")))
+    seconds = (
+        logs.select("ip_address", at.alias("first"), "endpoint", "content_size")
+        .where(F.col("first").isNotNull())
+        .groupBy("ip_address", "first")
+        .agg(F.count("*").alias("requests"), F.sum("content_size").alias("bytes"), F.min("endpoint").alias("landing_endpoint"))
+        .withColumns({"last": F.col("first"), "exit_endpoint": F.col("landing_endpoint"), "_day": F.floor(F.col("first") / 86_400)})
+    )
+    gap = gap_minutes * 60
+    visits = _joined_visits(_joined_visits(seconds, ["ip_address", "_day"], gap), ["ip_address"], gap)
+    return visits.select(
+        "ip_address",
+        F.timestamp_seconds("first").alias("visit_start"),
+        F.timestamp_seconds("last").alias("visit_end"),
+        "requests",
+        "bytes",
+        "landing_endpoint",
+        "exit_endpoint",
+    )
+
+
 # SQL forms of the classic reports, run over the ``logs`` view that
 # ``ingest_access_log`` registers.  They give the same rows as the DataFrame forms.
 LOGS_VIEW_REPORTS = {
@@ -214,8 +270,8 @@ def run_logs_report(spark: SparkSession, logs: DataFrame, name: str, view_name:
 # ------------------------------------------------------------------ table-level jobs
 
 
-def _logs(spark: SparkSession, folder: str, grammar: str = "strict") -> DataFrame:
-    return parse_access_log(Tables(spark, folder).access_lines, grammar)
+def _logs(spark: SparkSession, folder: str) -> DataFrame:
+    return parse_access_log(Tables(spark, folder).access_lines)
 
 
 def log_reject_reasons_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,11 +279,12 @@ def log_reject_reasons_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def access_log_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _logs(spark, folder, "strict")
+    return ingest_log_lines(Tables(spark, folder).access_lines, scratch_path(spark, "access-log"))
 
 
 def access_log_ingest_common_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _logs(spark, folder, "common")
+    lines = Tables(spark, folder).access_lines
+    return ingest_log_lines(lines, scratch_path(spark, "access-log"), "common", view_name="common_logs")
 
 
 def content_size_stats_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,3 +317,7 @@ def approx_distinct_clients_per_endpoint_job(spark: SparkSession, folder: str) -
 
 def content_size_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return content_size_quantiles(_logs(spark, folder))
+
+
+def client_visits_job(spark: SparkSession, folder: str) -> DataFrame:
+    return client_visits(_logs(spark, folder))

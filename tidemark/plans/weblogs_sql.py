@@ -67,6 +67,24 @@ FROM timed WHERE ts IS NOT NULL
 GROUP BY hour
 """
 
+CLIENT_VISITS_SQL = f"""
+WITH {PARSED_LOGS},
+timed AS (
+  SELECT *, timezone('UTC', try_strptime(regexp_replace(date_time, '\\s+', ' ', 'g'), '%d/%b/%Y:%H:%M:%S %z')) AS ts
+  FROM logs),
+marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY ip_address ORDER BY ts) > INTERVAL 30 MINUTE, true)::INT AS opens
+  FROM timed WHERE ts IS NOT NULL),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY ip_address ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM marked),
+bounded AS (
+  SELECT *, min(ts) OVER (PARTITION BY ip_address, visit) AS first, max(ts) OVER (PARTITION BY ip_address, visit) AS last
+  FROM numbered)
+SELECT ip_address, first AS visit_start, last AS visit_end, count(*)::BIGINT AS requests, sum(content_size)::BIGINT AS bytes,
+       min(endpoint) FILTER (WHERE ts = first) AS landing_endpoint, min(endpoint) FILTER (WHERE ts = last) AS exit_endpoint
+FROM bounded GROUP BY ip_address, visit, first, last
+"""
+
 ENDPOINT_ERROR_RATES_SQL = f"""
 WITH {PARSED_LOGS}
 SELECT endpoint, count(*)::BIGINT AS requests,

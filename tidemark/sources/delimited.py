@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.quarantine import accepted_rows, check_on_error, fail_on, rejected_rows, write_routed
+from tidemark.operators.quarantine import check_on_error, fail_on, kept
 
 _INTEGRAL = {"int", "bigint", "smallint", "tinyint"}
 _WHOLE = r"^[+-]?[0-9]+$"
@@ -90,12 +90,9 @@ def ingest_delimited(
     """Read delimited files once, write the typed table and the rejects, and return
     the typed table.
 
-    The input is read in a single pass: every line is tagged with its split
-    position and routed by its ``accepted`` flag into ``<table_path>/accepted=true``
-    (the typed table) or ``accepted=false``.  Rejected lines then get their line
-    numbers from the per-split line counts, recovered from the written rows'
-    position columns alone, and land in ``rejects_path`` as
-    (file, line_number, value).
+    Accepted lines land in ``table_path`` with just the named columns.  Rejected
+    lines land in ``rejects_path`` as (file, line_number, value); their numbers
+    come from the lines counted in each split.
     """
     names = [name for name, _ in columns]
     raw = spark.read.text(path).select(
@@ -104,28 +101,16 @@ def ingest_delimited(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
     )
-    tagged = split_fields(raw, columns, required, sep)
-    routed = tagged.select(
-        *names,
-        F.when(~F.col("accepted"), F.col("value")).alias("value"),
-        "file",
-        "block",
-        "row_id",
-        "accepted",
-    )
-    write_routed(routed, table_path)
-    positions = spark.read.parquet(table_path).select("file", "block", "row_id")
-    splits = positions.groupBy("file", "block").agg(
-        F.count("*").alias("lines"), F.min("row_id").alias("first_id")
-    )
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = splits.select(
-        "file", "block", "first_id", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before")
-    )
-    written = spark.read.parquet(table_path)
-    rejected = rejected_rows(written).select("value", "file", "block", "row_id")
-    line = F.col("before") + (F.col("row_id") - F.col("first_id")) + 1
-    rejected.join(starts, ["file", "block"]).select(
-        "file", line.cast("bigint").alias("line_number"), "value"
-    ).write.mode("errorifexists").parquet(rejects_path)
-    return accepted_rows(written).select(*names)
+    with kept(split_fields(raw, columns, required, sep)) as lines:
+        lines.where("accepted").select(*names).write.mode("errorifexists").parquet(table_path)
+        splits = lines.groupBy("file", "block").agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
+        earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        starts = splits.select(
+            "file", "block", "first_id", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before")
+        )
+        line = F.col("before") + (F.col("row_id") - F.col("first_id")) + 1
+        rejected = lines.where("not accepted").select("value", "file", "block", "row_id")
+        rejected.join(starts, ["file", "block"]).select(
+            "file", line.cast("bigint").alias("line_number"), "value"
+        ).write.mode("errorifexists").parquet(rejects_path)
+    return spark.read.parquet(table_path)
