@@ -233,9 +233,10 @@ def test_stateful_windows_emit_closed_windows_once(spark, scratch_dir):
         flush.coalesce(1).write.parquet(f"{scratch_dir}/in/piece-{100 + i:04d}")
     store = VersionedStore(spark, f"{scratch_dir}/store")
     query = stateful.start_stateful_windows(
-        read_message_stream(spark, source, 1), store, f"{scratch_dir}/ckpt", {"availableNow": True}
+        read_message_stream(spark, source, 1), store, f"{scratch_dir}/ckpt", "10 minutes", {"availableNow": True}
     )
     query.awaitTermination()
+    assert stateful.late_rows(query) == 0
     got = {(r.window_end, r.os_type): r.click_count for r in stateful.read_closed_windows(store).collect()}
     expected = {(r.window_end, r.os_type): r.click_count
                 for r in clicks.platform_sliding_windows(_batch_events(messages)).collect()}
@@ -275,3 +276,19 @@ def test_closed_windows_survive_a_new_checkpoint(spark, scratch_dir):
     stateful.ClosedWindowsSink(store)(batch(*rows[:2]), 5)
     stateful.ClosedWindowsSink(store)(batch(*rows[1:]), 0)
     assert sorted(r.click_count for r in stateful.read_closed_windows(store).collect()) == [0, 5, 10]
+
+
+def test_late_events_are_counted(spark, scratch_dir):
+    from tidemark.sources.messages import read_message_stream
+    from tidemark.streaming import stateful
+
+    # Made-up messages, one per file: the last is an hour behind the watermark.
+    for i, event_ms in enumerate((7_200_000, 7_260_000, 3_600_000)):
+        value = ('{"uid":"u","event_time":"%d","os_type":"PC","click_count":1}' % event_ms).encode()
+        row = spark.createDataFrame([(None, value, "user_events", 0, i, T0)], MESSAGE_SCHEMA.replace("seq bigint, ", ""))
+        row.coalesce(1).write.parquet(f"{scratch_dir}/in/piece-{i:04d}")
+    store = VersionedStore(spark, f"{scratch_dir}/store")
+    source = read_message_stream(spark, f"{scratch_dir}/in/piece-*", 1)
+    query = stateful.start_stateful_windows(source, store, f"{scratch_dir}/ckpt", "1 minute", {"availableNow": True})
+    query.awaitTermination()
+    assert stateful.late_rows(query) == 1

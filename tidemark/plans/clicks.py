@@ -42,8 +42,8 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def tag_messages(messages: DataFrame) -> DataFrame:
-    """Messages with their decoded fields in a struct column ``_click``."""
-    return with_decoded_click(messages)
+    """Messages with their decoded fields in a struct column ``_click``; tagged ones stay as they are."""
+    return messages if "_click" in messages.columns else with_decoded_click(messages)
 
 
 def decode_clicks(messages: DataFrame, on_error: str = "reject") -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.timeparts import MS_PER_HOUR, local_date, truncate_ms
 from tidemark.operators.offset_ranges import RANGE_SCHEMA, ranges_before, ranges_of, unseen_messages
-from tidemark.plans.clicks import decode_clicks, rejected_messages, windows_from_buckets
+from tidemark.plans.clicks import decode_clicks, rejected_messages, tag_messages, windows_from_buckets
 from tidemark.plans.offsets import DEFAULT_GROUP, LEDGER_COLUMNS, prior_totals, saved_positions, update_ledger
 from tidemark.sources.messages import read_message_stream
 from tidemark.streaming.store import VersionedStore
@@ -81,8 +81,8 @@ class ClickSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         done = self.store.read("done", RANGE_SCHEMA)
         # The fresh messages feed several concurrent writes; count() fills the
-        # cache completely first so none of them recomputes the guard.
-        fresh = unseen_messages(batch, done).persist()
+        # cache completely first so none of them recomputes the guard or the decoding.
+        fresh = tag_messages(unseen_messages(batch, done)).persist()
         try:
             if fresh.count() == 0:
                 return

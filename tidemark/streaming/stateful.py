@@ -27,12 +27,15 @@ CLOSED_WINDOWS_SCHEMA = "window_start timestamp, window_end timestamp, os_type s
 
 def stateful_window_sums(
     messages: DataFrame,
+    lateness: str,
     length: str = "10 seconds",
     slide: str = "5 seconds",
-    lateness: str = "10 minutes",
 ) -> DataFrame:
     """Streaming (window_start, window_end, os_type, click_count), one row per
-    window once the watermark (largest event time less ``lateness``) passes it."""
+    window once the watermark (largest event time less ``lateness``) passes it.
+
+    Events later than ``lateness`` are dropped, so choose it by how late they come;
+    ``late_rows`` tells how many were."""
     events = decode_clicks(messages).withColumn("event_ts", F.timestamp_millis("event_time"))
     deduped = events.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(MESSAGE_ID)
     sums = deduped.groupBy(F.window("event_ts", length, slide), "os_type").agg(
@@ -65,15 +68,22 @@ def read_closed_windows(store: VersionedStore) -> DataFrame:
     return store.read("windows", CLOSED_WINDOWS_SCHEMA)
 
 
+def late_rows(query: StreamingQuery) -> int:
+    """Rows that arrived behind the watermark and were dropped, over the batches whose
+    progress Spark still holds (``spark.sql.streaming.numRecentProgressUpdates``)."""
+    return sum(state["numRowsDroppedByWatermark"] for batch in query.recentProgress for state in batch["stateOperators"])
+
+
 def start_stateful_windows(
     messages: DataFrame,
     store: VersionedStore,
     checkpoint: str,
+    lateness: str,
     trigger: dict | None = None,
     **window_options: str,
 ) -> StreamingQuery:
     """Run ``stateful_window_sums`` over a message stream into ``store``."""
-    sums = stateful_window_sums(messages, **window_options)
+    sums = stateful_window_sums(messages, lateness, **window_options)
     writer = (
         sums.writeStream.outputMode("append")
         .foreachBatch(ClosedWindowsSink(store))
