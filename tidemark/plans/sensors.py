@@ -130,6 +130,11 @@ def quarantined_readings(cells: DataFrame, family: str = SENSOR_FAMILY) -> DataF
     return per_key.where(F.col("time").isNull()).select("row_key", F.col("_time_text").alias("time_text"))
 
 
+def _by_day(rows: DataFrame, offset: str) -> DataFrame:
+    """Readings with their calendar date, brought together by it, so that a date gets few large files."""
+    return rows.withColumn("day", local_date(F.col("time"), parse_offset(offset))).hint("rebalance", "day")
+
+
 def write_readings(
     spark: SparkSession,
     cells: DataFrame,
@@ -140,8 +145,7 @@ def write_readings(
     """Store readings partitioned by calendar date at ``offset`` and register them
     as a SQL view.  Time-range queries over the stored table then prune whole
     date partitions (see ``in_time_range``)."""
-    dated = readings(cells).withColumn("day", local_date(F.col("time"), parse_offset(offset)))
-    dated.write.mode("errorifexists").partitionBy("day").parquet(path)
+    _by_day(readings(cells), offset).write.mode("errorifexists").partitionBy("day").parquet(path)
     stored = spark.read.parquet(path)
     if view_name:
         stored.createOrReplaceTempView(view_name)
@@ -171,8 +175,7 @@ def load_readings(
         F.collect_list(F.struct("qualifier", "value", "version")).alias("_cells"),
     )
     with kept(per_key.withColumn("_cells", F.when(F.col("time").isNull(), F.col("_cells")))) as rows:
-        good = rows.where(F.col("time").isNotNull()).select(*READING_COLUMNS)
-        dated = good.withColumn("day", local_date(F.col("time"), parse_offset(offset)))
+        dated = _by_day(rows.where(F.col("time").isNotNull()).select(*READING_COLUMNS), offset)
         dated.write.mode("errorifexists").partitionBy("day").parquet(readings_path)
         bad = rows.where(F.col("time").isNull()).select("row_key", F.inline("_cells"))
         bad.write.mode("errorifexists").parquet(quarantine_path)
