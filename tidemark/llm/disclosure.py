@@ -85,10 +85,12 @@ def revealing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
     """
     low = F.greatest(F.col("span.start") - CONTEXT_CHARS, F.lit(0))
     context = F.substring("text", (low + 1).cast("int"), (F.col("span.stop") + CONTEXT_CHARS - low).cast("int"))
-    beside = found.select("doc_id", "text", F.explode("spans").alias("span"), "spans").select("doc_id", F.lower("span.value").alias("entity"), low.alias("low"), context.alias("context"), "spans")
-    terms = beside.select("doc_id", "entity", "low", F.xxhash64("context").alias("context"), "spans", F.explode(_spans(F.col("context"), "term", TERM, lambda _: F.lit(True))).alias("t"))
+    # Only the values within a context go with it, so a text with thousands of values does not carry them all in every row.
+    near = F.filter("spans", lambda s: (s["start"] < F.col("span.stop") + CONTEXT_CHARS) & (s["stop"] > low))
+    beside = found.select("doc_id", "text", F.explode("spans").alias("span"), "spans").select("doc_id", F.lower("span.value").alias("entity"), low.alias("low"), context.alias("context"), near.alias("near"))
+    terms = beside.select("doc_id", "entity", "low", F.xxhash64("context").alias("context"), "near", F.explode(_spans(F.col("context"), "term", TERM, lambda _: F.lit(True))).alias("t"))
     start, stop = F.col("low") + F.col("t.start"), F.col("low") + F.col("t.stop")
-    terms = terms.withColumns({"start": start, "stop": stop}).where(~F.exists("spans", lambda s: (s["start"] < F.col("stop")) & (F.col("start") < s["stop"])))
+    terms = terms.withColumns({"start": start, "stop": stop}).where(~F.exists("near", lambda s: (s["start"] < F.col("stop")) & (F.col("start") < s["stop"])))
     terms = terms.select("doc_id", "entity", "context", "start", "stop", F.lower("t.value").alias("term")).checkpoint()
     pairs = terms.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_CONTEXTS)
     words = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}++"))).alias("term")).where(F.length("term") >= 3)
@@ -131,11 +133,12 @@ def sanitise(documents: DataFrame) -> DataFrame:
         between = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(s["start"] - done["at"], F.lit(0)).cast("int"))
         capital = F.substring(text, (s["start"] + 1).cast("int"), F.lit(1)).rlike(r"\p{Lu}")
         mask = F.when(s["kind"] == "removed", "").when(s["kind"] == "term", F.when(capital, "[NAME]").otherwise("[WORD]")).otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-        out = F.when(s["start"] >= done["at"], F.concat(done["out"], between, mask)).otherwise(done["out"])
+        out = F.when(s["start"] >= done["at"], F.concat(done["out"], F.array(between, mask))).otherwise(done["out"])
         return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), out.alias("out"))
 
-    first = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(ordered, first, step, lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1))))
+    first = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("out"))
+    # Pieces are joined once at the end; a text that grows value by value would be copied each time.
+    masked = F.aggregate(ordered, first, step, lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1))))
     joined = documents.join(found, "doc_id", "left").withColumn("text", F.when(F.col("__spans").isNull(), text).otherwise(masked))
     return joined.select(*documents.columns)
 
