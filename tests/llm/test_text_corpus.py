@@ -104,6 +104,17 @@ def test_words_that_give_a_value_away(spark):
     assert "Zebrowski" not in masked[0] and "bought apples" in masked[0] and masked[30] == rows[30][1]
 
 
+def masked_texts(spark, texts):
+    rows = list(enumerate(texts))
+    return [r.text for r in disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()]
+
+
+def test_a_name_beside_an_address_that_occurs_once(spark):
+    # An invented name and address.
+    masked = masked_texts(spark, ["We bought plums. Zebrowski at z@mail.example sold plums."] + ["We bought and sold plums at home."] * 59)
+    assert masked[0] == "We bought plums. [NAME] at [EMAIL] sold plums."
+
+
 def test_repeated_passages(documents):
     found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(documents).collect()}
     seen: set[bytes] = set()

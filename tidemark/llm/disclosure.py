@@ -4,9 +4,10 @@ Emails, IP addresses, card and phone numbers are found by pattern.  Masking them
 is not enough when other words near them point to the same value, such as the
 name that always stands next to an address.  So the corpus is asked how much a
 word tells about a value: the pointwise mutual information of both, as a share of
-the information in the value itself.  It is 1 when the word only ever occurs
-beside that value.  Words above a threshold are generalised, those above a higher
-one removed.
+the information in the value itself.  It nears 1 when the word only ever occurs
+beside that value.  Most values occur once or twice, so the estimate is smoothed:
+few occurrences tell less than many, but no word is left out for being rare.
+Words above a threshold are generalised, those above a higher one removed.
 
 Everything is a DataFrame expression.  All patterns run in linear time.
 """
@@ -37,8 +38,8 @@ _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 TERM = r"\p{L}{3,}+"
 #: Characters on each side of a value that count as its context.
 CONTEXT_CHARS = 100
-#: Different contexts in which a word must stand beside a value before it can point to it.
-MIN_CONTEXTS = 3
+#: Occurrences away from the value that every word is taken to have besides those seen, so that chance meetings tell less.
+UNSEEN_OCCURRENCES = 2
 GENERALISE_FROM, REMOVE_FROM = 0.6, 0.9
 
 _SPANS = "array<struct<kind: string, start: bigint, stop: bigint, value: string>>"
@@ -92,13 +93,14 @@ def revealing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
     start, stop = F.col("low") + F.col("t.start"), F.col("low") + F.col("t.stop")
     terms = terms.withColumns({"start": start, "stop": stop}).where(~F.exists("near", lambda s: (s["start"] < F.col("stop")) & (F.col("start") < s["stop"])))
     terms = terms.select("doc_id", "entity", "context", "start", "stop", F.lower("t.value").alias("term")).checkpoint()
-    pairs = terms.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_CONTEXTS)
+    pairs = terms.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
     words = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}++"))).alias("term")).where(F.length("term") >= 3)
     spread = words.groupBy("term").agg(F.count("*").alias("n_term"))
     entities = terms.groupBy("entity").agg(F.count_distinct("doc_id").alias("n_entity"))
     total = documents.agg(F.count("*").alias("total"))
     scored = pairs.join(spread, "term").join(entities, "entity").join(F.broadcast(total))
-    told = F.log(F.col("together") * F.col("total") / (F.greatest("n_term", "together") * F.col("n_entity"))) / F.log(F.col("total") / F.col("n_entity"))
+    occurrences = F.greatest("n_term", "together") + UNSEEN_OCCURRENCES
+    told = F.log(F.col("together") * F.col("total") / (occurrences * F.col("n_entity"))) / F.log(F.col("total") / F.col("n_entity"))
     chosen = scored.where(F.col("n_entity") < F.col("total")).withColumn("told", told).where(F.col("told") >= GENERALISE_FROM).select("entity", "term", "told")
     marked = terms.join(chosen, ["entity", "term"]).groupBy("doc_id", "start", "stop").agg(F.max("told").alias("told"), F.first("term").alias("value"))
     return marked.select("doc_id", F.when(F.col("told") >= REMOVE_FROM, "removed").otherwise("term").alias("kind"), "start", "stop", "value")
