@@ -111,10 +111,18 @@ def masked_texts(spark, texts):
 
 def test_a_name_beside_an_address_that_occurs_once(spark):
     # An invented name and address.
-    masked = masked_texts(spark, ["We bought plums. Zebrowski at z@mail.example sold plums."] + ["We bought and sold plums at home."] * 59)
+    masked = masked_texts(spark, ["We bought plums. Zebrowski at z@mail.example sold plums."] + [f"We bought and sold plums at home on day {i}." for i in range(59)])
     assert masked[0] == "We bought plums. [NAME] at [EMAIL] sold plums."
 
 
+def test_copies_do_not_hide_a_name(spark):
+    # An invented name that only ever stands beside one invented address; one of its texts has many copies.
+    told = [f"We bought {f}. Zebrowski at z@mail.example sold {f}." for f in ("plums", "pears", "grapes")]
+    other = [f"We bought and sold {f} at home on day {i}." for i in range(40) for f in ("plums", "pears", "grapes")]
+    once, copied = masked_texts(spark, told + other), masked_texts(spark, told + other + told[:1] * 200)
+    assert "Zebrowski" not in "".join(copied) and copied[: len(once)] == once
+
+
 def test_repeated_passages(documents):
     found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(documents).collect()}
     seen: set[bytes] = set()

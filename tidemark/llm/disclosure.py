@@ -38,8 +38,8 @@ _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 TERM = r"\p{L}{3,}+"
 #: Characters on each side of a value that count as its context.
 CONTEXT_CHARS = 100
-#: Occurrences away from the value that every word is taken to have besides those seen, so that chance meetings tell less.
-UNSEEN_OCCURRENCES = 2
+#: Texts that every word is taken to be in besides those seen, with each value as common there as in all texts.
+UNSEEN_TEXTS = 2
 GENERALISE_FROM, REMOVE_FROM = 0.6, 0.9
 
 _SPANS = "array<struct<kind: string, start: bigint, stop: bigint, value: string>>"
@@ -80,27 +80,30 @@ def personal_data(text: Column) -> Column:
 def revealing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
     """(doc_id, kind, start, stop, value) of words that disclose a value in ``found`` beside them.
 
-    ``found`` has the values of each document (doc_id, text, spans).  Contexts
-    that read the same count once, so copies of a document add no evidence.  How
-    often a word occurs is counted over all ``documents``.
+    ``found`` has the values of each document (doc_id, text, spans).  Words and
+    values are counted in different texts of all ``documents``, so copies of a
+    document change no score.
     """
     low = F.greatest(F.col("span.start") - CONTEXT_CHARS, F.lit(0))
     context = F.substring("text", (low + 1).cast("int"), (F.col("span.stop") + CONTEXT_CHARS - low).cast("int"))
     # Only the values within a context go with it, so a text with thousands of values does not carry them all in every row.
     near = F.filter("spans", lambda s: (s["start"] < F.col("span.stop") + CONTEXT_CHARS) & (s["stop"] > low))
-    beside = found.select("doc_id", "text", F.explode("spans").alias("span"), "spans").select("doc_id", F.lower("span.value").alias("entity"), low.alias("low"), context.alias("context"), near.alias("near"))
-    terms = beside.select("doc_id", "entity", "low", F.xxhash64("context").alias("context"), "near", F.explode(_spans(F.col("context"), "term", TERM, lambda _: F.lit(True))).alias("t"))
+    beside = found.select("doc_id", "text", F.xxhash64("text").alias("copy"), F.explode("spans").alias("span"), "spans").select("doc_id", "copy", F.lower("span.value").alias("entity"), low.alias("low"), context.alias("context"), near.alias("near"))
+    terms = beside.select("doc_id", "copy", "entity", "low", "near", F.explode(_spans(F.col("context"), "term", TERM, lambda _: F.lit(True))).alias("t"))
     start, stop = F.col("low") + F.col("t.start"), F.col("low") + F.col("t.stop")
     terms = terms.withColumns({"start": start, "stop": stop}).where(~F.exists("near", lambda s: (s["start"] < F.col("stop")) & (F.col("start") < s["stop"])))
-    terms = terms.select("doc_id", "entity", "context", "start", "stop", F.lower("t.value").alias("term")).checkpoint()
-    pairs = terms.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
-    words = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}++"))).alias("term")).where(F.length("term") >= 3)
+    terms = terms.select("doc_id", "copy", "entity", "start", "stop", F.lower("t.value").alias("term")).checkpoint()
+    pairs = terms.select("entity", "term", "copy").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
+    # Each text goes on once, as its words: they are fewer than the text is long.
+    texts = documents.where("text is not null").select(F.xxhash64("text").alias("copy"), F.array_distinct(F.split(F.lower("text"), r"\P{L}++")).alias("words")).dropDuplicates(["copy"])
+    words = texts.select(F.explode("words").alias("term")).where(F.length("term") >= 3)
     spread = words.groupBy("term").agg(F.count("*").alias("n_term"))
-    entities = terms.groupBy("entity").agg(F.count_distinct("doc_id").alias("n_entity"))
-    total = documents.agg(F.count("*").alias("total"))
+    entities = terms.groupBy("entity").agg(F.count_distinct("copy").alias("n_entity"))
+    total = documents.agg(F.count_distinct(F.xxhash64("text")).alias("total"))
     scored = pairs.join(spread, "term").join(entities, "entity").join(F.broadcast(total))
-    occurrences = F.greatest("n_term", "together") + UNSEEN_OCCURRENCES
-    told = F.log(F.col("together") * F.col("total") / (occurrences * F.col("n_entity"))) / F.log(F.col("total") / F.col("n_entity"))
+    common = F.col("n_entity") / F.col("total")
+    given_term = (F.col("together") + UNSEEN_TEXTS * common) / (F.greatest("n_term", "together") + UNSEEN_TEXTS)
+    told = F.log(given_term / common) / -F.log(common)
     chosen = scored.where(F.col("n_entity") < F.col("total")).withColumn("told", told).where(F.col("told") >= GENERALISE_FROM).select("entity", "term", "told")
     marked = terms.join(chosen, ["entity", "term"]).groupBy("doc_id", "start", "stop").agg(F.max("told").alias("told"), F.first("term").alias("value"))
     return marked.select("doc_id", F.when(F.col("told") >= REMOVE_FROM, "removed").otherwise("term").alias("kind"), "start", "stop", "value")
