@@ -123,6 +123,14 @@ def test_copies_do_not_hide_a_name(spark):
     assert "Zebrowski" not in "".join(copied) and copied[: len(once)] == once
 
 
+def test_a_name_is_masked_in_the_whole_text(spark):
+    # An invented name and address, far apart in most places.
+    far = "We bought and sold plums at home. " * 100
+    text = f"Zebrowski at z@mail.example sold plums. {far}\u0130 met Zebrowski. {far}Zebrowski"
+    masked = masked_texts(spark, [text] + [f"\u0130 met and bought and sold plums at home on day {i}." for i in range(59)])
+    assert masked[0] == text.replace("z@mail.example", "[EMAIL]").replace("Zebrowski", "[NAME]")
+
+
 def test_repeated_passages(documents):
     found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(documents).collect()}
     seen: set[bytes] = set()

@@ -36,6 +36,10 @@ HINTS = {"email": "@", "ip": "[0-9][.][0-9]", "card": "[0-9][0-9 -][0-9 -]", "ph
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 TERM = r"\p{L}{3,}+"
+#: A term that the edge of a context does not cut.
+WHOLE_TERM = r"(?<=\P{L})\p{L}{3,}+(?=\P{L})"
+#: A stretch of text that ends with a whole word.
+STRETCH = r"(?s).{1,1000}\p{L}*+"
 #: Characters on each side of a value that count as its context.
 CONTEXT_CHARS = 100
 #: Texts that every word is taken to be in besides those seen, with each value as common there as in all texts.
@@ -77,36 +81,59 @@ def personal_data(text: Column) -> Column:
     return F.concat(*(F.when(text.rlike(HINTS[k]), _spans(text, k, PATTERNS[k], lambda m, k=k: _valid(k, m))).otherwise(none) for k in KINDS))
 
 
+def _folded(text: Column) -> Column:
+    """Lower case, character for character; the dotted capital I alone would become two."""
+    return F.lower(F.replace(text, F.lit("\u0130"), F.lit("I")))
+
+
+def _rebuilt(text: Column, spans: Column, mask: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``mask(span, at)`` for each span in order of place; ``at`` is where the spans before it end."""
+
+    def step(done: Column, s: Column) -> Column:
+        between = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(s["start"] - done["at"], F.lit(0)).cast("int"))
+        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), F.concat(done["out"], F.array(between, mask(s, done["at"]))).alias("out"))
+
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
+    first = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("out"))
+    # Pieces are joined once at the end; a text that grows value by value would be copied each time.
+    return F.aggregate(ordered, first, step, lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1))))
+
+
 def revealing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
-    """(doc_id, kind, start, stop, value) of words that disclose a value in ``found`` beside them.
+    """(doc_id, kind, start, stop, value) of words that disclose a value of their document, wherever they stand in it.
 
-    ``found`` has the values of each document (doc_id, text, spans).  Words and
+    ``found`` has the values of each document (doc_id, copy, prose, spans), where
+    ``prose`` is the text in lower case with blanks for its values.  Words and
     values are counted in different texts of all ``documents``, so copies of a
     document change no score.
     """
     low = F.greatest(F.col("span.start") - CONTEXT_CHARS, F.lit(0))
-    context = F.substring("text", (low + 1).cast("int"), (F.col("span.stop") + CONTEXT_CHARS - low).cast("int"))
-    # Only the values within a context go with it, so a text with thousands of values does not carry them all in every row.
-    near = F.filter("spans", lambda s: (s["start"] < F.col("span.stop") + CONTEXT_CHARS) & (s["stop"] > low))
-    beside = found.select("doc_id", "text", F.xxhash64("text").alias("copy"), F.explode("spans").alias("span"), "spans").select("doc_id", "copy", F.lower("span.value").alias("entity"), low.alias("low"), context.alias("context"), near.alias("near"))
-    terms = beside.select("doc_id", "copy", "entity", "low", "near", F.explode(_spans(F.col("context"), "term", TERM, lambda _: F.lit(True))).alias("t"))
-    start, stop = F.col("low") + F.col("t.start"), F.col("low") + F.col("t.stop")
-    terms = terms.withColumns({"start": start, "stop": stop}).where(~F.exists("near", lambda s: (s["start"] < F.col("stop")) & (F.col("start") < s["stop"])))
-    terms = terms.select("doc_id", "copy", "entity", "start", "stop", F.lower("t.value").alias("term")).checkpoint()
-    pairs = terms.select("entity", "term", "copy").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
-    # Each text goes on once, as its words: they are fewer than the text is long.
-    texts = documents.where("text is not null").select(F.xxhash64("text").alias("copy"), F.array_distinct(F.split(F.lower("text"), r"\P{L}++")).alias("words")).dropDuplicates(["copy"])
-    words = texts.select(F.explode("words").alias("term")).where(F.length("term") >= 3)
+    # One more character on each side shows whether a word is cut.
+    context = F.substring("padded", (low + 1).cast("int"), (F.col("span.stop") + CONTEXT_CHARS - low + 2).cast("int"))
+    beside = found.select("copy", F.concat(F.lit(" "), "prose", F.lit(" ")).alias("padded"), F.explode("spans").alias("span")).select("copy", F.lower("span.value").alias("entity"), context.alias("context"))
+    terms = beside.select("copy", "entity", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(WHOLE_TERM), F.lit(0)))).alias("term"))
+    pairs = terms.distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
+    # Each text goes on once, as one string of its words: they are fewer than the text is long, and an array would take more room.
+    texts = documents.where("text is not null").select(F.xxhash64("text").alias("copy"), F.array_join(F.array_distinct(F.split(_folded(F.col("text")), r"\P{L}++")), " ").alias("words")).dropDuplicates(["copy"])
+    words = texts.select(F.explode(F.split("words", " ")).alias("term")).where(F.length("term") >= 3)
     spread = words.groupBy("term").agg(F.count("*").alias("n_term"))
-    entities = terms.groupBy("entity").agg(F.count_distinct("copy").alias("n_entity"))
+    values = found.select("doc_id", "copy", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
+    entities = values.groupBy("entity").agg(F.count_distinct("copy").alias("n_entity"))
     total = documents.agg(F.count_distinct(F.xxhash64("text")).alias("total"))
     scored = pairs.join(spread, "term").join(entities, "entity").join(F.broadcast(total))
     common = F.col("n_entity") / F.col("total")
     given_term = (F.col("together") + UNSEEN_TEXTS * common) / (F.greatest("n_term", "together") + UNSEEN_TEXTS)
     told = F.log(given_term / common) / -F.log(common)
     chosen = scored.where(F.col("n_entity") < F.col("total")).withColumn("told", told).where(F.col("told") >= GENERALISE_FROM).select("entity", "term", "told")
-    marked = terms.join(chosen, ["entity", "term"]).groupBy("doc_id", "start", "stop").agg(F.max("told").alias("told"), F.first("term").alias("value"))
-    return marked.select("doc_id", F.when(F.col("told") >= REMOVE_FROM, "removed").otherwise("term").alias("kind"), "start", "stop", "value")
+    # By word first: a value in many documents may have many words, but few of them are in each document.
+    held = found.select("doc_id", F.explode(F.array_distinct(F.split("prose", r"\P{L}++"))).alias("term")).where(F.length("term") >= 3)
+    telling = held.join(chosen, "term").join(values.select("doc_id", "entity"), ["doc_id", "entity"]).groupBy("doc_id", "term").agg(F.max("told").alias("told"))
+    # Long texts are searched stretch by stretch, since the list of matches is copied as it grows.
+    stretches = found.select("doc_id", F.explode(_spans(F.col("prose"), "stretch", STRETCH, lambda _: F.lit(True))).alias("part"))
+    places = stretches.select("doc_id", F.col("part.start").alias("low"), F.explode(_spans(F.col("part.value"), "term", TERM, lambda _: F.lit(True))).alias("t"))
+    places = places.select("doc_id", (F.col("low") + F.col("t.start")).alias("start"), (F.col("low") + F.col("t.stop")).alias("stop"), F.col("t.value").alias("term"))
+    marked = places.join(telling, ["doc_id", "term"])
+    return marked.select("doc_id", F.when(F.col("told") >= REMOVE_FROM, "removed").otherwise("term").alias("kind"), "start", "stop", F.col("term").alias("value"))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -115,7 +142,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     A null text has no spans.  ``doc_id`` must be unique and not null.
     """
     checkpoint_root(documents.sparkSession)
-    found = documents.select("doc_id", "text", personal_data(F.coalesce("text", F.lit(""))).alias("spans")).where("size(spans) > 0").checkpoint()
+    found = documents.select("doc_id", "text", personal_data(F.coalesce("text", F.lit(""))).alias("spans")).where("size(spans) > 0")
+    blank = lambda s, at: F.repeat(F.lit(" "), F.greatest(s["stop"] - F.greatest(s["start"], at), F.lit(0)).cast("int"))
+    found = found.select("doc_id", "spans", F.xxhash64("text").alias("copy"), _rebuilt(_folded(F.col("text")), F.col("spans"), blank).alias("prose")).checkpoint()
     marked = revealing_terms(documents, found).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "stop", "kind", "value"))).alias("m"))
     ordered = F.transform("m", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"), s["value"].alias("value")))
     none = F.array().cast(_SPANS)
@@ -131,19 +160,14 @@ def sanitise(documents: DataFrame) -> DataFrame:
     goes.  Null texts stay null, and documents without findings are unchanged.
     """
     found = find_personal_data(documents).where("size(spans) > 0").select("doc_id", F.concat("spans", "revealing").alias("__spans"))
-    ordered = F.array_sort(F.transform("__spans", lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
     text = F.col("text")
 
-    def step(done: Column, s: Column) -> Column:
-        between = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(s["start"] - done["at"], F.lit(0)).cast("int"))
+    def mask(s: Column, at: Column) -> Column:
         capital = F.substring(text, (s["start"] + 1).cast("int"), F.lit(1)).rlike(r"\p{Lu}")
-        mask = F.when(s["kind"] == "removed", "").when(s["kind"] == "term", F.when(capital, "[NAME]").otherwise("[WORD]")).otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-        out = F.when(s["start"] >= done["at"], F.concat(done["out"], F.array(between, mask))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], s["stop"]).alias("at"), out.alias("out"))
+        word = F.when(s["kind"] == "removed", "").when(s["kind"] == "term", F.when(capital, "[NAME]").otherwise("[WORD]"))
+        return F.when(s["start"] < at, "").otherwise(F.coalesce(word, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))
 
-    first = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("out"))
-    # Pieces are joined once at the end; a text that grows value by value would be copied each time.
-    masked = F.aggregate(ordered, first, step, lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1))))
+    masked = _rebuilt(text, F.col("__spans"), mask)
     joined = documents.join(found, "doc_id", "left").withColumn("text", F.when(F.col("__spans").isNull(), text).otherwise(masked))
     return joined.select(*documents.columns)
 
