@@ -17,8 +17,8 @@ from tidemark.llm.simhash import near_duplicate_groups
 from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
-#: Below this, no language fits a text.
-MIN_LANGUAGE_SCORE = 0.2
+#: Below this share of known n-grams, no language fits a text.  Held-out texts of learned languages have 0.58 at least, Finnish and Polish 0.44 at most, other scripts about 0.1.
+MIN_LIKENESS = 0.5
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and texts that fit no language."""
-    found = identify_languages(_whole_rows(docs), fit_language_model(docs), carry=["row"])
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
+    found = identify_languages(_whole_rows(docs), fit_language_model(docs), carry=["row"], likeness=True)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("likeness") >= MIN_LIKENESS)).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import pytest
 import xxhash
 
+import corpus_pipeline
 from tidemark.llm import decontamination, disclosure, language_id, license_scan, mixing, quality_fm, quality_rules, repeated_passages, simhash, warc_derivatives
 
 # All texts, addresses and numbers below are made up for these tests.
@@ -188,6 +189,15 @@ def test_held_out_accuracy(spark, small):
     assert sum(r.quality == r.predicted for r in scored) > 0.95 * len(scored)
 
 
+def test_texts_in_unknown_languages_are_dropped(spark, small):
+    # Made-up sentences in languages that no row teaches.
+    unknown = ["Вчера вечером мы долго гуляли по берегу реки.", "昨日の夜、私たちは川の岸を長い間歩きました。", "Eilen illalla kävelimme pitkään joen rannalla ja puhuimme vanhoista kirjoista."]
+    known = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text", "lang")
+    documents = known.union(spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(unknown)], known.schema))
+    kept = {r.doc_id for r in corpus_pipeline.keep_identified(spark, documents, small).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in known.where(r"text rlike '\\p{L}'").collect()}
+
+
 def test_models_without_labels(documents):
     labels = documents.sparkSession.createDataFrame([], "doc_id long, quality int")
     scores = quality_fm.score_quality(documents, quality_fm.fit_factorisation_machine(documents, labels)).collect()

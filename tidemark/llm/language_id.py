@@ -79,10 +79,17 @@ class LanguageModel:
     weights: np.ndarray
 
     def scorer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """For each row of n-grams: a score per language, then the largest share of them that one landmark holds."""
         landmarks = np.unpackbits(self.landmarks, axis=1).astype(np.float32)
         across = np.ascontiguousarray(landmarks.T)
         sizes = landmarks.sum(axis=1)
-        return lambda found: kernel(found, across, sizes) @ self.weights
+
+        def score(found: np.ndarray) -> np.ndarray:
+            alike = kernel(found, across, sizes)
+            held = (alike * np.sqrt(sizes)).max(axis=1) / np.sqrt(np.maximum(found.sum(axis=1), 1))
+            return np.column_stack([alike @ self.weights, held])
+
+        return score
 
 
 def kernel(found: np.ndarray, across: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -139,9 +146,13 @@ def _unit_hash(column: Column) -> Column:
     return F.pmod(F.xxhash64(column.cast("string"), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, carry: list[str] | None = None) -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageModel, carry: list[str] | None = None, likeness: bool = False) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score`` (0 to 1) from each whole text.
 
+    The score compares the languages; it does not fall when none of them fits.
+    ``likeness`` adds a column that does: the share of a text's n-grams that the
+    landmark most like it holds.
+
     A null text, or one without a letter in any script, is ``und`` with score 0.
     Ties go to the language that sorts first.
     """
@@ -151,23 +162,26 @@ def identify_languages(documents: DataFrame, model: LanguageModel, carry: list[s
         names = np.array([*model.languages, UNDETERMINED], object)
 
         def predict(batch: pa.RecordBatch) -> list[pa.Array]:
-            texts, best, values = batch.column(0), [np.zeros(0, int)], [np.zeros(0)]
+            texts, best, values, alike = batch.column(0), [np.zeros(0, int)], [np.zeros(0)], [np.zeros(0)]
             for low, _, data, bounds in text_blocks(texts, max_rows=ROWS_AT_ONCE):
                 known = has_letter(texts, data, bounds, low) & bool(model.languages)
                 best.append(np.full(len(known), len(model.languages)))
                 values.append(np.zeros(len(known)))
+                alike.append(np.zeros(len(known)))
                 if known.any():
                     cuts, first = pieces(bounds)
                     scores = np.concatenate([score(gram_presence(data, cuts[i : i + ROWS_AT_ONCE + 1])) for i in range(0, len(cuts) - 1, ROWS_AT_ONCE)])
                     sizes = np.maximum(np.diff(cuts), 1)[:, None]
                     scores = (np.add.reduceat(scores * sizes, first) / np.add.reduceat(sizes, first))[known]
+                    scores, alike[-1][known] = scores[:, :-1], scores[:, -1]
                     best[-1][known] = scores.argmax(axis=1)
                     values[-1][known] = np.clip((scores.max(axis=1) + 1) / 2, 0, 1)
-            return [pa.array(names[np.concatenate(best)], pa.string()), pa.array(np.concatenate(values), pa.float64())]
+            found = [pa.array(names[np.concatenate(best)], pa.string()), pa.array(np.concatenate(values), pa.float64())]
+            return [*found, pa.array(np.concatenate(alike), pa.float64())] if likeness else found
 
         return predict
 
-    return with_text_columns(documents, "lang_pred string, score double", start, carry)
+    return with_text_columns(documents, "lang_pred string, score double" + ", likeness double" * likeness, start, carry)
 
 
 def held_out(key: Column, folds: int, fold: int) -> Column:
