@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidemark.llm import decontamination, disclosure, language_id, license_scan, mixing, quality_fm, quality_rules, repeated_passages, simhash, warc_derivatives
+from tidemark.llm import decontamination, disclosure, language_id, license_scan, manifest, mixing, packing, quality_fm, quality_rules, repeated_passages, simhash, token_alignment, warc_derivatives
 
 # Columns named like those that the operators add, in various cases.
 CLASHES = ["Score", "lang_pred", "n_words", "kept", "labels", "fingerprint", "component_id", "spans", "size", "target", "taken", "items", "row", "n_bytes"]
@@ -43,6 +43,9 @@ def operators(documents):
     yield "mix", mixing.mix_sources(documents)
     yield "licences", license_scan.scan_licenses(documents)
     yield "quality score", quality_fm.score_quality(documents, quality_fm.fit_factorisation_machine(documents, labels))
+    yield "alignment", token_alignment.align_tokenizers(documents)
+    yield "manifest", manifest.prove_documents(documents.select("doc_id", "source", manifest.row_digest("doc_id", "text").alias("leaf")))
+    yield "packing", packing.pack_pieces(packing.token_pieces(documents, capacity=1 << 20), 1 << 20)
     yield "benchmark", decontamination.find_benchmark_passages(documents, benchmark)
 
 
