@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tidemark.llm import manifest, packing, token_alignment, tokens
 
 # Made up for these tests: white space of all kinds, marks of the vocabularies, long and short texts.
-TEXTS = [None, "", " ", "  ", "a  b", "a\n b", "a \n b", "\n\n  x", "x  y", "x  y", "x \x1c y", "▁a", "a ▁ b", "<s> </s> <unk> <0x41>", "<|endoftext|> hi", "don't  you'll\tgo ", "ë ̈x", "\U0001f600 \U0001f600\U0001f600", "a\x00b c", "x" * 5000, "ａ ﬁ", "  lead", "trail  ", "　 a 　", "The quick brown fox jumps over the lazy dog. " * 400]
+TEXTS = [None, "", " ", "  ", "a  b", "a\n b", "a \n b", "\n\n  x", "x  y", "x  y", "x \x1c y", "▁a", "a ▁ b", "<s> </s> <unk> <0x41>", "<|endoftext|> hi", "don't  you'll\tgo ", "Word, word. WORD... a.b, It's, x1, ,. İ. ß,", "ë ̈x", "\U0001f600 \U0001f600\U0001f600", "a\x00b c", "x" * 5000, "ａ ﬁ", "  lead", "trail  ", "　 a 　", "The quick brown fox jumps over the lazy dog. " * 400]
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +66,7 @@ def test_alignment_equals_a_walk_over_both_token_lists(documents):
     highest = {}
     for (_, b), n in total.items():
         highest[b] = max(n, highest.get(b, 0))
-    found = {r.doc_id: r for r in token_alignment.align_tokenizers(documents, digests=False).collect()}
+    found = {r.doc_id: r for r in token_alignment.align_tokenizers(documents.coalesce(1), digests=False, block_bytes=60).collect()}
     assert len(found) == len(TEXTS) and sum(bool(a[0]) for a in aligned.values()) > 15
     for key, (ids_a, ids_b, links, groups) in aligned.items():
         row = found[key]

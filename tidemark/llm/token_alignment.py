@@ -126,7 +126,7 @@ def _aligner(vocabulary_a: bytes, vocabulary_b: bytes) -> _Aligner:
     return _Aligner(vocabulary_a, vocabulary_b)
 
 
-def _aligned_blocks(documents: DataFrame, tokenizer_a: str | None, tokenizer_b: str | None, digests: bool) -> DataFrame:
+def _aligned_blocks(documents: DataFrame, tokenizer_a: str | None, tokenizer_b: str | None, digests: bool, block_bytes: int) -> DataFrame:
     """One row per block of documents: a list for each result column, the pairs in it, and which word has which of them."""
     context = documents.sparkSession.sparkContext
     vocabularies = context.broadcast((tokenizer_file(tokenizer_a, "byte_bpe_50k.json"), tokenizer_file(tokenizer_b, "piece_bpe_32k.model")))
@@ -139,7 +139,7 @@ def _aligned_blocks(documents: DataFrame, tokenizer_a: str | None, tokenizer_b:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*vocabularies.value)
         for batch in batches:
-            for low, high, texts in string_blocks(batch.column(1), BLOCK_BYTES):
+            for low, high, texts in string_blocks(batch.column(1), block_bytes):
                 parts = [_CUT.split(text) if text else [] for text in texts]
                 upto = bounds(np.fromiter(map(len, parts), np.int64, len(parts)))
                 numbers = aligner.lexicon.numbers(list(chain.from_iterable(parts)))
@@ -177,7 +177,7 @@ def _linked_ids(blocks: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("count") == F.max("count").over(same_b))
 
 
-def align_tokenizers(documents: DataFrame, tokenizer_a: str | None = None, tokenizer_b: str | None = None, digests: bool = True) -> DataFrame:
+def align_tokenizers(documents: DataFrame, tokenizer_a: str | None = None, tokenizer_b: str | None = None, digests: bool = True, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Tokens, groups and links of every text, and how common its links are in the corpus.
 
     ``tokenizer_a`` is a byte-level vocabulary file of the ``tokenizers`` library
@@ -192,7 +192,7 @@ def align_tokenizers(documents: DataFrame, tokenizer_a: str | None = None, token
     of the links' pairs added up.  Texts that are null or empty, or whose bytes a
     tokenizer does not give back, have zeros and no groups.
     """
-    blocks = _aligned_blocks(documents, tokenizer_a, tokenizer_b, digests)
+    blocks = _aligned_blocks(documents, tokenizer_a, tokenizer_b, digests, block_bytes)
     entries = blocks.select("block", F.posexplode("pairs").alias("place", "pair"))
     found = entries.join(_linked_ids(blocks), "pair").groupBy("block").agg(F.collect_list(F.struct("place", "count", "best")).alias("found"))
     kept = [c for c in blocks.columns if c not in ("block", "pairs", "links", "words", "word_pairs")]
@@ -220,7 +220,7 @@ def align_tokenizers(documents: DataFrame, tokenizer_a: str | None = None, token
 def _list_sums(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
     """For each list, the sum of the values at the places that it names."""
     ends = lists.offsets.to_numpy()
-    return sums(values[lists.values.to_numpy(zero_copy_only=False)[: ends[-1]]], ends)
+    return sums(values[lists.flatten().to_numpy(zero_copy_only=False)], ends - ends[0])
 
 
 def token_alignment_job(spark: SparkSession, folder: str) -> DataFrame:

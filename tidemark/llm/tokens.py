@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,9 @@ from tidemark.llm.textbatch import text_blocks
 MAX_PARTS = 1 << 19
 MAX_CHARACTERS = 1 << 24
 
+#: Parts that are learned at once; what a tokenizer returns for a part is far larger than the ids.
+LEARN_PARTS = 1 << 14
+
 
 def tokenizer_file(path: str | None, name: str) -> bytes:
     """The content of a vocabulary file: ``path``, or ``name`` in the folder that TOKENIZER_DIR names."""
@@ -61,47 +64,74 @@ class Lists:
         return self.flat[spread(self.bounds[rows], lengths)], lengths
 
 
+class _Numbers(dict):
+    """Gives each new key the next number."""
+
+    def __missing__(self, part: str) -> int:
+        self[part] = number = len(self)
+        return number
+
+
 class Lexicon:
     """Numbers for distinct parts of texts; ``learn`` gets the new parts, in the order of their numbers."""
 
     def __init__(self, reset: Callable[[], None], learn: Callable[[list[str]], None]):
         self.reset, self.learn = reset, learn
-        self.known: dict[str, int] = {}
-        self.characters = 0
+        self.known, self.characters = _Numbers(), 0
         reset()
 
     def numbers(self, parts: list[str]) -> np.ndarray:
         if len(self.known) > MAX_PARTS or self.characters > MAX_CHARACTERS:
-            self.known, self.characters = {}, 0
+            self.known, self.characters = _Numbers(), 0
             self.reset()
-        new = list(dict.fromkeys(parts).keys() - self.known.keys())
-        if new:
-            self.learn(new)
-            self.characters += sum(map(len, new))
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        return np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+        before = len(self.known)
+        numbers = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+        new = list(islice(self.known, before, None))
+        for low in range(0, len(new), LEARN_PARTS):
+            self.learn(new[low : low + LEARN_PARTS])
+        self.characters += sum(map(len, new))
+        return numbers
+
+
+def _stem(word: str) -> tuple[str, str]:
+    """A word of ASCII letters in lower case, and the comma or full stop behind it."""
+    letters, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") else (word, "")
+    return (letters.lower(), mark) if letters.isascii() and letters.isalpha() else (word, "")
 
 
 class WordEncoder:
-    """Ids by a tokenizer that drops white space, so that every word has its own ids."""
+    """Ids by a tokenizer that drops white space and case and parts letters from marks.
+
+    Every word then has its own ids, and shares those of its stem with other
+    forms of it, so that few words are really encoded.
+    """
 
     def __init__(self, vocabulary: bytes):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
-        self.lexicon = Lexicon(self._reset, self._learn)
+        self.stems = Lexicon(self._reset_stems, self._learn_stems)
+        self.words = Lexicon(self._reset_words, self._learn_words)
 
-    def _reset(self) -> None:
-        self.ids = Lists(np.uint32)
+    def _reset_stems(self) -> None:
+        self.stem_ids = Lists(np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _reset_words(self) -> None:
+        self.word_ids = Lists(np.uint32)
+
+    def _learn_stems(self, stems: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids.extend(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths)
+        self.stem_ids.extend(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths)
+
+    def _learn_words(self, words: list[str]) -> None:
+        numbers = self.stems.numbers(list(chain.from_iterable(map(_stem, words))))
+        ids, lengths = self.stem_ids.take(numbers)
+        self.word_ids.extend(ids, lengths[0::2] + lengths[1::2])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, flat, and the number of ids of each."""
         words = [(text or "").split(" ") for text in texts]
-        numbers = self.lexicon.numbers(list(chain.from_iterable(words)))
-        ids, lengths = self.ids.take(numbers)
+        numbers = self.words.numbers(list(chain.from_iterable(words)))
+        ids, lengths = self.word_ids.take(numbers)
         return ids, np.diff(bounds(lengths)[bounds(np.fromiter(map(len, words), np.int64, len(words)))])
