@@ -165,6 +165,8 @@ def test_only_one_json_object_with_a_usable_time_is_accepted(spark):
         good % 3 + "}": None,
         good % 3 + '{"a":1}': None,
         good % 3 + ',"end"': None,
+        good % 3 + ',"end"]': None,
+        good % 3 + ',"end"] garbage': None,
         (good % 3).replace("1709251200123", "1709251200123000000"): None,
     }
     rows = spark.createDataFrame([(bytearray(text.encode()),) for text in cases], "value binary")

@@ -53,9 +53,11 @@ def with_decoded_click(df: DataFrame, value: str = "value", name: str = "_click"
     broken JSON, non-objects and missing or mistyped fields; ``reason`` names the
     first rule a rejected message breaks (null when it is valid)."""
     keep = [F.col(c) for c in df.columns]
-    # The parser ignores what follows the first value, so the text is wrapped in a list with an end mark.
-    listed = df.select(*keep, F.try_parse_json(F.concat(F.lit("["), utf8_text(F.col(value)), F.lit(',"end"]'))).alias("_list"))
-    alone = (F.try_variant_get("_list", "$[1]", "string") == F.lit("end")) & F.try_variant_get("_list", "$[2]", "variant").isNull()
+    # The parser ignores what follows the first value, so the text is wrapped in a list with an end mark.  The mark is
+    # the text's own digest, which no sender can put into the text.
+    marked = df.select(*keep, F.sha2(F.col(value), 256).alias("_mark"))
+    listed = marked.select(*keep, "_mark", F.try_parse_json(F.concat(F.lit("["), utf8_text(F.col(value)), F.lit(',"'), "_mark", F.lit('"]'))).alias("_list"))
+    alone = (F.try_variant_get("_list", "$[1]", "string") == F.col("_mark")) & F.try_variant_get("_list", "$[2]", "variant").isNull()
     parsed = listed.select(*keep, F.when(alone, F.try_variant_get("_list", "$[0]", "variant")).alias("_doc"))
     fields = parsed.select(
         *keep,
