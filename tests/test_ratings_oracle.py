@@ -25,6 +25,7 @@ CASES = [
     ("rater_profiles", ratings.rater_profiles_job, ratings_sql.RATER_PROFILES_SQL),
     ("occupation_rating_summary", ratings.occupation_rating_summary_job, ratings_sql.OCCUPATION_RATING_SUMMARY_SQL),
     ("rating_recency", ratings.rating_recency_job, ratings_sql.RATING_RECENCY_SQL),
+    ("rating_subtotals", ratings.rating_subtotals_job, ratings_sql.RATING_SUBTOTALS_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     ("sensor_temperature_outliers", sensors.sensor_temperature_outliers_job, sensors_sql.SENSOR_TEMPERATURE_OUTLIERS_SQL),
     ("sensor_cell_versions", sensors.sensor_cell_versions_job, sensors_sql.SENSOR_CELL_VERSIONS_SQL),
     ("sensor_state_shares", sensors.sensor_state_shares_job, sensors_sql.SENSOR_STATE_SHARES_SQL),
+    ("temperature_with_door_state", sensors.temperature_with_door_state_job, sensors_sql.TEMPERATURE_WITH_DOOR_STATE_SQL),
 ]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -20,6 +21,8 @@ CASES = [
     ("requests_per_hour", weblogs.requests_per_hour_job, weblogs_sql.REQUESTS_PER_HOUR_SQL),
     ("endpoint_error_rates", weblogs.endpoint_error_rates_job, weblogs_sql.ENDPOINT_ERROR_RATES_SQL),
     ("log_reject_reasons", weblogs.log_reject_reasons_job, weblogs_sql.LOG_REJECT_REASONS_SQL),
+    ("open_visits_per_hour", weblogs.open_visits_per_hour_job, weblogs_sql.OPEN_VISITS_PER_HOUR_SQL),
+    ("client_traffic_ranking", weblogs.client_traffic_ranking_job, weblogs_sql.CLIENT_TRAFFIC_RANKING_SQL),
 ]
 
 
@@ -163,3 +166,32 @@ def test_sql_forms_agree_with_dataframe_forms(spark, scratch_dir):
 def test_quantiles_on_no_lines(spark):
     empty = weblogs.parse_access_log(spark.createDataFrame([("",)], "value string"))
     assert tuple(weblogs.content_size_quantiles(empty).first()) == (None, None, None)
+
+
+def _requests(spark, endpoints):
+    return spark.createDataFrame([(e,) for e in endpoints], "endpoint string").repartition(7)
+
+
+@pytest.mark.parametrize("share,error", [(0.01, 0.001), (0.2, 0.05)])
+def test_heavy_endpoints_keep_their_bounds(spark, share, error):
+    # Few endpoints with much traffic, some near the limit, and very many with one request.
+    counts = {f"/hot{i}": 150 * i for i in range(1, 9)} | {f"/edge{i}": 190 + i for i in range(20)}
+    endpoints = [e for e, n in counts.items() for _ in range(n)] + [f"/once?{i}" for i in range(20_000 - sum(counts.values()))]
+    found = {r.endpoint: r.requests for r in weblogs.heavy_endpoints(_requests(spark, endpoints), share, error).collect()}
+    n = len(endpoints)
+    assert {e for e, c in counts.items() if c >= share * n} <= found.keys()
+    for endpoint, requests in found.items():
+        assert counts.get(endpoint, 1) >= (share - error) * n
+        assert abs(requests - counts[endpoint]) <= error * n
+
+
+def test_heavy_endpoints_of_no_requests(spark):
+    assert weblogs.heavy_endpoints(_requests(spark, [])).count() == 0
+
+
+def test_open_visits_at_hour_starts_and_touching_ends(spark):
+    at = lambda hour, minute, second=0: dt.datetime(2024, 3, 1, hour, minute, second, tzinfo=dt.timezone.utc)
+    visits = [(at(9, 50), at(12, 10)), (at(9, 0), at(10, 0)), (at(10, 0), at(10, 0)), (at(12, 10), at(12, 10)), (at(12, 59, 59), at(12, 59, 59))]
+    table = spark.createDataFrame(visits, "visit_start timestamp, visit_end timestamp")
+    found = [(r.hour.hour, r.peak_visits, (r.peak_at.hour, r.peak_at.minute)) for r in weblogs.open_visits_per_hour(table).orderBy("hour").collect()]
+    assert found == [(9, 2, (9, 50)), (10, 3, (10, 0)), (11, 1, (11, 0)), (12, 2, (12, 10))]

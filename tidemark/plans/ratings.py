@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.timeparts import seconds_to_month
 from tidemark.operators.ranking import top_k, top_k_per_group
-from tidemark.session import scratch_path
+from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sources.delimited import ingest_delimited
 from tidemark.sources.tables import Tables
 
@@ -247,6 +247,44 @@ def orphan_ratings(ratings: DataFrame, raters: DataFrame, films: DataFrame) -> D
     return flagged.where(F.col("missing_user") | F.col("missing_movie"))
 
 
+def rating_subtotals(ratings: DataFrame, raters: DataFrame, films: DataFrame) -> DataFrame:
+    """Ratings by rater gender, age code and genre, with every subtotal up to the grand total.
+
+    One pass over the ratings sums them per film and per user, within each
+    gender and age.  Distinct users and films are then counted from those rows,
+    which are far fewer, at all levels at once.
+    """
+    checkpoint_root(ratings.sparkSession)
+    genres = F.array_distinct(F.filter(F.split("genres", r"\|"), lambda g: g != F.lit("")))
+    joined = _rated(ratings).join(raters.select("user_id", "gender", "age"), "user_id").join(films.select("movie_id", genres.alias("genres")), "movie_id")
+    sides = F.array(F.struct(F.lit(True).alias("is_film"), F.col("movie_id").alias("id")), F.struct(F.lit(False).alias("is_film"), F.col("user_id").alias("id")))
+    summed = (
+        joined.select("gender", "age", "genres", "rating", F.inline(sides))
+        .groupBy("is_film", "id", "gender", "age", "genres")
+        .agg(F.count("*").alias("n"), F.sum("rating").alias("stars"))
+        .checkpoint()
+    )
+    # Besides its own genres, each row belongs to all genres together.
+    own = F.transform(F.coalesce("genres", F.array().cast("array<string>")), lambda g: F.struct(g.alias("genre"), F.lit(False).alias("all_genres")))
+    pooled = F.array(F.struct(F.lit(None).cast("string").alias("genre"), F.lit(True).alias("all_genres")))
+    film = lambda value: F.when(F.col("is_film"), value)
+    levels = [[*split, "genre", "all_genres"] for split in (["gender", "age"], ["gender"], ["age"], [])]
+    return (
+        summed.select("is_film", "id", "gender", "age", "n", "stars", F.inline(F.concat(own, pooled)))
+        .groupingSets(levels, "gender", "age", "genre", "all_genres")
+        .agg(
+            F.grouping("gender").cast("boolean").alias("all_genders"),
+            F.grouping("age").cast("boolean").alias("all_ages"),
+            F.sum(film(F.col("n"))).alias("n_ratings"),
+            F.countDistinct(F.when(~F.col("is_film"), F.col("id"))).alias("n_users"),
+            F.countDistinct(film(F.col("id"))).alias("n_movies"),
+            (F.sum(film(F.col("stars"))) / F.sum(film(F.col("n")))).alias("mean_rating"),
+        )
+        .where("n_ratings > 0")
+        .select("gender", "age", "genre", "all_genders", "all_ages", "all_genres", "n_ratings", "n_users", "n_movies", "mean_rating")
+    )
+
+
 def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     """The newest line of every (user, movie) pair and how many lines it replaces.
 
@@ -443,3 +481,8 @@ def title_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
 def rater_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return rater_profiles(t.star_ratings, t.raters)
+
+
+def rating_subtotals_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return rating_subtotals(t.star_ratings, t.raters, t.films)

@@ -173,3 +173,18 @@ SELECT p.movie_id, f.title, p.recent_ratings, p.earlier_ratings,
        p.recent_ratings::DOUBLE / (p.recent_ratings + p.earlier_ratings) AS recent_share
 FROM per_movie p JOIN films f ON p.movie_id = f.movie_id
 """
+
+RATING_SUBTOTALS_SQL = """
+WITH joined AS (
+  SELECT user_id, movie_id, rating, gender, age, list_distinct(list_filter(string_split(genres, '|'), lambda g: g <> '')) AS genres
+  FROM star_ratings JOIN raters USING (user_id) JOIN films USING (movie_id) WHERE rating IS NOT NULL
+), labelled AS (
+  SELECT user_id, movie_id, rating, gender, age, NULL AS genre, true AS all_genres FROM joined
+  UNION ALL SELECT user_id, movie_id, rating, gender, age, unnest(genres), false FROM joined
+)
+SELECT gender, age, genre, grouping(gender) = 1 AS all_genders, grouping(age) = 1 AS all_ages, all_genres,
+       count(*)::BIGINT AS n_ratings, count(DISTINCT user_id)::BIGINT AS n_users, count(DISTINCT movie_id)::BIGINT AS n_movies,
+       avg(rating) AS mean_rating
+FROM labelled
+GROUP BY GROUPING SETS ((gender, age, genre, all_genres), (gender, genre, all_genres), (age, genre, all_genres), (genre, all_genres))
+"""

@@ -19,14 +19,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import numeric_value, signed_digits
 from tidemark.functions.text import utf8_text
-from tidemark.functions.timeparts import local_date, parse_offset, trailing_bounds
+from tidemark.functions.timeparts import MS_PER_DAY, local_date, parse_offset, trailing_bounds
 from tidemark.operators.quarantine import check_on_error, fail_on, kept
-from tidemark.session import scratch_path
+from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sources.tables import Tables
 
 SENSOR_FAMILY = "info"
@@ -402,6 +402,36 @@ def sensor_device_status(rows: DataFrame, prefix_length: int = 7) -> DataFrame:
     )
 
 
+def known_state(text: Column) -> Column:
+    """True or false if the text says so (trimmed, any case), else null."""
+    state = F.lower(F.trim(text))
+    return F.when(state.isin("true", "false"), state == "true")
+
+
+def temperature_with_door_state(rows: DataFrame, prefix_length: int = 7) -> DataFrame:
+    """Each numeric temperature with the device's last known door state, however old, and when it was read.
+
+    States are carried over the readings of a device day by day, and then from
+    day to day, so a device with most of the readings is spread over its days.
+    Of several states at the same time, that of the smallest row key counts.
+    """
+    checkpoint_root(rows.sparkSession)
+    day = F.floor(F.col("time") / MS_PER_DAY)
+    known = rows.select("row_key", device_of(F.col("row_key"), prefix_length).alias("device"), "time", _temperature(rows).alias("temperature"), known_state(F.col("door_state")).alias("door"), day.alias("day")).checkpoint()
+    same_time = Window.partitionBy("device", "day", "time").orderBy("row_key").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    here = F.first("door", ignorenulls=True).over(same_time)
+    stated = known.withColumn("here", here).withColumn("here", F.when(F.col("here").isNotNull(), F.struct(F.col("here").alias("door_state"), F.col("time").alias("door_time"))))
+    within_day = Window.partitionBy("device", "day").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    carried = stated.withColumn("here", F.last("here", ignorenulls=True).over(within_day)).where("temperature is not null")
+    earlier_days = Window.partitionBy("device").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    first_key = F.min_by("door", F.when(F.col("door").isNotNull(), F.struct(F.bitwise_not("time"), "row_key")))
+    last_of_day = known.groupBy("device", "day").agg(first_key.alias("door_state"), F.max(F.when(F.col("door").isNotNull(), F.col("time"))).alias("door_time"))
+    last_of_day = last_of_day.withColumn("last", F.when(F.col("door_state").isNotNull(), F.struct("door_state", "door_time")))
+    before = last_of_day.select("device", "day", F.last("last", ignorenulls=True).over(earlier_days).alias("before"))
+    state = F.coalesce("here", "before")
+    return carried.join(before, ["device", "day"]).select("row_key", "device", "time", "temperature", state["door_state"].alias("door_state"), state["door_time"].alias("door_time"))
+
+
 # ------------------------------------------------------------------ table-level jobs
 
 
@@ -440,6 +470,10 @@ def sensor_device_status_job(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_device_status(readings(_cells(spark, folder)))
 
 
+def temperature_with_door_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    return temperature_with_door_state(readings(_cells(spark, folder), ["temperature", "door_state"]))
+
+
 def sensor_mean_temperature_job(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_mean_temperature(readings(_cells(spark, folder), ["temperature"]))
 

@@ -138,3 +138,15 @@ counts AS (
   FROM readings GROUP BY ALL)
 SELECT device, day, readings, readings / avg(readings) OVER (PARTITION BY day) AS times_day_mean FROM counts
 """
+
+TEMPERATURE_WITH_DOOR_STATE_SQL = f"""
+WITH {READINGS},
+keyed_readings AS (SELECT *, substr(row_key, 1, 7) AS device FROM readings),
+states AS (
+  SELECT device, time, arg_min(lower(trim(door_state)) = 'true', row_key) AS door_state FROM keyed_readings
+  WHERE lower(trim(door_state)) IN ('true', 'false') GROUP BY device, time)
+SELECT k.row_key, k.device, k.time, n.temperature, s.door_state, s.time AS door_time
+FROM keyed_readings k JOIN numeric_readings n USING (row_key)
+ASOF LEFT JOIN states s ON s.device = k.device AND s.time <= k.time
+WHERE n.temperature IS NOT NULL
+"""

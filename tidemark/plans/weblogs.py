@@ -11,6 +11,8 @@ traffic) is collapsed map-side and never concentrates raw lines in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ from tidemark.operators.quarantine import (
     write_routed,
 )
 from tidemark.operators.ranking import top_k
-from tidemark.session import scratch_path
+from tidemark.operators.running import with_running_total, with_running_totals
+from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sources.tables import Tables
 from tidemark.sources.textlines import read_lines
 
@@ -238,6 +241,60 @@ def client_visits(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def open_visits_per_hour(visits: DataFrame) -> DataFrame:
+    """Per UTC hour, the most ``visits`` open at one instant, and the first such instant.
+
+    A visit counts from its first to its last second.  The number open follows
+    from a running total over the seconds in which it changes; the start of each
+    hour that a visit reaches into is added, since the peak may stand there.
+    """
+    first, last = F.unix_seconds("visit_start"), F.unix_seconds("visit_end")
+    hours = F.floor(last / 3600) - F.floor(first / 3600)
+    reached = F.when(hours > 0, F.transform(F.sequence(F.lit(1), F.greatest(hours, F.lit(1))), lambda h: F.struct(((F.floor(first / 3600) + h) * 3600).alias("second"), F.lit(0).alias("change"))))
+    ends = F.array(F.struct(first.alias("second"), F.lit(1).alias("change")), F.struct((last + 1).alias("second"), F.lit(-1).alias("change")))
+    changes = visits.select(F.inline(F.concat(ends, F.coalesce(reached, F.array())))).groupBy("second").agg(F.sum("change").alias("change"))
+    counted = with_running_total(changes, ["second"], "change", "before").select("second", (F.col("before") + F.col("change")).alias("open"))
+    peak = F.max(F.struct("open", (-F.col("second")).alias("at")))
+    peaks = counted.groupBy(F.floor(F.col("second") / 3600).alias("hour")).agg(peak.alias("peak")).where("peak.open > 0")
+    return peaks.select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour"),
+        F.col("peak.open").alias("peak_visits"),
+        F.timestamp_seconds(-F.col("peak.at")).alias("peak_at"),
+    )
+
+
+def client_traffic_ranking(logs: DataFrame) -> DataFrame:
+    """All client addresses by bytes served, with the share of all bytes that goes to each and those before it."""
+    checkpoint_root(logs.sparkSession)
+    clients = logs.groupBy("ip_address").agg(F.count("*").alias("requests"), F.sum("content_size").alias("bytes")).withColumn("_one", F.lit(1)).checkpoint()
+    whole = clients.select(F.sum("bytes")).scalar()
+    ranked = with_running_totals(clients, [F.desc("bytes"), F.asc("ip_address")], {"_ahead": "_one", "_bytes_ahead": "bytes"})
+    running = F.col("_bytes_ahead") + F.col("bytes")
+    return ranked.select(
+        "ip_address",
+        (F.col("_ahead") + 1).alias("rank"),
+        "requests",
+        "bytes",
+        running.alias("running_bytes"),
+        F.when(whole > 0, running / whole).alias("running_share"),
+    )
+
+
+def heavy_endpoints(logs: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Endpoints with at least ``share`` of all requests, and about how many they have.
+
+    Every task keeps a frequent-items sketch, whose size depends on ``error``
+    alone, and sketches are merged.  Estimates are never too low, and too high by
+    at most ``error`` of all requests; an endpoint that close below ``share`` may
+    be listed too.
+    """
+    # A sketch that tracks m items overestimates by 3.5 / m of the input at most; it has room for a third more than it tracks.
+    tracked, most = math.ceil(3.5 / error), math.ceil(1 / (share - error)) + 1
+    found = logs.agg(F.call_function("approx_top_k", "endpoint", F.lit(most), F.lit(tracked)).alias("top"), F.count("*").alias("n"))
+    items = found.select("n", F.inline("top"))
+    return items.where(F.col("count") >= F.col("n") * share).select(F.col("item").alias("endpoint"), F.col("count").alias("requests"))
+
+
 # SQL forms of the classic reports, run over the ``logs`` view that
 # ``ingest_access_log`` registers.  They give the same rows as the DataFrame forms.
 LOGS_VIEW_REPORTS = {
@@ -321,3 +378,15 @@ def content_size_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_visits_job(spark: SparkSession, folder: str) -> DataFrame:
     return client_visits(_logs(spark, folder))
+
+
+def open_visits_per_hour_job(spark: SparkSession, folder: str) -> DataFrame:
+    return open_visits_per_hour(client_visits(_logs(spark, folder)))
+
+
+def client_traffic_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
+    return client_traffic_ranking(_logs(spark, folder))
+
+
+def heavy_endpoints_job(spark: SparkSession, folder: str) -> DataFrame:
+    return heavy_endpoints(_logs(spark, folder))

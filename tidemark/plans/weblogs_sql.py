@@ -85,6 +85,25 @@ SELECT ip_address, first AS visit_start, last AS visit_end, count(*)::BIGINT AS
 FROM bounded GROUP BY ip_address, visit, first, last
 """
 
+OPEN_VISITS_PER_HOUR_SQL = f"""
+WITH visits AS ({CLIENT_VISITS_SQL}),
+instants AS (
+  SELECT visit_start AS instant FROM visits
+  UNION SELECT unnest(generate_series(date_trunc('hour', visit_start) + INTERVAL 1 HOUR, visit_end, INTERVAL 1 HOUR)) FROM visits),
+counted AS (
+  SELECT instant, count(*) AS n FROM instants JOIN visits ON instant BETWEEN visit_start AND visit_end GROUP BY instant)
+SELECT date_trunc('hour', instant) AS hour, max(n)::BIGINT AS peak_visits, arg_max(instant, (n, -epoch(instant))) AS peak_at
+FROM counted GROUP BY ALL
+"""
+
+CLIENT_TRAFFIC_RANKING_SQL = f"""
+WITH {PARSED_LOGS},
+clients AS (SELECT ip_address, count(*)::BIGINT AS requests, sum(content_size)::BIGINT AS bytes FROM logs GROUP BY ip_address)
+SELECT ip_address, row_number() OVER ranked AS rank, requests, bytes, (sum(bytes) OVER ranked)::BIGINT AS running_bytes,
+       CASE WHEN sum(bytes) OVER () > 0 THEN (sum(bytes) OVER ranked)::DOUBLE / sum(bytes) OVER () END AS running_share
+FROM clients WINDOW ranked AS (ORDER BY bytes DESC, ip_address)
+"""
+
 ENDPOINT_ERROR_RATES_SQL = f"""
 WITH {PARSED_LOGS}
 SELECT endpoint, count(*)::BIGINT AS requests,
