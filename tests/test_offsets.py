@@ -61,11 +61,9 @@ def test_ledger_join_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-def test_publish_merged_totals_in_one_commit(spark, scratch_dir, tiny):
+def test_merged_totals_are_written(spark, scratch_dir, tiny):
     messages = spark.read.parquet(f"{tiny}/click_messages.parquet")
     totals = spark.read.parquet(f"{tiny}/click_totals.parquet")
-    root = f"{scratch_dir}/totals"
-    offsets.seed_totals(spark, totals, root)
-    got = offsets.publish_merged_totals(spark, messages, root)
-    expected = offsets.additive_upsert_totals(messages, totals)
+    offsets.write_merged_totals(messages, totals, f"{scratch_dir}/totals")
+    got, expected = spark.read.parquet(f"{scratch_dir}/totals"), offsets.additive_upsert_totals(messages, totals)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

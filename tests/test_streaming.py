@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.streaming_support import land_in_pieces
 from tidemark.plans import clicks, weblogs
 from tidemark.streaming import clickjobs, logjobs
-from tidemark.streaming.store import VersionedStore
+from tidemark.streaming.parts import FINISHED, BatchTables
 
 MESSAGE_SCHEMA = "seq bigint, key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -54,45 +54,77 @@ def _as_dict(df, key, value):
 def test_user_totals_stream_equals_batch(spark, scratch_dir, shuffle):
     messages = _made_up_messages(spark, shuffle=shuffle)
     source = land_in_pieces(messages, f"{scratch_dir}/in", 5)
-    store = VersionedStore(spark, f"{scratch_dir}/store")
+    store = BatchTables(spark, f"{scratch_dir}/store")
     clickjobs.run_available(spark, clickjobs.UserTotalsSink(store), source, f"{scratch_dir}/ckpt")
     got = _as_dict(clickjobs.read_user_totals(store), "uid", "click_count")
     expected = _as_dict(clicks.user_running_totals(_batch_events(messages)), "uid", "click_count")
     assert got == expected
-    assert store.version() == 4
+    assert spark.read.parquet(f"{scratch_dir}/store/{FINISHED}").count() == 5
     assert clickjobs.read_rejects(store).count() == clicks.rejected_messages(clicks.distinct_messages(messages.drop("seq"))).count()
 
 
-class _CrashAfterCommit(clickjobs.UserTotalsSink):
-    """Fails once, after the store commit and before Spark records the batch."""
+class _Breaks(BatchTables):
+    """Fails once in its third batch, before or after the batch's rows count."""
 
-    crashed = False
+    def __init__(self, spark, folder, after):
+        super().__init__(spark, folder)
+        self.after, self.broken = after, False
 
-    def after_commit(self, batch_id):
-        if batch_id == 2 and not _CrashAfterCommit.crashed:
-            _CrashAfterCommit.crashed = True
+    def finish(self, part):
+        breaks = part.startswith(f"{2:012d}") and not self.broken
+        self.broken |= breaks
+        if not breaks or self.after:
+            super().finish(part)
+        if breaks:
             raise RuntimeError("injected crash")
 
 
-def test_crash_after_commit_then_restart_counts_once(spark, scratch_dir):
-    messages = _made_up_messages(spark)
-    source = land_in_pieces(messages, f"{scratch_dir}/in", 6)
-    store = VersionedStore(spark, f"{scratch_dir}/store")
-    with pytest.raises(Exception):
-        clickjobs.run_available(spark, _CrashAfterCommit(store), source, f"{scratch_dir}/ckpt")
-    assert _CrashAfterCommit.crashed
-    clickjobs.run_available(spark, clickjobs.UserTotalsSink(store), source, f"{scratch_dir}/ckpt")
-    expected = _as_dict(clicks.user_running_totals(_batch_events(messages)), "uid", "click_count")
-    assert _as_dict(clickjobs.read_user_totals(store), "uid", "click_count") == expected
-    # A new checkpoint re-reads every file; the committed offsets keep totals unchanged.
-    clickjobs.run_available(spark, clickjobs.UserTotalsSink(store), source, f"{scratch_dir}/ckpt2")
-    assert _as_dict(clickjobs.read_user_totals(store), "uid", "click_count") == expected
+def _lists(events):
+    by_key = {}
+    for r in clicks.platform_windows_zero_filled(events).collect():
+        by_key.setdefault(r.os_type, []).append((r.window_end, r.click_count))
+    return {(key, position, str(count)) for key, items in by_key.items() for position, (_, count) in enumerate(sorted(items, reverse=True))}
+
+
+def _rows(frame):
+    return set(map(tuple, frame.collect()))
+
+
+# Each sink, what its reader gives, and the same from all messages at once.
+SINKS = {
+    "totals": (clickjobs.UserTotalsSink, lambda t: _rows(clickjobs.read_user_totals(t)), lambda e: _rows(clicks.user_running_totals(e).select("uid", "click_count"))),
+    "counters": (clickjobs.HashCountersSink, lambda t: _rows(clickjobs.read_hash_counters(t).select("field", "value")), lambda e: _rows(clicks.user_running_totals(e).select("uid", "click_count"))),
+    "platform totals": (clickjobs.PlatformWindowsSink, lambda t: _rows(clickjobs.read_platform_totals(t)), lambda e: _rows(clicks.platform_window_double_totals(e))),
+    "platform lists": (clickjobs.PlatformWindowsSink, lambda t: _rows(clickjobs.read_history_lists(t)), _lists),
+    "archive": (clickjobs.ClickArchiveSink, lambda t: _rows(clickjobs.read_archive(t).drop("event_hour")), _rows),
+    "silent users": (lambda t: clickjobs.SilentUsersSink(t, 9000), lambda t: _rows(clickjobs.read_silent_users(t, 9000)), lambda e: _rows(clicks.silent_users(clicks.user_activity(e, 9000), 9000))),
+    "switches": (lambda t: clickjobs.PlatformSwitchesSink(t, 2000), lambda t: _rows(clickjobs.read_platform_switches(t)), lambda e: _rows(clicks.platform_switches(e, 2000))),
+}
+
+
+@pytest.mark.parametrize("name", SINKS)
+@pytest.mark.parametrize("after", [False, True], ids=["before rows count", "after rows count"])
+def test_crashes_and_new_checkpoints_change_nothing(spark, scratch_dir, name, after):
+    sink, read, at_once = SINKS[name]
+    messages = _made_up_messages(spark, n=400, shuffle=after)
+    source = land_in_pieces(messages, f"{scratch_dir}/in", 4)
+    tables = BatchTables(spark, f"{scratch_dir}/tables")
+    breaking = _Breaks(spark, tables.folder, after)
+    with pytest.raises(Exception, match="injected crash"):
+        clickjobs.run_available(spark, sink(breaking), source, f"{scratch_dir}/ckpt")
+    assert breaking.broken
+    expected = at_once(_batch_events(messages))
+    clickjobs.run_available(spark, sink(tables), source, f"{scratch_dir}/ckpt")
+    assert read(tables) == expected and expected
+    # A new checkpoint reads every file again; the offsets already counted keep the result as it is.
+    clickjobs.run_available(spark, sink(tables), source, f"{scratch_dir}/ckpt-new")
+    assert read(tables) == expected
 
 
 def test_hash_counters(spark, scratch_dir):
     messages = _made_up_messages(spark, n=300)
     source = land_in_pieces(messages, f"{scratch_dir}/in", 3)
-    store = VersionedStore(spark, f"{scratch_dir}/store")
+    store = BatchTables(spark, f"{scratch_dir}/store")
     clickjobs.run_available(spark, clickjobs.HashCountersSink(store), source, f"{scratch_dir}/ckpt")
     rows = clickjobs.read_hash_counters(store).collect()
     assert {r.hash_key for r in rows} == {"app::user:click"}
@@ -100,44 +132,6 @@ def test_hash_counters(spark, scratch_dir):
     assert {r.field: r.value for r in rows} == expected
 
 
-def test_compaction_keeps_totals(spark, scratch_dir):
-    messages = _made_up_messages(spark, n=300)
-    source = land_in_pieces(messages, f"{scratch_dir}/in", 6)
-    store = VersionedStore(spark, f"{scratch_dir}/store")
-    clickjobs.run_available(spark, clickjobs.UserTotalsSink(store, compact_after=2), source, f"{scratch_dir}/ckpt")
-    assert len(store.parts("totals")) <= 3
-    expected = _as_dict(clicks.user_running_totals(_batch_events(messages)), "uid", "click_count")
-    assert _as_dict(clickjobs.read_user_totals(store), "uid", "click_count") == expected
-
-
-@pytest.mark.parametrize("shuffle", [False, True])
-def test_window_jobs_equal_batch(spark, scratch_dir, shuffle):
-    messages = _made_up_messages(spark, shuffle=shuffle)
-    source = land_in_pieces(messages, f"{scratch_dir}/in", 4)
-    events = _batch_events(messages)
-    table_store = VersionedStore(spark, f"{scratch_dir}/table")
-    sink = clickjobs.PlatformWindowsSink(table_store, "table", lateness_ms=60_000)
-    clickjobs.run_available(spark, sink, source, f"{scratch_dir}/ckpt1")
-    sink.drain()
-    got = _as_dict(clickjobs.read_platform_totals(table_store), "os_type", "click_count")
-    assert got == _as_dict(clicks.platform_window_double_totals(events), "os_type", "click_count")
-
-    list_store = VersionedStore(spark, f"{scratch_dir}/lists")
-    sink = clickjobs.PlatformWindowsSink(list_store, "lists", lateness_ms=60_000)
-    clickjobs.run_available(spark, sink, source, f"{scratch_dir}/ckpt2")
-    sink.drain()
-    lists = clickjobs.read_history_lists(list_store).collect()
-    filled = clicks.platform_windows_zero_filled(events).collect()
-    by_key = {}
-    for r in filled:
-        by_key.setdefault(r.os_type, []).append((r.window_end, r.click_count))
-    expected = set()
-    for os_type, items in by_key.items():
-        for position, (_, count) in enumerate(sorted(items, reverse=True)):
-            expected.add((os_type, position, str(count)))
-    assert {(r.list_key, r.position, r.value) for r in lists} == expected
-
-
 def test_resumable_totals_start_from_ledger(spark, scratch_dir):
     messages = _made_up_messages(spark)
     source = land_in_pieces(messages, f"{scratch_dir}/in", 4)
@@ -146,7 +140,7 @@ def test_resumable_totals_start_from_ledger(spark, scratch_dir):
         "group_id string, topic string, partition int, until_offset bigint",
     )
     prior = spark.createDataFrame([("u1", "10"), ("u1", "12"), ("u9", "5"), (None, "4")], "uid string, click_count string")
-    store = VersionedStore(spark, f"{scratch_dir}/store")
+    store = BatchTables(spark, f"{scratch_dir}/store")
     sink = clickjobs.ResumableTotalsSink(store)
     sink.initialize(ledger, prior)
     clickjobs.run_available(spark, sink, source, f"{scratch_dir}/ckpt")
@@ -177,7 +171,7 @@ def test_resumable_totals_start_from_ledger(spark, scratch_dir):
 def test_archive_has_each_message_once(spark, scratch_dir):
     messages = _made_up_messages(spark, shuffle=True)
     source = land_in_pieces(messages, f"{scratch_dir}/in", 4)
-    store = VersionedStore(spark, f"{scratch_dir}/store")
+    store = BatchTables(spark, f"{scratch_dir}/store")
     clickjobs.run_available(spark, clickjobs.ClickArchiveSink(store), source, f"{scratch_dir}/ckpt")
     clickjobs.run_available(spark, clickjobs.ClickArchiveSink(store), source, f"{scratch_dir}/ckpt-new")
     archived = clickjobs.read_archive(store)
@@ -194,7 +188,7 @@ def test_endpoint_counts_stream_equals_batch(spark, scratch_dir, tiny):
     lines = spark.read.parquet(f"{tiny}/access_lines.parquet").select(
         "value", F.col("_metadata.row_index").alias("seq"))
     source = land_in_pieces(lines, f"{scratch_dir}/logs", 4, fmt="text")
-    store = VersionedStore(spark, f"{scratch_dir}/store")
+    store = BatchTables(spark, f"{scratch_dir}/store")
     logjobs.run_available_logs(spark, logjobs.EndpointCountsSink(store), source, f"{scratch_dir}/ckpt")
     logjobs.run_available_logs(spark, logjobs.EndpointCountsSink(store), source, f"{scratch_dir}/ckpt-new")
     got = _as_dict(logjobs.read_endpoint_counts(store), "endpoint", "total")
@@ -206,7 +200,7 @@ def test_endpoint_counts_stream_equals_batch(spark, scratch_dir, tiny):
 def test_kafka_starting_offsets_from_ledger(spark, scratch_dir):
     import json
 
-    store = VersionedStore(spark, f"{scratch_dir}/store")
+    store = BatchTables(spark, f"{scratch_dir}/store")
     ledger = spark.createDataFrame(
         [("click-totals", "user_events", 0, 150), ("click-totals", "user_events", 2, 40), ("other", "user_events", 1, 9)],
         "group_id string, topic string, partition int, until_offset bigint",
@@ -231,7 +225,7 @@ def test_stateful_windows_emit_closed_windows_once(spark, scratch_dir):
         value = ('{"uid":"flush","event_time":"%d","os_type":"FLUSH","click_count":0}' % flush_ms).encode()
         flush = spark.createDataFrame([(None, value, "user_events", 9, offset, T0)], MESSAGE_SCHEMA.replace("seq bigint, ", ""))
         flush.coalesce(1).write.parquet(f"{scratch_dir}/in/piece-{100 + i:04d}")
-    store = VersionedStore(spark, f"{scratch_dir}/store")
+    store = BatchTables(spark, f"{scratch_dir}/store")
     query = stateful.start_stateful_windows(
         read_message_stream(spark, source, 1), store, f"{scratch_dir}/ckpt", "10 minutes", {"availableNow": True}
     )
@@ -243,34 +237,11 @@ def test_stateful_windows_emit_closed_windows_once(spark, scratch_dir):
     assert {k: v for k, v in got.items() if k[1] != "FLUSH"} == expected
 
 
-def test_store_finds_newest_version_without_listing(spark, scratch_dir):
-    root = f"{scratch_dir}/store"
-    writer = VersionedStore(spark, root)
-    rows = spark.createDataFrame([("a", 1)], "uid string, click_count bigint")
-    for i in range(11):
-        writer.commit(append={"totals": rows}, meta={"n": i})
-    reader = VersionedStore(spark, root)
-    assert reader.version() == 10 and reader.meta()["n"] == 10
-    assert clickjobs.read_user_totals(reader).first().click_count == 11
-
-
-def test_archive_compaction_keeps_rows(spark, scratch_dir):
-    messages = _made_up_messages(spark, n=300)
-    source = land_in_pieces(messages, f"{scratch_dir}/in", 5)
-    store = VersionedStore(spark, f"{scratch_dir}/store")
-    clickjobs.run_available(spark, clickjobs.ClickArchiveSink(store, compact_after=2), source, f"{scratch_dir}/ckpt")
-    assert len(store.parts("archive")) <= 3
-    archived = clickjobs.read_archive(store).drop("event_hour")
-    events = _batch_events(messages)
-    assert archived.exceptAll(events).count() == 0 and events.exceptAll(archived).count() == 0
-
-
 def test_closed_windows_survive_a_new_checkpoint(spark, scratch_dir):
     """Batch numbers start again with a new checkpoint; new windows must still be kept, and old ones not repeated."""
     from tidemark.streaming import stateful
-    from tidemark.streaming.store import VersionedStore
 
-    store = VersionedStore(spark, f"{scratch_dir}/windows")
+    store = BatchTables(spark, f"{scratch_dir}/windows")
     rows = [f"(timestamp'2024-03-01 00:00:{i:02d}', timestamp'2024-03-01 00:00:{i + 10:02d}', 'PC', {i}L)" for i in (0, 5, 10)]
     batch = lambda *values: spark.sql("select * from values " + ", ".join(values) + " as t(window_start, window_end, os_type, click_count)")
     stateful.ClosedWindowsSink(store)(batch(*rows[:2]), 5)
@@ -287,8 +258,56 @@ def test_late_events_are_counted(spark, scratch_dir):
         value = ('{"uid":"u","event_time":"%d","os_type":"PC","click_count":1}' % event_ms).encode()
         row = spark.createDataFrame([(None, value, "user_events", 0, i, T0)], MESSAGE_SCHEMA.replace("seq bigint, ", ""))
         row.coalesce(1).write.parquet(f"{scratch_dir}/in/piece-{i:04d}")
-    store = VersionedStore(spark, f"{scratch_dir}/store")
+    store = BatchTables(spark, f"{scratch_dir}/store")
     source = read_message_stream(spark, f"{scratch_dir}/in/piece-*", 1)
     query = stateful.start_stateful_windows(source, store, f"{scratch_dir}/ckpt", "1 minute", {"availableNow": True})
     query.awaitTermination()
     assert stateful.late_rows(query) == 1
+
+
+def _events(spark, rows):
+    """Invented events (uid, os_type, event_time, click_count)."""
+    schema = "uid string, os_type string, event_time long, click_count long, topic string, partition int, offset long"
+    return spark.createDataFrame([(*row, "t", 0, i) for i, row in enumerate(rows)], schema)
+
+
+def _random_rows(seed, n=700):
+    rng = random.Random(seed)
+    return [(rng.choice("aaab"), rng.choice(["PC", "PC", "PC", "IOS", "Android"]), rng.choice([rng.randrange(40), rng.randrange(3000)]) * 500, rng.randrange(4)) for _ in range(n)]
+
+
+@pytest.mark.parametrize("within", [500, 2000, 60_000])
+def test_platform_switches_equal_a_search_of_all_pairs(spark, within):
+    rows = _random_rows(within)
+    expected = set()
+    for i, (uid, os_type, time, _) in enumerate(rows):
+        others = [(-t, o) for u, o, t, _ in rows if u == uid and o != os_type and 0 <= time - t <= within]
+        if others:
+            newest, other = min(others)
+            expected.add(("t", 0, i, uid, os_type, time, other, -newest))
+    assert _rows(clicks.platform_switches(_events(spark, rows), within)) == expected
+
+
+def test_silent_users_equal_a_walk_over_each_user(spark):
+    silence, rows = 5000, [(u, o, t + 86_390_000, n) for u, o, t, n in _random_rows(5, 300)]
+    newest, expected = max(t for _, _, t, _ in rows), set()
+    for uid in "ab":
+        stretch = []
+        for time, count in sorted((t, n) for u, _, t, n in rows if u == uid) + [(10**12, 0)]:
+            if stretch and time - stretch[-1][0] > silence:
+                if stretch[-1][0] + silence < newest:
+                    expected.add((uid, stretch[-1][0], stretch[0][0], len(stretch), sum(n for _, n in stretch)))
+                stretch = []
+            stretch.append((time, count))
+    assert _rows(clicks.silent_users(clicks.user_activity(_events(spark, rows), silence), silence)) == expected
+    # Activity kept by separate batches overlaps.
+    halves = [clicks.user_activity(_events(spark, rows[i::3]), silence) for i in range(3)]
+    assert _rows(clicks.silent_users(halves[0].unionAll(halves[1]).unionAll(halves[2]), silence)) == expected
+
+
+def test_open_windows_can_be_left_out(spark, scratch_dir):
+    tables = BatchTables(spark, f"{scratch_dir}/tables")
+    buckets = spark.createDataFrame([(0, "PC", 1), (20_000, "PC", 2)], clickjobs.BUCKETS_SCHEMA)
+    tables.add({"buckets": buckets}, None)
+    assert _rows(clickjobs.read_platform_totals(tables)) == {("PC", 6)}
+    assert _rows(clickjobs.read_platform_totals(tables, lateness_ms=5000)) == {("PC", 2)}

@@ -23,11 +23,11 @@ from __future__ import annotations
 
 from math import gcd
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.clickjson import CLICK_FIELDS, encoded_click, with_decoded_click
-from tidemark.functions.timeparts import MS_PER_HOUR, MS_PER_MINUTE, truncate_ms
+from tidemark.functions.timeparts import MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, truncate_ms
 from tidemark.operators.quarantine import check_on_error, fail_on, kept
 from tidemark.operators.ranking import top_k
 from tidemark.session import scratch_path
@@ -231,12 +231,17 @@ def platform_sliding_windows(
 
 def zero_filled(sums: DataFrame, key: str, slide_ms: int) -> DataFrame:
     """Add a 0 row for every idle window of a key, from its own first window end
-    through the last window end of any key.  Input and output: (end_ms, key, click_count)."""
+    through the last window end of any key.  Input and output: (end_ms, key, click_count).
+
+    The ends are listed day by day, so no row holds those of a key's whole history."""
     last_any = sums.select(F.max("end_ms")).scalar()
     firsts = sums.groupBy(key).agg(F.min("end_ms").alias("first_end"))
-    grid = firsts.select(
-        key, F.explode(F.sequence("first_end", last_any, F.lit(slide_ms).cast("bigint"))).alias("end_ms")
-    )
+    of_day = lambda end: F.floor(end / F.lit(MS_PER_DAY))
+    days = firsts.select(key, "first_end", F.explode(F.sequence(of_day(F.col("first_end")), of_day(last_any))).alias("day"))
+    low = F.greatest("first_end", F.ceil(F.col("day") * MS_PER_DAY / slide_ms) * slide_ms)
+    high = F.least((F.col("day") + 1) * MS_PER_DAY - 1, last_any)
+    ends = F.when(low <= high, F.sequence(low, high, F.lit(slide_ms).cast("bigint")))
+    grid = days.repartition(key, "day").select(key, F.explode(ends).alias("end_ms"))
     filled = grid.join(sums, ["end_ms", key], "left")
     return filled.select("end_ms", key, F.coalesce("click_count", F.lit(0)).cast("bigint").alias("click_count"))
 
@@ -258,6 +263,63 @@ def platform_window_double_totals(
     return sums.groupBy("os_type").agg(F.sum("click_count").alias("click_count"))
 
 
+# --------------------------------------------------------------------- user behaviour
+
+
+def platform_switches(events: DataFrame, within_ms: int = 60_000) -> DataFrame:
+    """Clicks that follow within ``within_ms`` on one by the same user on another platform, with the latest such.
+
+    A user's clicks are looked at in stretches of time, each with the end of the
+    one before, so a busy user is spread over many tasks.  No pairs are formed:
+    while a user stays on one platform, the last click elsewhere is carried on.
+    """
+    stretch = lambda time: F.floor(time / F.lit(10 * within_ms))
+    instants = events.groupBy("uid", "event_time").agg(F.array_sort(F.collect_set("os_type")).alias("here"))
+    near = instants.withColumn("stretch", F.explode(F.array_distinct(F.array(stretch(F.col("event_time")), stretch(F.col("event_time") + within_ms)))))
+    order = Window.partitionBy("uid", "stretch").orderBy("event_time")
+    before, alone = F.lag("here").over(order), F.size("here") == 1
+    elsewhere = F.struct(F.array_min(F.array_except(before, "here")).alias("from_os_type"), F.lag("event_time").over(order).alias("from_time"))
+    moved = near.withColumn("last", F.when(alone & (before != F.col("here")), elsewhere))
+    carried = moved.withColumn("last", F.last("last", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    known = carried.where(F.col("stretch") == stretch(F.col("event_time"))).select("uid", "event_time", "here", "last")
+    other = F.array_min(F.array_except("here", F.array("os_type")))
+    from_os = F.when(F.size("here") > 1, other).otherwise(F.col("last.from_os_type"))
+    from_time = F.when(F.size("here") > 1, F.col("event_time")).otherwise(F.col("last.from_time"))
+    found = events.join(known, ["uid", "event_time"]).select(*MESSAGE_ID, "uid", "os_type", "event_time", from_os.alias("from_os_type"), from_time.alias("from_time"))
+    return found.where(F.col("event_time") - F.col("from_time") <= within_ms)
+
+
+def _joined_activity(parts: DataFrame, keys: list[str], silence_ms: int) -> DataFrame:
+    """Join stretches of activity within ``keys`` unless more than ``silence_ms`` lies between them."""
+    order = Window.partitionBy(*keys).orderBy("first", "last")
+    reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("first") - reach > silence_ms, F.lit(True)).cast("int")
+    numbered = parts.withColumn("_opens", opens).withColumn("_stretch", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    sums = [F.sum(c).alias(c) for c in ("messages", "click_count")]
+    return numbered.groupBy(*keys, "_stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"), *sums).drop("_stretch")
+
+
+def user_activity(events: DataFrame, silence_ms: int = 600_000) -> DataFrame:
+    """(uid, day, first, last, messages, click_count): stretches of a user's clicks without a longer silence, day by day."""
+    times = events.groupBy("uid", F.col("event_time").alias("first")).agg(F.count("*").alias("messages"), F.sum("click_count").alias("click_count"))
+    dated = times.withColumns({"last": F.col("first"), "day": F.floor(F.col("first") / MS_PER_DAY)})
+    return _joined_activity(dated, ["uid", "day"], silence_ms)
+
+
+def silent_users(activity: DataFrame, silence_ms: int = 600_000) -> DataFrame:
+    """One row for each time a user fell silent for more than ``silence_ms``, with the activity before.
+
+    ``activity`` may hold several overlapping stretches for a user and day, as
+    separate batches give them.  A silence counts once some user's click lies
+    beyond it.
+    """
+    of_day = _joined_activity(activity, ["uid", "day"], silence_ms)
+    whole = _joined_activity(of_day, ["uid"], silence_ms)
+    newest = activity.select(F.max("last")).scalar()
+    ended = whole.where(F.col("last") + silence_ms < newest)
+    return ended.select("uid", F.col("last").alias("silent_since"), F.col("first").alias("active_since"), "messages", "click_count")
+
+
 # ------------------------------------------------------------------------- reports
 
 

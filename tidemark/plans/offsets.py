@@ -28,7 +28,6 @@ from tidemark.plans.clicks import (
 )
 from tidemark.session import scratch_path
 from tidemark.sources.tables import Tables
-from tidemark.streaming.store import VersionedStore
 
 LEDGER_KEY = ["group_id", "topic", "partition"]
 LEDGER_COLUMNS = [*LEDGER_KEY, "until_offset"]
@@ -160,20 +159,9 @@ def lost_click_audit(messages: DataFrame, ledger: DataFrame, totals: DataFrame,
     return both.where(F.col("processed") > F.col("stored")).withColumn("lost", F.col("processed") - F.col("stored"))
 
 
-def publish_merged_totals(spark: SparkSession, messages: DataFrame, store_root: str) -> DataFrame:
-    """Add the clicks of ``messages`` into the totals held in a store and publish
-    the merged table as one new version: readers see the old or the new totals,
-    never a half-written table.  Seed the store with ``seed_totals`` first."""
-    store = VersionedStore(spark, store_root)
-    prior = store.read("totals", "uid string, click_count bigint")
-    deltas = user_running_totals(valid_messages(messages)).select("uid", "click_count")
-    store.commit(replace={"totals": merge_totals(prior, deltas)})
-    return store.read("totals", "uid string, click_count bigint")
-
-
-def seed_totals(spark: SparkSession, totals: DataFrame, store_root: str) -> None:
-    """Publish a text totals table (see ``prior_totals``) as a store's first version."""
-    VersionedStore(spark, store_root).commit(replace={"totals": prior_totals(totals)})
+def write_merged_totals(messages: DataFrame, totals: DataFrame, path: str) -> None:
+    """Write the totals with the clicks of ``messages`` added to a new table; Spark commits it as a whole."""
+    additive_upsert_totals(messages, totals).write.mode("errorifexists").parquet(path)
 
 
 # ------------------------------------------------------------------ table-level jobs
@@ -197,11 +185,11 @@ def partition_offset_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def additive_upsert_totals_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged totals, after publishing them in one commit."""
+    """The merged totals, after writing them."""
     t = Tables(spark, folder)
-    store = scratch_path(spark, "click-totals")
-    seed_totals(spark, t.click_totals, store)
-    return publish_merged_totals(spark, t.click_messages, store)
+    path = scratch_path(spark, "click-totals")
+    write_merged_totals(t.click_messages, t.click_totals, path)
+    return spark.read.parquet(path)
 
 
 def lost_click_audit_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,19 +1,17 @@
-"""Streaming click jobs whose sinks survive crashes, replays and restarts.
+"""Streaming click jobs whose results survive crashes, replays and restarts.
 
 Every job reads the click topic as a stream and handles each micro-batch in
 ``foreachBatch`` with a *sink* object:
 
-1. drop messages already committed: the store keeps the committed offsets of
-   every topic partition as ranges (``tidemark.operators.offset_ranges``), so a
-   replayed batch, a redelivered copy or a restart from a new checkpoint
-   contributes nothing twice;
-2. decode the fresh messages and compute the batch's additive outputs with the
-   same DataFrame functions as the batch reports (``tidemark.plans.clicks``);
-3. commit the outputs, the rejects and the advanced offset ranges together as
-   one version of a ``VersionedStore``.
-
-Targets are additive tables (deltas) that readers fold by key; the store
-compacts them periodically.  Nothing is kept in Spark's state store, so the
+1. drop messages already counted: the offsets of every topic partition are kept
+   as ranges (``tidemark.operators.offset_ranges``), so a replayed batch, a
+   redelivered copy or a restart from a new checkpoint contributes nothing twice;
+2. decode the fresh messages and compute the batch's own sums with the same
+   DataFrame functions as the batch reports (``tidemark.plans.clicks``);
+3. append them, the rejects and the advanced ranges as one part of a
+   ``BatchTables`` folder.
+
+Readers sum the parts by key.  Nothing is kept in Spark's state store, so the
 streaming checkpoint only records source progress and may even be lost.
 """
 
@@ -26,19 +24,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.timeparts import MS_PER_HOUR, local_date, truncate_ms
+from tidemark.functions.timeparts import MS_PER_DAY, MS_PER_HOUR, local_date, truncate_ms
 from tidemark.operators.offset_ranges import RANGE_SCHEMA, ranges_before, ranges_of, unseen_messages
-from tidemark.plans.clicks import decode_clicks, rejected_messages, tag_messages, windows_from_buckets
+from tidemark.plans import clicks
+from tidemark.plans.clicks import decode_clicks, rejected_messages, tag_messages
 from tidemark.plans.offsets import DEFAULT_GROUP, LEDGER_COLUMNS, prior_totals, saved_positions, update_ledger
 from tidemark.sources.messages import read_message_stream
-from tidemark.streaming.store import VersionedStore
+from tidemark.streaming.parts import BatchTables
 
 TOTALS_SCHEMA = "uid string, click_count bigint"
 COUNTERS_SCHEMA = "hash_key string, field string, value bigint"
-WINDOW_SUMS_SCHEMA = "end_ms bigint, os_type string, click_count bigint"
-PLATFORM_TOTALS_SCHEMA = "os_type string, click_count bigint"
-LIST_ROWS_SCHEMA = "os_type string, end_ms bigint, click_count bigint"
-FIRSTS_SCHEMA = "os_type string, first_end bigint"
+BUCKETS_SCHEMA = "bucket bigint, os_type string, clicks bigint"
+ACTIVITY_SCHEMA = "uid string, day bigint, first bigint, last bigint, messages bigint, click_count bigint"
+SWITCHES_SCHEMA = "topic string, partition int, offset bigint, uid string, os_type string, event_time bigint, from_os_type string, from_time bigint"
 REJECTS_SCHEMA = "topic string, partition int, offset bigint, value binary, reason string"
 LEDGER_SCHEMA = "group_id string, topic string, partition int, until_offset bigint"
 ARCHIVE_SCHEMA = (
@@ -58,57 +56,35 @@ EVERY_FIVE_SECONDS = {"processingTime": "5 seconds"}
 
 
 class ClickSink:
-    """foreachBatch handler: replay guard, outputs, atomic commit.
+    """foreachBatch handler: replay guard, the batch's rows, one more part.
 
-    Subclasses implement ``outputs(fresh)`` returning (replace, append, meta)
-    for the store; ``after_commit`` is a hook that runs once a version is
-    published (metrics, notifications, fault injection in tests).
+    Subclasses implement ``outputs(events, fresh)``, which returns the rows to
+    append to each table.  One sink writes to a folder at a time; start a new
+    sink for every run.
     """
 
     partition_by: dict[str, list[str]] = {}
-    additive_tables: dict[str, tuple[str, list[str]]] = {}
-
-    def __init__(self, store: VersionedStore, compact_after: int = 32):
-        self.store = store
-        self.compact_after = compact_after
-        self._cached: list[DataFrame] = []
 
-    def cached(self, df: DataFrame) -> DataFrame:
-        """Persist a frame that a batch uses more than once, until its commit ends."""
-        self._cached.append(df.persist())
-        return df
+    def __init__(self, tables: BatchTables):
+        self.tables = tables
+        self.last_part: str | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        done = self.store.read("done", RANGE_SCHEMA)
-        # The fresh messages feed several concurrent writes; count() fills the
-        # cache completely first so none of them recomputes the guard or the decoding.
+        self.last_part = self.last_part or self.tables.last_part()
+        done = self.tables.read_part("done", RANGE_SCHEMA, self.last_part)
+        # count() fills the cache completely, so that no later write repeats the guard or the decoding.
         fresh = tag_messages(unseen_messages(batch, done)).persist()
         try:
-            if fresh.count() == 0:
-                return
-            replace, append, meta = self.outputs(fresh)
-            replace["done"] = ranges_of(fresh, existing=done, distinct=True)
-            append["rejects"] = rejected_messages(fresh)
-            meta["last_batch_id"] = batch_id
-            self.store.commit(replace, append, meta, self.partition_by)
+            if fresh.count():
+                ranges = ranges_of(fresh, existing=done, distinct=True).coalesce(1)
+                rows = {**self.outputs(decode_clicks(fresh), fresh), "rejects": rejected_messages(fresh), "done": ranges}
+                self.last_part = self.tables.add(rows, self.last_part, self.partition_by)
         finally:
             fresh.unpersist()
-            while self._cached:
-                self._cached.pop().unpersist()
-        self.after_commit(batch_id)
-        self.compact()
 
-    def outputs(self, fresh: DataFrame) -> tuple[dict, dict, dict]:
+    def outputs(self, events: DataFrame, fresh: DataFrame) -> dict[str, DataFrame]:
         raise NotImplementedError
 
-    def after_commit(self, batch_id: int) -> None:
-        """Runs after a batch's version is published."""
-
-    def compact(self) -> None:
-        for name, (schema, keys) in self.additive_tables.items():
-            self.store.merge_parts(name, self.compact_after, lambda df, keys=keys: fold_sum(df, keys), schema)
-        self.store.merge_parts("rejects", self.compact_after, schema=REJECTS_SCHEMA)
-
 
 def fold_sum(df: DataFrame, keys: list[str]) -> DataFrame:
     """Fold additive rows: sum every non-key column per key."""
@@ -122,258 +98,191 @@ def fold_sum(df: DataFrame, keys: list[str]) -> DataFrame:
 class UserTotalsSink(ClickSink):
     """Adds each batch's clicks per uid into a totals table (uid, click_count)."""
 
-    additive_tables = {"totals": (TOTALS_SCHEMA, ["uid"])}
-
-    def outputs(self, fresh: DataFrame) -> tuple[dict, dict, dict]:
-        events = decode_clicks(fresh)
-        deltas = events.groupBy("uid").agg(F.sum("click_count").alias("click_count"))
-        return {}, {"totals": deltas}, {}
+    def outputs(self, events: DataFrame, fresh: DataFrame) -> dict[str, DataFrame]:
+        return {"totals": events.groupBy("uid").agg(F.sum("click_count").alias("click_count"))}
 
 
 class HashCountersSink(ClickSink):
     """Increments one counter per uid per batch, laid out as fields of one hash key."""
 
-    additive_tables = {"counters": (COUNTERS_SCHEMA, ["hash_key", "field"])}
-
-    def __init__(self, store: VersionedStore, hash_key: str = HASH_KEY, compact_after: int = 32):
-        super().__init__(store, compact_after)
+    def __init__(self, tables: BatchTables, hash_key: str = HASH_KEY):
+        super().__init__(tables)
         self.hash_key = hash_key
 
-    def outputs(self, fresh: DataFrame) -> tuple[dict, dict, dict]:
-        events = decode_clicks(fresh)
-        increments = events.groupBy("uid").agg(F.sum("click_count").alias("value")).select(
-            F.lit(self.hash_key).alias("hash_key"), F.col("uid").alias("field"), "value"
-        )
-        return {}, {"counters": increments}, {}
+    def outputs(self, events: DataFrame, fresh: DataFrame) -> dict[str, DataFrame]:
+        sums = events.groupBy("uid").agg(F.sum("click_count").alias("value"))
+        return {"counters": sums.select(F.lit(self.hash_key).alias("hash_key"), F.col("uid").alias("field"), "value")}
 
 
 class ResumableTotalsSink(UserTotalsSink):
     """User totals that start from a saved offset ledger and prior totals and
-    advance the ledger in the same commit as the totals."""
+    advance the ledger in the same part as the totals."""
 
-    def __init__(self, store: VersionedStore, group: str = DEFAULT_GROUP, compact_after: int = 32):
-        super().__init__(store, compact_after)
+    def __init__(self, tables: BatchTables, group: str = DEFAULT_GROUP):
+        super().__init__(tables)
         self.group = group
 
     def initialize(self, ledger: DataFrame, totals: DataFrame) -> None:
-        """Seed an empty store with the ledger, the group's read positions and the
-        prior totals (largest whole-number count per uid).  A store that already
-        holds versions is resuming and is left as it is."""
-        if self.store.version() >= 0:
-            return
-        positions = saved_positions(ledger, self.group).withColumnRenamed("start", "until_offset")
-        self.store.commit(
-            replace={
-                "ledger": ledger.select(*LEDGER_COLUMNS),
-                "done": ranges_before(positions),
-            },
-            append={"totals": prior_totals(totals)},
-            meta={"group": self.group},
-        )
+        """Seed an empty folder with the ledger, the group's read positions and the
+        prior totals (largest whole-number count per uid).  A folder that already
+        holds parts is resuming and is left as it is."""
+        if self.tables.last_part() is None:
+            positions = saved_positions(ledger, self.group).withColumnRenamed("start", "until_offset")
+            self.tables.add({"ledger": ledger.select(*LEDGER_COLUMNS), "done": ranges_before(positions), "totals": prior_totals(totals)}, None)
 
-    def outputs(self, fresh: DataFrame) -> tuple[dict, dict, dict]:
-        replace, append, meta = super().outputs(fresh)
-        ledger = self.store.read("ledger", LEDGER_SCHEMA)
-        replace["ledger"] = update_ledger(ledger, fresh, self.group)
-        return replace, append, meta
+    def outputs(self, events: DataFrame, fresh: DataFrame) -> dict[str, DataFrame]:
+        ledger = self.tables.read_part("ledger", LEDGER_SCHEMA, self.last_part)
+        return {**super().outputs(events, fresh), "ledger": update_ledger(ledger, fresh, self.group).coalesce(1)}
 
 
 # ---------------------------------------------------------------- sliding windows
 
 
 class PlatformWindowsSink(ClickSink):
-    """Sliding-window sums per os_type, handed to a target once each window closes.
-
-    Window partial sums accumulate in ``window_sums``.  A window closes when the
-    largest event time seen, less ``lateness_ms``, passes its end; ``drain``
-    closes the rest when the stream ends.  Messages for an already closed window
-    are added to the target as corrections, so each message counts once however
-    late it arrives.
+    """Adds each batch's clicks per os_type and short stretch of event time.
 
-    ``target="table"`` adds each closed window's sum into per-os_type totals;
-    ``target="lists"`` records each closed window (zero windows included) as an
-    entry of the os_type's newest-first history list.
+    Every sliding window is a sum of whole stretches, so late messages need no
+    care: ``read_platform_totals`` and ``read_history_lists`` make the windows of
+    whatever has arrived.
     """
 
-    additive_tables = {
-        "platform_totals": (PLATFORM_TOTALS_SCHEMA, ["os_type"]),
-        "list_rows": (LIST_ROWS_SCHEMA, ["os_type", "end_ms"]),
-    }
+    def __init__(self, tables: BatchTables, length_ms: int = 10_000, slide_ms: int = 5_000):
+        super().__init__(tables)
+        self.bucket_ms = gcd(length_ms, slide_ms)
 
-    def __init__(
-        self,
-        store: VersionedStore,
-        target: str = "table",
-        length_ms: int = 10_000,
-        slide_ms: int = 5_000,
-        lateness_ms: int = 15 * 60_000,
-        compact_after: int = 32,
-    ):
-        super().__init__(store, compact_after)
-        if target not in ("table", "lists"):
-            raise ValueError("target must be 'table' or 'lists'")
-        self.target = target
-        self.length_ms = length_ms
-        self.slide_ms = slide_ms
-        self.lateness_ms = lateness_ms
-
-    def outputs(self, fresh: DataFrame) -> tuple[dict, dict, dict]:
-        events = decode_clicks(fresh)
-        bucket_ms = gcd(self.length_ms, self.slide_ms)
-        buckets = self.cached(
-            events.withColumn("bucket", truncate_ms(F.col("event_time"), bucket_ms))
-            .groupBy("bucket", "os_type")
-            .agg(F.sum("click_count").alias("clicks"), F.max("event_time").alias("newest"))
-        )
-        # One pass fills the cache and yields the newest event time.
-        newest = buckets.agg(F.max("newest")).first()[0]
-        batch_sums = windows_from_buckets(
-            buckets.select("bucket", "os_type", "clicks"), "os_type", self.length_ms, self.slide_ms, bucket_ms
-        )
-        meta = self.store.meta()
-        seen = [v for v in (meta.get("max_event_ms"), newest) if v is not None]
-        max_event = max(seen) if seen else None
-        horizon = meta.get("horizon_ms")
-        last_end = meta.get("last_end_ms")
-        if max_event is not None:
-            closable = ((max_event - self.lateness_ms) // self.slide_ms) * self.slide_ms
-            horizon = closable if horizon is None else max(horizon, closable)
-            # The last window holding the newest event ends at the last slide multiple <= t + length.
-            last_end = ((max_event + self.length_ms) // self.slide_ms) * self.slide_ms
-        replace, append = self._close(batch_sums, meta.get("horizon_ms"), horizon)
-        append["window_sums"] = batch_sums
-        meta = {"max_event_ms": max_event, "horizon_ms": horizon, "last_end_ms": last_end}
-        return replace, append, meta
-
-    def compact(self) -> None:
-        super().compact()
-        if len(self.store.parts("window_sums")) > self.compact_after:
-            # Sums of closed windows are never read again; only open ones stay.
-            horizon = self.store.meta().get("horizon_ms")
-            sums = self.store.read("window_sums", WINDOW_SUMS_SCHEMA)
-            still_open = sums if horizon is None else sums.where(F.col("end_ms") > horizon)
-            self.store.commit(replace={"window_sums": fold_sum(still_open, ["end_ms", "os_type"])})
-
-    def drain(self) -> None:
-        """Close every window still open (the stream has ended)."""
-        meta = self.store.meta()
-        old, last_end = meta.get("horizon_ms"), meta.get("last_end_ms")
-        if last_end is None or (old is not None and old >= last_end):
-            return
-        empty = self.store.spark.createDataFrame([], WINDOW_SUMS_SCHEMA)
-        replace, append = self._close(empty, old, last_end)
-        self.store.commit(replace, append, {"horizon_ms": last_end})
-
-    def _close(self, batch_sums: DataFrame, old: int | None, new: int | None) -> tuple[dict, dict]:
-        """Target rows for windows closing in (old, new] plus late corrections.
-
-        Only stored sums of the closing windows are read (a range filter on
-        ``end_ms`` that parquet statistics prune), so the cost per batch follows
-        the windows that close, not the length of the stream's history.
-        """
-        low = F.lit(old if old is not None else -(2**62)).cast("bigint")
-        high = F.lit(new if new is not None else -(2**62)).cast("bigint")
-        closing_range = (F.col("end_ms") > low) & (F.col("end_ms") <= high)
-        stored = self.store.read("window_sums", WINDOW_SUMS_SCHEMA).where(closing_range)
-        closing = fold_sum(stored.unionByName(batch_sums.where(closing_range)), ["end_ms", "os_type"])
-        late = batch_sums.where(F.col("end_ms") <= low)
-        firsts_before = self.store.read("firsts", FIRSTS_SCHEMA)
-        firsts_after = firsts_before.unionByName(
-            batch_sums.groupBy("os_type").agg(F.min("end_ms").alias("first_end"))
-        ).groupBy("os_type").agg(F.min("first_end").alias("first_end"))
-        replace = {"firsts": firsts_after}
-        if self.target == "table":
-            delta = fold_sum(late.unionByName(closing).select("os_type", "click_count"), ["os_type"])
-            return replace, {"platform_totals": delta}
-        step = F.lit(self.slide_ms).cast("bigint")
-        firsts = firsts_after.withColumnRenamed("first_end", "first_after").join(
-            firsts_before.withColumnRenamed("first_end", "first_before"), "os_type", "left"
-        )
-        # Windows closing now, from each os_type's first window on.
-        lo_a = F.greatest(low + step, F.col("first_after"))
-        grid_a = F.when(lo_a <= high, F.sequence(lo_a, high, step))
-        # Zero windows in front of an os_type whose first window arrived late.
-        hi_b = F.least(F.coalesce(F.col("first_before") - step, low), low)
-        grid_b = F.when(F.col("first_after") <= hi_b, F.sequence(F.col("first_after"), hi_b, step))
-        closed = firsts.select("os_type", F.explode(grid_a).alias("end_ms")).join(
-            closing, ["end_ms", "os_type"], "left"
-        ).select("os_type", "end_ms", F.coalesce("click_count", F.lit(0)).cast("bigint").alias("click_count"))
-        zeros = firsts.select(
-            "os_type", F.explode(grid_b).alias("end_ms"), F.lit(0).cast("bigint").alias("click_count")
-        )
-        rows = closed.unionByName(zeros).unionByName(late.select("os_type", "end_ms", "click_count"))
-        return replace, {"list_rows": rows}
+    def outputs(self, events: DataFrame, fresh: DataFrame) -> dict[str, DataFrame]:
+        return {"buckets": clicks.bucket_sums(events, "os_type", self.bucket_ms)}
 
 
-# ---------------------------------------------------------------------- archive
+def _window_sums(tables: BatchTables, length_ms: int, slide_ms: int, lateness_ms: int | None) -> DataFrame:
+    buckets = fold_sum(tables.read("buckets", BUCKETS_SCHEMA), ["bucket", "os_type"])
+    sums = clicks.windows_from_buckets(buckets, "os_type", length_ms, slide_ms, gcd(length_ms, slide_ms))
+    if lateness_ms is None:
+        return sums
+    return sums.where(F.col("end_ms") + lateness_ms <= buckets.select(F.max("bucket")).scalar())
 
 
-class ClickArchiveSink(ClickSink):
-    """Appends decoded events to a table partitioned by UTC date and hour of event time.
+def read_platform_totals(tables: BatchTables, length_ms: int = 10_000, slide_ms: int = 5_000, lateness_ms: int | None = None) -> DataFrame:
+    """(os_type, click_count): the sum of all window sums.
 
-    The parts of every ``compact_after`` micro-batches are merged into one, grouped
-    by date and hour, which merges small files and keeps the manifest short.
+    While a stream runs, ``lateness_ms`` leaves out windows that a message so late
+    could still change; without it the stream is taken to have ended.
     """
+    return fold_sum(_window_sums(tables, length_ms, slide_ms, lateness_ms).select("os_type", "click_count"), ["os_type"])
 
-    partition_by = {"archive": ["event_date", "hour_of_day"]}
 
-    def __init__(self, store: VersionedStore, compact_after: int = 256):
-        super().__init__(store, compact_after)
+def read_history_lists(tables: BatchTables, length_ms: int = 10_000, slide_ms: int = 5_000, lateness_ms: int | None = None) -> DataFrame:
+    """(list_key, position, value): the windows of each os_type, zero windows included; position 0 is the newest.
+
+    ``lateness_ms`` is that of ``read_platform_totals``.  Windows are numbered
+    within each day, and those of later days are added, so no task sorts a
+    platform's whole history.
+    """
+    rows = clicks.zero_filled(_window_sums(tables, length_ms, slide_ms, lateness_ms), "os_type", slide_ms)
+    dated = rows.withColumn("day", F.floor(F.col("end_ms") / MS_PER_DAY))
+    later_days = Window.partitionBy("os_type").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    later = dated.groupBy("os_type", "day").agg(F.count("*").alias("n")).select("os_type", "day", F.coalesce(F.sum("n").over(later_days), F.lit(0)).alias("later"))
+    newest_first = Window.partitionBy("os_type", "day").orderBy(F.desc("end_ms"))
+    numbered = dated.withColumn("in_day", F.row_number().over(newest_first) - 1).join(later, ["os_type", "day"])
+    return numbered.select(
+        F.col("os_type").alias("list_key"),
+        (F.col("in_day") + F.col("later")).cast("int").alias("position"),
+        F.col("click_count").cast("string").alias("value"),
+    )
+
+
+# ---------------------------------------------------------------------- archive
+
 
-    def compact(self) -> None:
-        self.store.merge_parts("archive", self.compact_after, partition_by=self.partition_by["archive"])
-        self.store.merge_parts("rejects", self.compact_after, schema=REJECTS_SCHEMA)
+class ClickArchiveSink(ClickSink):
+    """Appends decoded events to a table partitioned by UTC date and hour of event time."""
 
-    def outputs(self, fresh: DataFrame) -> tuple[dict, dict, dict]:
+    partition_by = {"archive": ["event_date", "hour_of_day"]}
+
+    def outputs(self, events: DataFrame, fresh: DataFrame) -> dict[str, DataFrame]:
         hour_ms = truncate_ms(F.col("event_time"), MS_PER_HOUR)
-        events = decode_clicks(fresh).select(
+        archived = events.select(
             "*",
             F.timestamp_millis(hour_ms).alias("event_hour"),
             F.date_format(local_date(F.col("event_time"), 0), "yyyy-MM-dd").alias("event_date"),
-            (F.floor((hour_ms % F.lit(86_400_000)) / F.lit(MS_PER_HOUR))).cast("int").alias("hour_of_day"),
+            (F.floor((hour_ms % F.lit(MS_PER_DAY)) / F.lit(MS_PER_HOUR))).cast("int").alias("hour_of_day"),
         )
-        return {}, {"archive": events}, {}
+        return {"archive": archived}
+
+
+# --------------------------------------------------------------------- user behaviour
+
+
+class SilentUsersSink(ClickSink):
+    """Keeps stretches of activity per uid, from which ``read_silent_users`` tells who fell silent."""
+
+    def __init__(self, tables: BatchTables, silence_ms: int = 600_000):
+        super().__init__(tables)
+        self.silence_ms = silence_ms
+
+    def outputs(self, events: DataFrame, fresh: DataFrame) -> dict[str, DataFrame]:
+        return {"activity": clicks.user_activity(events, self.silence_ms)}
+
+
+class PlatformSwitchesSink(ClickArchiveSink):
+    """Archives the events and finds clicks that follow on one by the same user on another platform.
+
+    Each batch looks at the users and times that its messages can affect, those
+    of earlier batches included, so a late message also finds what follows it.
+    """
+
+    def __init__(self, tables: BatchTables, within_ms: int = 60_000):
+        super().__init__(tables)
+        self.within_ms = within_ms
+
+    def outputs(self, events: DataFrame, fresh: DataFrame) -> dict[str, DataFrame]:
+        columns = ["uid", "event_time", "os_type", *clicks.MESSAGE_ID]
+        time, stretch = F.col("event_time"), F.floor(F.col("event_time") / self.within_ms)
+        low, high = events.agg(F.min(time) - self.within_ms, F.max(time) + self.within_ms).first()
+        new = events.select(*columns)
+        if low is None:
+            return {**super().outputs(events, fresh), "switches": clicks.platform_switches(new, self.within_ms)}
+        dates = F.col("event_date").between(*[F.date_format(local_date(F.lit(t), 0), "yyyy-MM-dd") for t in (low, high)])
+        old = self.tables.read("archive", ARCHIVE_SCHEMA).where(dates & time.between(low, high)).select(*columns)
+        near = new.select("uid", F.explode(F.sequence(stretch - 1, stretch + 1)).alias("_stretch")).distinct()
+        related = old.withColumn("_stretch", stretch).join(near, ["uid", "_stretch"], "left_semi").select(*columns)
+        return {**super().outputs(events, fresh), "switches": clicks.platform_switches(related.unionByName(new), self.within_ms)}
 
 
 # ------------------------------------------------------------------ readers
 
 
-def read_user_totals(store: VersionedStore) -> DataFrame:
-    return fold_sum(store.read("totals", TOTALS_SCHEMA), ["uid"])
+def read_user_totals(tables: BatchTables) -> DataFrame:
+    return fold_sum(tables.read("totals", TOTALS_SCHEMA), ["uid"])
 
 
-def read_hash_counters(store: VersionedStore) -> DataFrame:
-    return fold_sum(store.read("counters", COUNTERS_SCHEMA), ["hash_key", "field"])
+def read_hash_counters(tables: BatchTables) -> DataFrame:
+    return fold_sum(tables.read("counters", COUNTERS_SCHEMA), ["hash_key", "field"])
 
 
-def read_platform_totals(store: VersionedStore) -> DataFrame:
-    return fold_sum(store.read("platform_totals", PLATFORM_TOTALS_SCHEMA), ["os_type"])
+def read_ledger(tables: BatchTables) -> DataFrame:
+    return tables.read_part("ledger", LEDGER_SCHEMA, tables.last_part())
 
 
-def read_history_lists(store: VersionedStore) -> DataFrame:
-    """(list_key, position, value): position 0 is the newest window of each list."""
-    rows = fold_sum(store.read("list_rows", LIST_ROWS_SCHEMA), ["os_type", "end_ms"])
-    newest_first = Window.partitionBy("os_type").orderBy(F.desc("end_ms"))
-    return rows.select(
-        F.col("os_type").alias("list_key"),
-        (F.row_number().over(newest_first) - 1).cast("int").alias("position"),
-        F.col("click_count").cast("string").alias("value"),
-    )
+def read_rejects(tables: BatchTables) -> DataFrame:
+    return tables.read("rejects", REJECTS_SCHEMA)
 
 
-def read_ledger(store: VersionedStore) -> DataFrame:
-    return store.read("ledger", LEDGER_SCHEMA)
+def read_archive(tables: BatchTables) -> DataFrame:
+    return tables.read("archive", ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS)
 
 
-def read_rejects(store: VersionedStore) -> DataFrame:
-    return store.read("rejects", REJECTS_SCHEMA)
+def read_silent_users(tables: BatchTables, silence_ms: int = 600_000) -> DataFrame:
+    """One alert for each silence, see ``silent_users``."""
+    return clicks.silent_users(tables.read("activity", ACTIVITY_SCHEMA), silence_ms)
 
 
-def read_archive(store: VersionedStore) -> DataFrame:
-    archived = store.read_partitioned("archive")
-    if archived is None:
-        return store.spark.createDataFrame([], ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS)
-    return archived.select(*ARCHIVE_COLUMNS)
+def read_platform_switches(tables: BatchTables) -> DataFrame:
+    """Each click that follows on another platform once, with the latest click there."""
+    found = tables.read("switches", SWITCHES_SCHEMA)
+    latest = F.min(F.struct((-F.col("from_time")).alias("_newest"), "from_os_type")).alias("_from")
+    best = found.groupBy(*clicks.MESSAGE_ID, "uid", "os_type", "event_time").agg(latest)
+    return best.select(*clicks.MESSAGE_ID, "uid", "os_type", "event_time", F.col("_from.from_os_type").alias("from_os_type"), (-F.col("_from._newest")).alias("from_time"))
 
 
 # ------------------------------------------------------------------- running
@@ -400,7 +309,7 @@ def start_click_job(
 
 
 def kafka_starting_offsets(
-    store: VersionedStore, topic: str, partition_count: int, group: str = DEFAULT_GROUP
+    tables: BatchTables, topic: str, partition_count: int, group: str = DEFAULT_GROUP
 ) -> str:
     """Kafka ``startingOffsets`` JSON for a resumable job: every partition of
     ``topic`` starts at the group's committed position, or at the earliest offset
@@ -408,7 +317,7 @@ def kafka_starting_offsets(
     reading it on the driver is bounded by the topic's partition count."""
     positions = {
         row.partition: int(row.start)
-        for row in saved_positions(read_ledger(store), group).where(F.col("topic") == topic).collect()
+        for row in saved_positions(read_ledger(tables), group).where(F.col("topic") == topic).collect()
     }
     return json.dumps({topic: {str(p): positions.get(p, -2) for p in range(partition_count)}})
 

@@ -2,8 +2,8 @@
 
 Lines are parsed with the same grammar as the batch ingest
 (``tidemark.plans.weblogs``).  Each micro-batch adds its per-endpoint counts,
-its rejected lines and the names of the files it consumed to a
-``VersionedStore`` in one commit.  Spark's file source never splits a file
+its rejected lines and the names of the files it consumed as one part of a
+``BatchTables`` folder.  Spark's file source never splits a file
 across micro-batches, so the committed file names are an exact replay guard:
 a batch replayed after a crash, or the whole folder re-read under a new
 checkpoint, adds nothing twice.
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans.weblogs import parse_access_log, rejected_lines
 from tidemark.streaming.clickjobs import fold_sum
-from tidemark.streaming.store import VersionedStore
+from tidemark.streaming.parts import BatchTables
 
 COUNTS_SCHEMA = "endpoint string, total bigint"
 FILES_SCHEMA = "file string"
@@ -25,48 +25,30 @@ LINE_REJECTS_SCHEMA = "value string"
 
 
 class EndpointCountsSink:
-    """foreachBatch handler adding per-endpoint request counts into the store."""
+    """foreachBatch handler adding per-endpoint request counts."""
 
-    def __init__(self, store: VersionedStore, grammar: str = "strict", compact_after: int = 32):
-        self.store = store
+    def __init__(self, tables: BatchTables, grammar: str = "strict"):
+        self.tables = tables
         self.grammar = grammar
-        self.compact_after = compact_after
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        done = self.store.read("files", FILES_SCHEMA)
-        fresh = batch.join(done, "file", "left_anti").persist()
+        fresh = batch.join(self.tables.read("files", FILES_SCHEMA), "file", "left_anti").persist()
         try:
-            if fresh.count() == 0:
-                return
-            lines = fresh.select("value")
-            counts = parse_access_log(lines, self.grammar).groupBy("endpoint").agg(
-                F.count("*").alias("total")
-            )
-            self.store.commit(
-                append={
-                    "counts": counts,
-                    "rejects": rejected_lines(lines, self.grammar),
-                    "files": fresh.select("file").distinct(),
-                },
-                meta={"last_batch_id": batch_id},
-            )
+            if fresh.count():
+                lines = fresh.select("value")
+                counts = parse_access_log(lines, self.grammar).groupBy("endpoint").agg(F.count("*").alias("total"))
+                rows = {"counts": counts, "rejects": rejected_lines(lines, self.grammar), "files": fresh.select("file").distinct()}
+                self.tables.add(rows, self.tables.last_part())
         finally:
             fresh.unpersist()
-        self.after_commit(batch_id)
-        self.store.merge_parts("counts", self.compact_after, lambda df: fold_sum(df, ["endpoint"]), COUNTS_SCHEMA)
-        self.store.merge_parts("files", self.compact_after, lambda df: df.distinct(), FILES_SCHEMA)
-        self.store.merge_parts("rejects", self.compact_after, schema=LINE_REJECTS_SCHEMA)
 
-    def after_commit(self, batch_id: int) -> None:
-        """Runs after a batch's version is published."""
 
+def read_endpoint_counts(tables: BatchTables) -> DataFrame:
+    return fold_sum(tables.read("counts", COUNTS_SCHEMA), ["endpoint"])
 
-def read_endpoint_counts(store: VersionedStore) -> DataFrame:
-    return fold_sum(store.read("counts", COUNTS_SCHEMA), ["endpoint"])
 
-
-def read_line_rejects(store: VersionedStore) -> DataFrame:
-    return store.read("rejects", LINE_REJECTS_SCHEMA)
+def read_line_rejects(tables: BatchTables) -> DataFrame:
+    return tables.read("rejects", LINE_REJECTS_SCHEMA)
 
 
 def log_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -7,9 +7,8 @@ emitted once, when the watermark passes its end.  Spark's checkpoint holds the
 window and de-duplication state and the source positions; the sink below
 makes its writes idempotent per micro-batch, so a replayed batch is skipped.
 
-Compared with ``PlatformWindowsSink`` (state in the store, exact for any
-lateness), this form keeps bounded state and emits windows without a store
-lookup, but drops events that arrive behind the watermark and emits the last
+Compared with ``PlatformWindowsSink`` (sums in a folder, exact for any
+lateness), this form keeps bounded state and writes finished windows, but drops events that arrive behind the watermark and emits the last
 windows only once later events move the watermark past them.
 """
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans.clicks import MESSAGE_ID, decode_clicks
-from tidemark.streaming.store import VersionedStore
+from tidemark.streaming.parts import BatchTables
 
 CLOSED_WINDOWS_SCHEMA = "window_start timestamp, window_end timestamp, os_type string, click_count bigint"
 
@@ -50,22 +49,22 @@ def stateful_window_sums(
 
 
 class ClosedWindowsSink:
-    """Appends each micro-batch's closed windows to a store, each (os_type, window) once.
+    """Appends each micro-batch's closed windows to a folder, each (os_type, window) once.
 
     Windows are told apart by what they are, not by batch number, since batch
     numbers start again with every new checkpoint."""
 
-    def __init__(self, store: VersionedStore):
-        self.store = store
+    def __init__(self, tables: BatchTables):
+        self.tables = tables
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         key = ["os_type", "window_start", "window_end"]
-        fresh = batch.join(read_closed_windows(self.store).select(*key), key, "left_anti").select(*batch.columns)
-        self.store.commit(append={"windows": fresh}, meta={"last_batch_id": batch_id})
+        fresh = batch.join(read_closed_windows(self.tables).select(*key), key, "left_anti").select(*batch.columns)
+        self.tables.add({"windows": fresh}, self.tables.last_part())
 
 
-def read_closed_windows(store: VersionedStore) -> DataFrame:
-    return store.read("windows", CLOSED_WINDOWS_SCHEMA)
+def read_closed_windows(tables: BatchTables) -> DataFrame:
+    return tables.read("windows", CLOSED_WINDOWS_SCHEMA)
 
 
 def late_rows(query: StreamingQuery) -> int:
@@ -76,17 +75,17 @@ def late_rows(query: StreamingQuery) -> int:
 
 def start_stateful_windows(
     messages: DataFrame,
-    store: VersionedStore,
+    tables: BatchTables,
     checkpoint: str,
     lateness: str,
     trigger: dict | None = None,
     **window_options: str,
 ) -> StreamingQuery:
-    """Run ``stateful_window_sums`` over a message stream into ``store``."""
+    """Run ``stateful_window_sums`` over a message stream into ``tables``."""
     sums = stateful_window_sums(messages, lateness, **window_options)
     writer = (
         sums.writeStream.outputMode("append")
-        .foreachBatch(ClosedWindowsSink(store))
+        .foreachBatch(ClosedWindowsSink(tables))
         .option("checkpointLocation", checkpoint)
     )
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
