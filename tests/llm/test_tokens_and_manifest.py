@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tidemark.llm import manifest, packing, token_alignment, tokens
 
 # Made up for these tests: white space of all kinds, marks of the vocabularies, long and short texts.
-TEXTS = [None, "", " ", "  ", "a  b", "a\n b", "a \n b", "\n\n  x", "x  y", "x  y", "x \x1c y", "▁a", "a ▁ b", "<s> </s> <unk> <0x41>", "<|endoftext|> hi", "don't  you'll\tgo ", "Word, word. WORD... a.b, It's, x1, ,. İ. ß,", "ë ̈x", "\U0001f600 \U0001f600\U0001f600", "a\x00b c", "x" * 5000, "ａ ﬁ", "  lead", "trail  ", "　 a 　", "The quick brown fox jumps over the lazy dog. " * 400]
+TEXTS = [None, "", " ", "  ", "a  b", "a\n b", "a \n b", "\n\n  x", "x  y", "x  y", "x \x1c y", "▁a", "a ▁ b", "<s> </s> <unk> <0x41>", "<|endoftext|> hi", "don't  you'll\tgo ", "Word, word. WORD... a.b, It's, x1, ,. İ. ß, été, Été. où ñandú 漢字, ΣΑΣ σας e\u0301te\u0301 ǅ ﬁn", "ë ̈x", "\U0001f600 \U0001f600\U0001f600", "a\x00b c", "x" * 5000, "ａ ﬁ", "  lead", "trail  ", "　 a 　", "The quick brown fox jumps over the lazy dog. " * 400]
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +52,7 @@ def test_alignment_equals_a_walk_over_both_token_lists(documents):
     for key, text in enumerate(TEXTS):
         ids_a = first.encode(" " + text, add_special_tokens=False).ids if text else []
         ids_b = second.encode(text) if text else []
-        bytes_a = [bytes(token_alignment._byte_letters()[c] for c in first.id_to_token(i)) for i in ids_a]
+        bytes_a = [bytes(tokens.byte_letters()[c] for c in first.id_to_token(i)) for i in ids_a]
         bytes_b = [bytes([int(second.id_to_piece(i)[3:5], 16)]) if second.is_byte(i) else second.id_to_piece(i).replace("▁", " ").encode() for i in ids_b]
         if not text or not b"".join(bytes_a) == b"".join(bytes_b) == (" " + text).encode():
             aligned[key] = ([], [], [], "")

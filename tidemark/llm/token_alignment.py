@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tidemark.llm.textbatch import sums
-from tidemark.llm.tokens import Lexicon, Lists, bounds, string_blocks, tokenizer_file
+from tidemark.llm.tokens import Lexicon, Lists, bounds, byte_letters, string_blocks, tokenizer_file
 from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
 #: Text of the documents that share a row while pairs are counted.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 
 #: Between two words no token of either tokenizer goes on: a single space with printed characters around it.
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
@@ -40,13 +40,6 @@ _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letter that byte-level vocabularies write for each byte: itself if printed, else the next free one from U+0100."""
-    printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printed]
-    return {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 def _ragged(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, lists), np.int64, len(lists))
     return np.fromiter(chain.from_iterable(lists), np.int64, int(lengths.sum())), lengths
@@ -73,7 +66,7 @@ class _Aligner:
 
         self.a, self.b = Tokenizer.from_buffer(vocabulary_a), sentencepiece.SentencePieceProcessor(model_proto=vocabulary_b)
         self.a.encode_special_tokens = True
-        letters = _byte_letters()
+        letters = byte_letters()
         named = {i: token for token, i in self.a.get_vocab(with_added_tokens=True).items()}
         self.bytes_a = [bytes(letters.get(c, 0x3F) for c in named.get(i, "")) for i in range(max(named) + 1)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]

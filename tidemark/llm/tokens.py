@@ -11,14 +11,15 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from itertools import chain, islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 
 from tidemark.llm.textbatch import text_blocks
 
-#: Parts in a lexicon, and their characters, before it is emptied; with what is kept for each, about 200 MB.
-MAX_PARTS = 1 << 19
+#: Parts in a lexicon, and their characters, before it is emptied; with what is kept for each, about 100 MB.
+MAX_PARTS = 1 << 18
 MAX_CHARACTERS = 1 << 24
 
 #: Parts that are learned at once; what a tokenizer returns for a part is far larger than the ids.
@@ -64,6 +65,13 @@ class Lists:
         return self.flat[spread(self.bounds[rows], lengths)], lengths
 
 
+def byte_letters() -> dict[str, int]:
+    """The letter that byte-level vocabularies write for each byte: itself if printed, else the next free one from U+0100."""
+    printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printed]
+    return {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class _Numbers(dict):
     """Gives each new key the next number."""
 
@@ -75,13 +83,13 @@ class _Numbers(dict):
 class Lexicon:
     """Numbers for distinct parts of texts; ``learn`` gets the new parts, in the order of their numbers."""
 
-    def __init__(self, reset: Callable[[], None], learn: Callable[[list[str]], None]):
-        self.reset, self.learn = reset, learn
+    def __init__(self, reset: Callable[[], None], learn: Callable[[list[str]], None], max_parts: int | None = None):
+        self.reset, self.learn, self.max_parts = reset, learn, max_parts or MAX_PARTS
         self.known, self.characters = _Numbers(), 0
         reset()
 
     def numbers(self, parts: list[str]) -> np.ndarray:
-        if len(self.known) > MAX_PARTS or self.characters > MAX_CHARACTERS:
+        if len(self.known) > self.max_parts or self.characters > MAX_CHARACTERS:
             self.known, self.characters = _Numbers(), 0
             self.reset()
         before = len(self.known)
@@ -94,9 +102,11 @@ class Lexicon:
 
 
 def _stem(word: str) -> tuple[str, str]:
-    """A word of ASCII letters in lower case, and the comma or full stop behind it."""
+    """A word of letters in lower case, and the comma or full stop behind it; any other word as it is."""
     letters, mark = (word[:-1], word[-1]) if word[-1:] in (",", ".") else (word, "")
-    return (letters.lower(), mark) if letters.isascii() and letters.isalpha() else (word, "")
+    small = letters.lower()
+    # Some other capitals become a letter and an accent, which may join the mark.
+    return (small, mark) if letters.isalpha() and (letters.isascii() or letters == small) else (word, "")
 
 
 class WordEncoder:
@@ -110,7 +120,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
-        self.stems = Lexicon(self._reset_stems, self._learn_stems)
+        self.model = self.tokenizer.model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.stems = Lexicon(self._reset_stems, self._learn_stems, 2 * MAX_PARTS)
         self.words = Lexicon(self._reset_words, self._learn_words)
 
     def _reset_stems(self) -> None:
@@ -120,7 +132,10 @@ class WordEncoder:
         self.word_ids = Lists(np.uint32)
 
     def _learn_stems(self, stems: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)]
+        # Small letters pass the tokenizer's first steps unchanged but for their byte-level spelling, so its model can take them at once.
+        plain = [s.isalpha() and s == s.lower() and is_normalized("NFC", s) for s in stems]
+        others = iter(self.tokenizer.encode_batch_fast([s for s, p in zip(stems, plain) if not p], add_special_tokens=False))
+        found = [[token.id for token in self.model.tokenize(s if s.isascii() else s.encode().decode("latin-1").translate(self.letters))] if p else next(others).ids for s, p in zip(stems, plain)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.stem_ids.extend(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths)
 
