@@ -155,7 +155,8 @@ def _aligned_blocks(documents: DataFrame, tokenizer_a: str | None, tokenizer_b:
                     [column(batch.column(0).slice(low, high - low)), *[column(pa.array(np.ascontiguousarray(counts[:, k]))) for k in range(4)], column(pa.array(groups, pa.string())),
                      column(pa.array(pairs)), column(pa.array(links)), nested(of_doc, words), nested(bounds(lengths), places)],
                     names=out.names,
-                )
+                )
+        aligner.lexicon.clear()  # the next stages need the memory
 
     path = scratch_path(documents.sparkSession, "aligned")
     read.mapInArrow(run, out).withColumn("block", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)

@@ -85,13 +85,15 @@ class Lexicon:
 
     def __init__(self, reset: Callable[[], None], learn: Callable[[list[str]], None], max_parts: int | None = None):
         self.reset, self.learn, self.max_parts = reset, learn, max_parts or MAX_PARTS
+        self.clear()
+
+    def clear(self) -> None:
         self.known, self.characters = _Numbers(), 0
-        reset()
+        self.reset()
 
     def numbers(self, parts: list[str]) -> np.ndarray:
         if len(self.known) > self.max_parts or self.characters > MAX_CHARACTERS:
-            self.known, self.characters = _Numbers(), 0
-            self.reset()
+            self.clear()
         before = len(self.known)
         numbers = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
         new = list(islice(self.known, before, None))
