@@ -28,11 +28,11 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tidemark.llm.textbatch import sums
 from tidemark.llm.tokens import Lexicon, Lists, bounds, byte_letters, string_blocks, tokenizer_file
-from tidemark.session import scratch_path
+from tidemark.session import checkpoint_root
 from tidemark.sources.tables import read_table
 
 #: Text of the documents that share a row while pairs are counted.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 
 #: Between two words no token of either tokenizer goes on: a single space with printed characters around it.
 _CUT = re.compile(r"(?<=[^ ]) (?=\S)")
@@ -158,9 +158,9 @@ def _aligned_blocks(documents: DataFrame, tokenizer_a: str | None, tokenizer_b:
                 )
         aligner.lexicon.clear()  # the next stages need the memory
 
-    path = scratch_path(documents.sparkSession, "aligned")
-    read.mapInArrow(run, out).withColumn("block", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
-    return documents.sparkSession.read.parquet(path)
+    # A checkpoint is read row by row; a Parquet reader would hold many of these large rows at once.
+    checkpoint_root(documents.sparkSession)
+    return read.mapInArrow(run, out).withColumn("block", F.monotonically_increasing_id()).checkpoint()
 
 
 def _linked_ids(blocks: DataFrame) -> DataFrame:
