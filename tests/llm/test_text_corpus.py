@@ -132,6 +132,21 @@ def test_a_name_is_masked_in_the_whole_text(spark):
     assert masked[0] == text.replace("z@mail.example", "[EMAIL]").replace("Zebrowski", "[NAME]")
 
 
+def test_rare_words_beside_a_value_by_accident_stay(spark):
+    # Invented names beside invented addresses, among words that occur once each and stand anywhere.
+    def word(i):
+        return "q" + "".join(chr(97 + int(d)) for d in str(i))
+
+    texts = []
+    for i in range(200):
+        words = [word(100 * i + k) for k in range(100)]
+        if i % 2:
+            words.insert(37 * i % 100, f"Zeb{word(i)} at {i}z@mail.example")
+        texts.append(" ".join(words))
+    for before, after in zip(texts, masked_texts(spark, texts)):
+        assert after == re.sub(r"Zeb\w+ at \S+", "[NAME] at [EMAIL]", before)
+
+
 def test_repeated_passages(documents):
     found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(documents).collect()}
     seen: set[bytes] = set()
