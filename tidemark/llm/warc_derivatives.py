@@ -27,9 +27,11 @@ _LINE = "\r\n"
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*(?:>|\Z)", re.I)
 _TAG = re.compile(r"<[/!?a-z][^>]*(?:>|\Z)", re.I)
-_TITLE = re.compile(r"<title\b[^>]*>([^<]*)", re.I)
-_LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+#: Tags with a field of the metadata record.  Each is read once, up to its end, and then searched for its attribute.
+_FIELD_TAG = re.compile(r"<(a|html|title)\b([^>]*)(>?)", re.I)
+_LANGUAGE = re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+_LINK = re.compile(r"\bhref\s*=\s*[\"']?([^\"'\s>]+)", re.I)
+_UP_TO_TAG = re.compile("[^<]*")
 
 
 def page_text(page: str) -> str:
@@ -41,10 +43,18 @@ def page_text(page: str) -> str:
 def page_fields(page: str) -> str:
     """Title, language and links as the lines of a metadata record."""
     shown = _HIDDEN.sub(" ", page)
-    title, language = _TITLE.search(shown), _LANGUAGE.search(shown)
-    fields = [("title", " ".join(html.unescape(title[1]).split()))] if title else []
+    title, language, links = None, None, {}
+    for tag in _FIELD_TAG.finditer(shown):
+        name = tag[1].lower()
+        if name == "a" and (link := _LINK.search(tag[2])):
+            links[link[1]] = None
+        elif name == "html" and language is None:
+            language = _LANGUAGE.search(tag[2])
+        elif name == "title" and title is None and tag[3]:
+            title = _UP_TO_TAG.match(shown, tag.end())
+    fields = [("title", " ".join(html.unescape(title[0]).split()))] if title else []
     fields += [("language", language[1])] if language else []
-    fields += [("outlink", html.unescape(link)) for link in dict.fromkeys(_LINK.findall(shown))]
+    fields += [("outlink", html.unescape(link)) for link in links]
     return "".join(f"{name}: {value}{_LINE}" for name, value in fields)
 
 
