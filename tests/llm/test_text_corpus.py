@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import gzip
 import re
+import time
 
 import pytest
 import xxhash
@@ -147,6 +148,19 @@ def test_rare_words_beside_a_value_by_accident_stay(spark):
         assert after == re.sub(r"Zeb\w+ at \S+", "[NAME] at [EMAIL]", before)
 
 
+@pytest.mark.parametrize("tag", ["<a ", "<html ", "<title ", "<a href ", "<a href= ", "<script ", "<!--"])
+def test_broken_pages_take_linear_time(tag):
+    page = tag * (1_000_000 // len(tag))
+    began = time.process_time()
+    warc_derivatives.page_fields(page), warc_derivatives.page_text(page)
+    assert time.process_time() - began < 1
+
+
+def test_page_fields():
+    page = "<HTML dir=ltr lang='de'><title>A &amp;\n b</title><a class=x href=/one>1</a><a>2</a><a HREF = \"/two?a&amp;b\">3</a><a href=/one>4</a>"
+    assert warc_derivatives.page_fields(page).split("\r\n") == ["title: A & b", "language: de", "outlink: /one", "outlink: /two?a&b", ""]
+
+
 def test_repeated_passages(documents):
     found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(documents).collect()}
     seen: set[bytes] = set()
@@ -179,6 +193,28 @@ def test_license_scan(documents):
     assert (found[0].n_words, found[0].places, found[4].score) == (0, [], 0.0)
 
 
+#: The MIT licence from its grant to its end.
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR
+OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE
+OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+@pytest.mark.parametrize("before", [0, 63, 200, 511, 1000])
+def test_whole_licence_texts(spark, before):
+    whole = license_scan.Template("whole-mit", MIT)
+    words = MIT.split()
+    texts = [MIT, " ".join(words[: len(words) // 2]), " ".join(words[5:])]
+    rows = [(i, "filler " * before + t + " filler" * 300) for i, t in enumerate(texts)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices=[*license_scan.NOTICES, whole]).orderBy("doc_id").collect()
+    assert len(words) > 150 and ["whole-mit" in r.labels for r in found] == [True, False, True] and found[0].score == 1.0
+
+
 def test_web_archive_records(spark, scratch_dir):
     page = '<html lang="en"><title>A &amp; B</title><script>x="</p>"</script><p>One<b>two</b><p>Three <a href="/next">next</a><!-- open'
     pages = spark.createDataFrame([(1, "http://a.example/", page), (2, None, None)], "page_id long, url string, html string")

@@ -23,7 +23,7 @@ from tidemark.llm.decontamination import letter_words
 from tidemark.llm.textbatch import text_blocks, with_text_columns
 from tidemark.sources.tables import read_table
 
-BLOCK_WORDS = 128
+#: Words from one block to the next, at least; a block is twice as long.
 STEP_WORDS = 64
 
 
@@ -77,13 +77,13 @@ class _Vocabulary:
         return found, at[found]
 
 
-def _blocks(cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, first word, end word) of the overlapping blocks of all texts."""
+def _blocks(cuts: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first word, end word) of the blocks of all texts; any ``step`` words in a row lie whole in one of them."""
     sizes = np.diff(cuts)
-    counts = np.where(sizes > 0, 1 + np.maximum(0, -(-(sizes - BLOCK_WORDS) // STEP_WORDS)), 0)
+    counts = np.where(sizes > 0, np.maximum(1, -(-sizes // step) - 1), 0)
     text = np.repeat(np.arange(len(sizes)), counts)
-    first = cuts[text] + STEP_WORDS * (np.arange(len(text)) - (np.cumsum(counts) - counts)[text])
-    return text, first, np.minimum(first + BLOCK_WORDS, cuts[text + 1])
+    first = cuts[text] + step * (np.arange(len(text)) - (np.cumsum(counts) - counts)[text])
+    return text, first, np.minimum(first + 2 * step, cuts[text + 1])
 
 
 def word_frequencies(documents: DataFrame, templates: Sequence[Template]) -> np.ndarray:
@@ -104,10 +104,13 @@ def word_frequencies(documents: DataFrame, templates: Sequence[Template]) -> np.
 
 
 class _Join:
-    """Finds the (block, template) pairs whose common words reach the template's share."""
+    """Finds the (block, template) pairs whose common words reach the template's share.
 
-    def __init__(self, templates: Sequence[Template], frequencies: np.ndarray):
-        self.templates, self.vocabulary = templates, _Vocabulary(templates)
+    ``templates`` have at most ``step`` words; the words of ``vocabulary`` have these ``frequencies``.
+    """
+
+    def __init__(self, templates: Sequence[Template], step: int, vocabulary: _Vocabulary, frequencies: np.ndarray):
+        self.templates, self.step, self.vocabulary = templates, step, vocabulary
         self.rank = np.empty(len(frequencies), np.int64)
         self.rank[np.argsort(frequencies, kind="stable")] = np.arange(len(frequencies))
         self.sequences = [_words(t.text) for t in templates]
@@ -123,7 +126,7 @@ class _Join:
         """(text, first word, end word, template, share of its words) of each match."""
         places, ids = self.vocabulary.places(words)
         ranks = self.rank[ids]
-        text, first, end = _blocks(cuts)
+        text, first, end = _blocks(cuts, self.step)
         low, high = np.searchsorted(places, first), np.searchsorted(places, end)
         leads = np.concatenate([[0], np.cumsum(self.leading[ranks])])
         for b in np.flatnonzero(leads[high] > leads[low]).tolist():
@@ -143,18 +146,27 @@ class _Join:
                         yield int(text[b]), int(first[b]), int(end[b]), number, common / len(ranked)
 
 
+def _joins(templates: Sequence[Template], frequencies: np.ndarray) -> list[_Join]:
+    """One join for each size of block, so that long templates don't widen the search for short ones."""
+    by_step: dict[int, list[Template]] = {}
+    for template in templates:
+        by_step.setdefault(max(STEP_WORDS, 1 << (len(_words(template.text)) - 1).bit_length()), []).append(template)
+    vocabulary = _Vocabulary(templates)
+    return [_Join(group, step, vocabulary, frequencies) for step, group in by_step.items()]
+
+
 def scan_licenses(documents: DataFrame, phrases: Sequence[Template] = PHRASES, notices: Sequence[Template] = NOTICES, carry: list[str] | None = None) -> DataFrame:
     """``documents`` with the licence phrases and notices of each whole text.
 
     Adds n_words, places (array of the first words of ``phrases``, from 0),
     phrase_labels and labels (sorted and distinct), and score: the largest share
     of a template's words found, 0 without a match.  A null text has no words.
-    Templates may have up to 64 words.
+    Templates may have any length, and need at least one word.
     """
     templates = [*phrases, *notices]
-    if any(len(_words(t.text)) > BLOCK_WORDS - STEP_WORDS for t in templates):
-        raise ValueError(f"a template may have at most {BLOCK_WORDS - STEP_WORDS} words")
-    join = _Join(templates, word_frequencies(documents, templates))
+    if not all(len(_words(t.text)) for t in templates):
+        raise ValueError("a template needs at least one word")
+    joins = _joins(templates, word_frequencies(documents, templates))
 
     def start() -> Callable[[pa.RecordBatch], list[pa.Array]]:
         def scan(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -163,8 +175,8 @@ def scan_licenses(documents: DataFrame, phrases: Sequence[Template] = PHRASES, n
                 words, cuts = letter_words(data, bounds)
                 sizes.append(np.diff(cuts))
                 found = [(set(), set(), set(), [0.0]) for _ in range(high - low)]
-                for text, first, end, number, share in join.matches(words, cuts):
-                    template, sequence = templates[number], join.sequences[number]
+                for join, (text, first, end, number, share) in ((j, m) for j in joins for m in j.matches(words, cuts)):
+                    template, sequence = join.templates[number], join.sequences[number]
                     at, exact, named, shares = found[text]
                     if template.exact:
                         begin = np.arange(first, end - len(sequence) + 1)
