@@ -168,11 +168,16 @@ def load_readings(
     stored tables.
     """
     spark = cells.sparkSession
-    pick = lambda qualifier: utf8_text(F.max(F.when(F.col("qualifier") == F.lit(qualifier), F.col("value"))))
-    per_key = latest_cells(cells, family).groupBy("row_key").agg(
+    newest = F.collect_list(F.struct("qualifier", "value", "version"))
+    # Cells move once: both aggregations work on readings that are already together.  The first keeps one version of a cell in memory.
+    gathered = latest_cells(cells.repartition("row_key"), family).groupBy("row_key").agg(newest.alias("_cells"))
+    named = F.map_from_entries(F.transform(F.filter("_cells", lambda c: c["qualifier"].isNotNull()), lambda c: F.struct(c["qualifier"], c["value"])))
+    pick = lambda qualifier: utf8_text(F.try_element_at("_named", F.lit(qualifier)))
+    per_key = gathered.withColumn("_named", named).select(
+        "row_key",
         *[pick(q).alias(c) for q, c in METRIC_QUALIFIERS],
         signed_digits(pick(TIME_QUALIFIER)).alias("time"),
-        F.collect_list(F.struct("qualifier", "value", "version")).alias("_cells"),
+        "_cells",
     )
     with kept(per_key.withColumn("_cells", F.when(F.col("time").isNull(), F.col("_cells")))) as rows:
         dated = _by_day(rows.where(F.col("time").isNotNull()).select(*READING_COLUMNS), offset)
