@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import glob
 import gzip
+import hashlib
 import re
 import time
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -255,3 +257,34 @@ def test_models_without_labels(documents):
     assert {r.score for r in scores} == {0.5}
     unknown = language_id.identify_languages(documents, language_id.fit_language_model(empty(documents))).collect()
     assert {(r.lang_pred, r.score) for r in unknown} == {("und", 0.0)}
+
+
+def test_repeated_passages_of_texts_that_repeat_themselves(spark):
+    # Texts made up for this test: runs, short periods, copies and passages cut at every place.
+    base = "".join(chr(97 + (i * i * 7 + i // 3) % 26) for i in range(300))
+    texts = ["-" * 120 + base[:90], "ab" * 70, base, "x" + "-" * 75 + "y", "ba" * 40 + base[40:95] + "é" * 60, base, base[100:149], base[100:150], "é" * 31 + base[7:200] + "ab" * 26]
+    found = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    seen: set[bytes] = set()
+    for i, text in enumerate(texts):
+        data = text.encode()
+        own = [data[k : k + 50] for k in range(len(data) - 49)]
+        gone = {k + j for k, s in enumerate(own) if s in seen for j in range(50)}
+        seen.update(own)
+        kept = bytes(b for k, b in enumerate(data) if k not in gone)
+        assert (bytes(found[i].kept), found[i].kept_sha256) == (kept, hashlib.sha256(kept).hexdigest())
+        assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans) == (len(data), len(gone), len([k for k in gone if k - 1 not in gone]))
+
+
+def test_repeated_passages_keep_rows_whose_id_repeats(spark):
+    other = "0123456789" * 9
+    rows = [(1, PASSAGE), (2, PASSAGE), (2, PASSAGE), (2, other)]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in found) == [(1, PASSAGE, 0), (2, other, 0), (2, PASSAGE, len(PASSAGE)), (2, PASSAGE, len(PASSAGE))]
+
+
+def test_few_places_of_a_text_are_ranked():
+    data = np.random.default_rng(1).integers(97, 123, 100_000).astype(np.uint8)
+    text, _, first, last = repeated_passages._anchors(data, np.array([0, 60_000, 60_049, 100_000]), 50)
+    strings = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)])
+    assert strings.tolist() == [*range(59_951), *range(60_049, 99_951)]
+    assert set(text) == {0, 2} and len(first) < len(data) / 12
