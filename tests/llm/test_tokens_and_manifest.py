@@ -6,6 +6,8 @@ import os
 import zlib
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm import manifest, packing, token_alignment, tokens
+from tidemark.session import checkpoint_root
 
 # Made up for these tests: white space of all kinds, marks of the vocabularies, long and short texts.
 TEXTS = [None, "", " ", "  ", "a  b", "a\n b", "a \n b", "\n\n  x", "x  y", "x  y", "x \x1c y", "▁a", "a ▁ b", "<s> </s> <unk> <0x41>", "<|endoftext|> hi", "don't  you'll\tgo ", "Word, word. WORD... a.b, It's, x1, ,. İ. ß, été, Été. où ñandú 漢字, ΣΑΣ σας e\u0301te\u0301 ǅ ﬁn", "ë ̈x", "\U0001f600 \U0001f600\U0001f600", "a\x00b c", "x" * 5000, "ａ ﬁ", "  lead", "trail  ", "　 a 　", "The quick brown fox jumps over the lazy dog. " * 400]
@@ -75,6 +78,19 @@ def test_alignment_equals_a_walk_over_both_token_lists(documents):
         assert (row.n_best, row.count_sum) == (sum(total[x] == highest[x[1]] for x in links), sum(total[x] for x in links))
 
 
+def test_alignment_stores_less_than_the_texts(spark):
+    generator = np.random.default_rng(5)
+    # Made-up words of three syllables, most of them rare.
+    syllables = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "in", "or", "u")]
+    words = np.array(["".join(generator.choice(syllables, 3)) for _ in range(60000)])
+    texts = [" ".join(generator.choice(words, 600)) for _ in range(400)]
+    folder = Path(urlparse(checkpoint_root(spark)).path)
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("part-*"))
+    before = stored()
+    token_alignment.align_tokenizers(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1))
+    assert 0 < stored() - before < sum(map(len, texts))
+
+
 def test_groups_of_long_chains_converge():
     ends_a, ends_b = np.arange(2, 4002, 2), np.append(np.arange(1, 4000, 2), 4000)
     last_a, last_b = token_alignment.group_ends(ends_a, ends_b)

@@ -113,6 +113,22 @@ class _Aligner:
         return [";".join(groups[low:high]) for low, high in zip(ends, ends[1:])]
 
 
+def _packed(lengths: np.ndarray, numbers: np.ndarray) -> bytes:
+    """Lists of small numbers, flat, in few bytes: a block is stored once and shuffled once."""
+    lists = pa.ListArray.from_arrays(pa.array(bounds(lengths).astype(np.int32)), pa.array(numbers.astype(np.min_scalar_type(numbers.max(initial=0)))))
+    batch = pa.RecordBatch.from_arrays([lists], names=["lists"])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of all lists, and their numbers."""
+    lists = pa.ipc.open_stream(data).read_next_batch().column(0)
+    return lists.offsets.to_numpy(), lists.values.to_numpy()
+
+
 @lru_cache(maxsize=1)
 def _aligner(vocabulary_a: bytes, vocabulary_b: bytes) -> _Aligner:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -120,14 +136,14 @@ def _aligner(vocabulary_a: bytes, vocabulary_b: bytes) -> _Aligner:
 
 
 def _aligned_blocks(documents: DataFrame, tokenizer_a: str | None, tokenizer_b: str | None, digests: bool, block_bytes: int) -> DataFrame:
-    """One row per block of documents: a list for each result column, the pairs in it, and which word has which of them."""
+    """One row per block of documents: a list for each result column, the pairs in it, and which document has which of them."""
     context = documents.sparkSession.sparkContext
     vocabularies = context.broadcast((tokenizer_file(tokenizer_a, "byte_bpe_50k.json"), tokenizer_file(tokenizer_b, "piece_bpe_32k.model")))
     read = documents.select("doc_id", "text")
     lists = StructType([StructField("doc_id", ArrayType(read.schema["doc_id"].dataType)), *StructType.fromDDL(", ".join(f"{c} array<long>" for c in _COUNTS) + f", {'groups_sha256' if digests else 'groups'} array<string>")])
     # pairs and links: ids of A and B in one number, and how often they are linked in the block.
-    # words: of each document, the numbers of its words; word_pairs: of each word, the places of its pairs.
-    out = StructType([*lists, *StructType.fromDDL("pairs array<long>, links array<long>, words array<array<int>>, word_pairs array<array<int>>")])
+    # linked: of each document, the places in ``pairs`` of all its links, packed.
+    out = StructType([*lists, *StructType.fromDDL("pairs array<long>, links array<long>, linked binary")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*vocabularies.value)
@@ -144,16 +160,13 @@ def _aligned_blocks(documents: DataFrame, tokenizer_a: str | None, tokenizer_b:
                 groups = [";".join(map(aligner.groups.__getitem__, numbers[i:j].tolist())) if n else "" for n, i, j in zip(counts[:, 0], upto, upto[1:])]
                 if digests:
                     groups = [sha256(g.encode()).hexdigest() if g else "" for g in groups]
-                known, words = np.unique(numbers[used], return_inverse=True)
-                flat, lengths = aligner.pairs.take(known)
-                pairs, places = np.unique(flat, return_inverse=True)
-                links = np.bincount(places, np.repeat(np.bincount(words, minlength=len(known)), lengths), len(pairs)).astype(np.int64)
-                of_doc = bounds(np.where(whole, np.diff(upto), 0)).astype(np.int32)
+                flat, _ = aligner.pairs.take(numbers[used])
+                pairs, places, links = np.unique(flat, return_inverse=True, return_counts=True)
                 column = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                nested = lambda ends, values: column(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.astype(np.int32))))
+                linked = pa.array([_packed(counts[:, 3], places)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [column(batch.column(0).slice(low, high - low)), *[column(pa.array(np.ascontiguousarray(counts[:, k]))) for k in range(4)], column(pa.array(groups, pa.string())),
-                     column(pa.array(pairs)), column(pa.array(links)), nested(of_doc, words), nested(bounds(lengths), places)],
+                     column(pa.array(pairs)), column(pa.array(links)), linked],
                     names=out.names,
                 )
         aligner.lexicon.clear()  # the next stages need the memory
@@ -189,14 +202,15 @@ def align_tokenizers(documents: DataFrame, tokenizer_a: str | None = None, token
     blocks = _aligned_blocks(documents, tokenizer_a, tokenizer_b, digests, block_bytes)
     entries = blocks.select("block", F.posexplode("pairs").alias("place", "pair"))
     found = entries.join(_linked_ids(blocks), "pair").groupBy("block").agg(F.collect_list(F.struct("place", "count", "best")).alias("found"))
-    kept = [c for c in blocks.columns if c not in ("block", "pairs", "links", "words", "word_pairs")]
-    joined = blocks.select("block", *kept, "words", "word_pairs").join(found, "block", "left").drop("block")
+    kept = [c for c in blocks.columns if c not in ("block", "pairs", "links", "linked")]
+    joined = blocks.select("block", *kept, "linked").join(found, "block", "left").drop("block")
     out = StructType([*[StructField(c, blocks.schema[c].dataType.elementType) for c in kept], *StructType.fromDDL("n_best long, count_sum long")])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                words, word_pairs, found = (batch.column(c)[i].values for c in ("words", "word_pairs", "found"))
+                ends, places = _unpacked(batch.column("linked")[i].as_py())
+                found = batch.column("found")[i].values
                 values = [batch.column(c)[i].values for c in kept]
                 totals = [pa.array(np.zeros(len(values[0]), np.int64))] * 2
                 if found is not None:
@@ -204,19 +218,12 @@ def align_tokenizers(documents: DataFrame, tokenizer_a: str | None = None, token
                     for k, value in enumerate((best.astype(np.int64), count)):
                         of_pair = np.zeros(len(found), np.int64)
                         of_pair[place] = value
-                        of_word = _list_sums(word_pairs, of_pair)
-                        totals[k] = pa.array(_list_sums(words, of_word))
+                        totals[k] = pa.array(sums(of_pair[places], ends))
                 yield pa.RecordBatch.from_arrays([*values, *totals], names=out.names)
 
     return joined.mapInArrow(add_up, out)
 
 
-def _list_sums(lists: pa.ListArray, values: np.ndarray) -> np.ndarray:
-    """For each list, the sum of the values at the places that it names."""
-    ends = lists.offsets.to_numpy()
-    return sums(values[lists.flatten().to_numpy(zero_copy_only=False)], ends - ends[0])
-
-
 def token_alignment_job(spark: SparkSession, folder: str) -> DataFrame:
     """Alignment of a byte-level and a sentence-piece tokenizer over all documents."""
     return align_tokenizers(read_table(spark, folder, "documents"))
