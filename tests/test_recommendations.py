@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,13 @@ def test_splitting_busy_users_changes_nothing(spark):
     assert whole == split and whole
 
 
+def test_pairs_of_many_users_are_added_up_before_they_leave_a_task():
+    # 100 users give films 0 to 3 as many stars as their number plus one; parts hold two films.
+    lists = pa.chunked_array([pa.array([[film * 8 + film + 1 for film in range(first, 4)]] * 50, pa.list_(pa.int64())) for first in (0, 0, 2, 2)])
+    rows = [tuple(r.values()) for batch in rec._add_pairs(lists, 2) for r in batch.to_pylist()]
+    assert sorted(rows) == [(a, b, 100 * (a + 1) * (b + 1), 100) for a in range(4) for b in range(a + 1, 4)]
+
+
 def ratings_of(spark, stars):
     """Ratings table from a matrix of stars, with 0 for none."""
     rows = [(int(u), int(m), int(stars[u, m]), int(37 * u + 17 * m) % 101) for u, m in zip(*np.nonzero(stars))]

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,12 @@ from tidemark.plans.ratings import latest_rating_per_pair
 from tidemark.session import checkpoint_root, scratch_path
 from tidemark.sources.tables import Tables
 
-#: Films of one user that are multiplied with all others of the user in one task.
-FILMS_PER_PART = 512
+#: Neighbouring films whose pairs with later films are added up in one task.
+FILMS_PER_PART = 1024
+#: Ratings of all users above which the pairs of such films are shared by several tasks.
+RATINGS_PER_TASK = 1 << 26
+#: Ratings that a task pairs at once, 64 MB.
+RATINGS_AT_ONCE = 1 << 23
 #: Films whose factors are sent to the tasks at once, about 8 MB.
 FILMS_AT_ONCE = 1 << 16
 #: Users whose scores of such a block are held at once.
@@ -41,25 +46,79 @@ def starred(ratings: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------- similar films
 
 
+def _add_pairs(lists: pa.ChunkedArray, films_per_part: int) -> Iterator[pa.RecordBatch]:
+    """Sums over all ``lists`` (each film * 8 + stars, rising) for the pairs of a film in the part of its list's first one and a later film."""
+    lengths = np.asarray(pc.list_value_length(lists)).astype(np.int64)
+    rated = np.concatenate([chunk.flatten().to_numpy() for chunk in lists.chunks])
+    film, stars = rated >> 3, rated & 7
+    ends = np.cumsum(lengths)
+    part = film // films_per_part
+    own = np.flatnonzero(part == np.repeat(part[ends - lengths], lengths))
+    own = own[np.argsort(film[own], kind="stable")]
+    end = np.repeat(ends, lengths)[own]
+    known, place = np.unique(film, return_inverse=True)
+    names, found, size = ["a", "b", "product", "common_users"], [], 0
+    bounds = [0, *(np.flatnonzero(np.diff(film[own])) + 1).tolist(), len(own)]
+    for low, high in zip(bounds, bounds[1:]):
+        one, n = own[low:high], end[low:high] - own[low:high] - 1
+        later = np.arange(n.sum()) + np.repeat(end[low:high] - np.cumsum(n), n)
+        common = np.bincount(place[later])
+        product = np.bincount(place[later], np.repeat(stars[one], n) * stars[later])
+        b = np.flatnonzero(common)
+        found.append((np.full(len(b), film[one[0]]), known[b], product[b].astype(np.int64), common[b]))
+        size += len(b)
+        if size > 1 << 16 or high == len(own):
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=names)
+            found, size = [], 0
+
+
+def _common_ratings(rated: DataFrame, numbers: DataFrame, films_per_part: int) -> DataFrame:
+    """(a, b, product, common_users) for the numbers of all films a < b that a user rated both."""
+    part = lambda entry: F.floor(entry / (8 * films_per_part))
+    entry = F.col("film").cast("long") * 8 + F.col("rating")
+    lists = rated.where("user_id is not null").join(numbers, "movie_id").groupBy("user_id").agg(F.sort_array(F.collect_list(entry)).alias("list"))
+    # A part needs a list from its own first film on.
+    opens = lambda i: ~part(F.get("list", i - 1)).eqNullSafe(part(F.get("list", i - 2)))
+    starts = F.filter(F.sequence(F.lit(1), F.size("list")), opens)
+    shares = 1 + rated.count() // RATINGS_PER_TASK
+    dealt = (
+        lists.select("list", F.pmod(F.xxhash64("user_id"), F.lit(shares)).alias("share"), F.explode(starts).alias("start"))
+        .select(part(F.get("list", F.col("start") - 1)).alias("part"), "share", F.slice("list", F.col("start"), F.size("list")).alias("list"))
+        .repartition("part", "share")
+        .select("list")
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch.column(0))
+            size += len(batch.column(0).flatten())
+            if size >= RATINGS_AT_ONCE:
+                yield from _add_pairs(pa.chunked_array(held), films_per_part)
+                held, size = [], 0
+        if size:
+            yield from _add_pairs(pa.chunked_array(held), films_per_part)
+
+    sums = dealt.mapInArrow(run, "a long, b long, product long, common_users long")
+    return sums.groupBy("a", "b").agg(F.sum("product").alias("product"), F.sum("common_users").alias("common_users"))
+
+
 def similar_films(ratings: DataFrame, films: DataFrame, k: int = 10, films_per_part: int = FILMS_PER_PART) -> DataFrame:
     """Per film, the ``k`` films whose stars by the same users are most alike (cosine of the rating vectors).
 
-    The pairs of a user grow with the square of the user's films.  Users with
-    many are therefore split: each of their films goes to one of several parts,
-    and every part gets all of them as partners.
+    The pairs of a user grow with the square of the user's films, so they are
+    never stored.  Users' lists go to the parts of the catalogue that they rate,
+    and each part adds up the pairs of its films.
     """
-    rated = starred(ratings).join(films.select("movie_id"), "movie_id", "left_semi").select("user_id", "movie_id", "rating")
-    parts = rated.groupBy("user_id").agg(F.ceil(F.count("*") / films_per_part).cast("int").alias("parts"))
-    known = rated.join(parts, "user_id")
-    one = known.select("user_id", F.pmod(F.xxhash64("movie_id"), "parts").cast("int").alias("part"), F.col("movie_id").alias("a"), F.col("rating").alias("stars"))
-    other = known.select("user_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("movie_id").alias("b"), "rating")
-    common = one.join(other, ["user_id", "part"]).where("a < b").groupBy("a", "b")
-    products = common.agg(F.sum(F.col("stars") * F.col("rating")).alias("product"), F.count("*").alias("common_users"))
-    squares = rated.groupBy("movie_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("square"))
-    sized = products.join(squares.toDF("a", "square_a"), "a").join(squares.toDF("b", "square_b"), "b")
+    checkpoint_root(ratings.sparkSession)
+    rated = starred(ratings).join(films.select("movie_id"), "movie_id", "left_semi").select("user_id", "movie_id", "rating").checkpoint()
+    squares = _numbered(rated.groupBy("movie_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("square")), "film")
+    products = _common_ratings(rated, squares.select("movie_id", "film"), films_per_part)
+    side = lambda name: squares.select(F.col("film").cast("long").alias(name), F.col("movie_id").alias(f"movie_{name}"), F.col("square").alias(f"square_{name}"))
+    sized = products.join(side("a"), "a").join(side("b"), "b")
     likeness = F.round(F.col("product") / F.sqrt(F.col("square_a").cast("double") * F.col("square_b")), 6)
-    pairs = sized.select("a", "b", likeness.alias("similarity"), "common_users")
-    both = pairs.unionAll(pairs.select("b", "a", "similarity", "common_users")).toDF("movie_id", "similar_id", "similarity", "common_users")
+    ways = [F.struct(F.col(x).alias("movie_id"), F.col(y).alias("similar_id")) for x, y in (("movie_a", "movie_b"), ("movie_b", "movie_a"))]
+    both = sized.select(F.inline(F.array(*ways)), likeness.alias("similarity"), "common_users")
     best = top_k_per_group(both, ["movie_id"], [F.desc("similarity"), F.asc("similar_id")], k)
     titles = films.select(F.col("movie_id").alias("similar_id"), F.col("title").alias("similar_title"))
     return best.join(titles, "similar_id").select("movie_id", "rank", "similar_id", "similar_title", "similarity", "common_users")
