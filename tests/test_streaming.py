@@ -311,3 +311,12 @@ def test_open_windows_can_be_left_out(spark, scratch_dir):
     tables.add({"buckets": buckets}, None)
     assert _rows(clickjobs.read_platform_totals(tables)) == {("PC", 6)}
     assert _rows(clickjobs.read_platform_totals(tables, lateness_ms=5000)) == {("PC", 2)}
+
+
+def test_rows_stay_spread_when_compared_with_tables_not_yet_written(spark, scratch_dir):
+    tables = BatchTables(spark, f"{scratch_dir}/tables")
+    batch = spark.range(0, 1000, 1, 4).withColumn("file", F.lit("day.log"))
+    for seen in (tables.read("files", "file string"), tables.read_part("files", "file string", None)):
+        fresh = batch.join(seen, "file", "left_anti")
+        held = fresh.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n")).collect()
+        assert [row.n for row in held] == [250] * 4

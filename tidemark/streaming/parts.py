@@ -30,7 +30,12 @@ class BatchTables:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], schema)
+            return self._empty(schema)
+
+    def _empty(self, schema: str) -> DataFrame:
+        """No rows, by ``limit(0)`` known to Spark when it plans: a first batch, often the largest,
+        is not shuffled by topic partition or by file only to be compared with nothing."""
+        return self.spark.createDataFrame([], schema).limit(0)
 
     def last_part(self) -> str | None:
         """Name of the newest finished part; names rise with every batch."""
@@ -42,7 +47,7 @@ class BatchTables:
 
     def read_part(self, table: str, schema: str, part: str | None) -> DataFrame:
         """The rows of one part; none if there is no part yet."""
-        return self.spark.createDataFrame([], schema) if part is None else self._stored(f"{table}/part={part}", schema)
+        return self._empty(schema) if part is None else self._stored(f"{table}/part={part}", schema)
 
     def add(self, tables: dict[str, DataFrame], after: str | None, partition_by: dict[str, list[str]] | None = None) -> str:
         """Write the tables of one batch as the part that follows ``after``; returns its name."""
